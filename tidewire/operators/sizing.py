@@ -1,0 +1,23 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only after a bounded count proves it small; beyond the
+bound the plain join is kept and adaptive execution picks the strategy.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> int | None:
+    """The row count when it is at most ``max_rows``, else None (reads at most max_rows+1 rows)."""
+    n = df.limit(max_rows + 1).count()
+    return n if n <= max_rows else None
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only for a side whose row count is proven bounded."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) is not None else df
