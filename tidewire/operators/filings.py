@@ -8,6 +8,7 @@ every poll is combined map-side rather than gathered in one task.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,9 +131,9 @@ def ticker_fallback(tickers: DataFrame, fetched: DataFrame) -> DataFrame:
     """
     need = fallback_candidates(tickers)
     ok = fetched.where((F.col("status") == 200) & F.col("body").isNotNull()).select(
-        F.col("url").alias("submission_url"), issuer_symbol(decode_utf8(F.col("body"))).alias("ticker"))
-    return need.join(ok, "submission_url", "inner").where(F.col("ticker").isNotNull()).select(
-        "id", "submission_url", "ticker")
+        F.col("url").alias("submission_url"), issuer_symbol(decode_utf8(F.col("body"))).alias("_issuer"))
+    return need.drop("ticker").join(ok, "submission_url", "inner").where(F.col("_issuer").isNotNull()).select(
+        "id", "submission_url", F.col("_issuer").alias("ticker"))
 
 
 def fallback_drops(tickers: DataFrame, fetched: DataFrame) -> DataFrame:
@@ -164,3 +165,40 @@ def ingest_filings(filings: DataFrame, dimension: DataFrame, fetched: DataFrame)
     rescued = tickers.where(F.col("needs_fallback")).join(fallback, "id", "inner").withColumn(
         "ticker", F.col("fallback_ticker")).drop("fallback_ticker")
     return filing_lines_out(direct.unionByName(rescued))
+
+
+def dedupe_expiring(entries: DataFrame, expiry_s: float = 3600.0) -> DataFrame:
+    """Deduplicate with bounded memory: an id is emitted again once its last emission is ``expiry_s`` old.
+
+    The emission chain is sequential per id, so sightings are grouped by id;
+    a filing is listed only while it is among the feed's newest entries, which
+    bounds each group by the feed length times the polls it stays listed.
+    Repeats inside one snapshot are removed map-side first.
+    """
+    sightings = entries.groupBy("id", "snapshot_id", "poll_ts").agg(
+        F.min_by(F.struct("pos", "title", "form_type"), F.col("pos")).alias("s")).select(
+        "id", "snapshot_id", F.col("s.pos").alias("pos"), "poll_ts",
+        F.col("s.title").alias("title"), F.col("s.form_type").alias("form_type"))
+    schema = "id string, snapshot_id bigint, pos int, poll_ts timestamp, title string, form_type string"
+    limit = pd_timedelta_seconds(expiry_s)
+
+    def emit(pdf):
+        pdf = pdf.sort_values(["poll_ts", "snapshot_id", "pos"], kind="stable")
+        keep, last = [], None
+        for t in pdf["poll_ts"]:
+            ok = last is None or (t - last) >= limit
+            keep.append(ok)
+            if ok:
+                last = t
+        return pdf[keep]
+
+    return sightings.groupBy("id").applyInPandas(emit, schema)
+
+
+def pd_timedelta_seconds(seconds: float) -> pd.Timedelta:
+    return pd.Timedelta(seconds=seconds)
+
+
+def filing_text_url(url: Column) -> Column:
+    """An index-page URL rewritten to its full-text ``.txt`` submission (case-sensitive)."""
+    return F.regexp_replace(url, r"-index\.html?$", ".txt")
