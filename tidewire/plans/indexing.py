@@ -16,7 +16,7 @@ from tidewire.operators import windows as W
 from tidewire.operators.articles import article_versions
 from tidewire.operators.filings import filing_text_url
 from tidewire.operators.models import embed_distinct
-from tidewire.plans.news import article_documents_from, decoded_news, stripped_record
+from tidewire.plans.news import article_documents_from, decoded_news, stripped_fields, with_stripped_strings
 from tidewire.sources import fetch as FE
 from tidewire.sources.tables import load
 
@@ -51,9 +51,8 @@ def embed_documents(spark: SparkSession, base: str, embedder=None) -> DataFrame:
 
 
 def index_windowed(spark: SparkSession, base: str) -> DataFrame:
-    v = article_versions(decoded_news(spark, base))
-    strings, _ = stripped_record(F.col("rec"))
-    v = v.select("*", strings["headline"].alias("headline"), strings["content"].alias("content"))
+    v = with_stripped_strings(article_versions(decoded_news(spark, base)))
+    v = v.select("article_key", "updated_at", "file_name", "line_no", *stripped_fields(("headline", "content")))
     first = W.first_in_window(v, payload=("headline", "content"))
     first = first.withColumn("content", clean_document(F.col("content"), None)).where(
         F.col("content").isNotNull() & (F.col("content") != ""))

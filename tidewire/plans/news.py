@@ -93,30 +93,47 @@ def news_bus_records(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ article documents
 
-def stripped_record(rec: Column) -> tuple[Column, Column]:
-    """(map of stripped string fields, record JSON with every top-level string stripped)."""
+def with_stripped_strings(df: DataFrame, rec_col: str = "rec") -> DataFrame:
+    """Add ``_keys``, ``_vals`` and ``_clean`` (every top-level string field of the record, stripped).
+
+    The stripped array is its own projection so that later columns reuse it
+    instead of re-running the pattern work once per derived column.
+    """
+    rec = F.col(rec_col)
     keys, vals = F.map_keys(rec), F.map_values(rec)
     no_tags = F.transform(vals, lambda v: F.when(J.is_json_string(v),
                                                  F.regexp_replace(F.variant_get(v, "$", "string"), TX.TAG, "")))
-    has_amp = F.exists(no_tags, lambda s: F.coalesce(F.instr(s, "&") > 0, F.lit(False)))
-    decoded = F.coalesce(TX.html_unescape_all(F.when(has_amp, no_tags)), no_tags)
-    clean = F.transform(decoded, lambda s: TX.trim_whitespace(TX.collapse_all_whitespace(s)))
-    json_vals = F.zip_with(vals, clean, lambda v, s: F.when(J.is_json_string(v), J.json_quote(s))
+    staged = df.select("*", keys.alias("_keys"), vals.alias("_vals"), no_tags.alias("_no_tags"))
+    has_amp = F.exists("_no_tags", lambda s: F.coalesce(F.instr(s, "&") > 0, F.lit(False)))
+    decoded = F.coalesce(TX.html_unescape_all(F.when(has_amp, F.col("_no_tags"))), F.col("_no_tags"))
+    staged = staged.withColumn("_decoded", decoded).drop("_no_tags")
+    clean = F.transform("_decoded", lambda s: TX.trim_whitespace(TX.collapse_all_whitespace(s)))
+    return staged.withColumn("_clean", clean).drop("_decoded")
+
+
+def stripped_fields(names: tuple[str, ...]) -> list[Column]:
+    """Stripped values of the named fields, from ``with_stripped_strings`` columns."""
+    strings = F.map_from_arrays(F.col("_keys"), F.col("_clean"))
+    return [strings[name].alias(name) for name in names]
+
+
+def stripped_meta() -> Column:
+    """The record as JSON text with every top-level string stripped."""
+    json_vals = F.zip_with("_vals", "_clean", lambda v, s: F.when(J.is_json_string(v), J.json_quote(s))
                            .otherwise(F.to_json(v)))
-    return F.map_from_arrays(keys, clean), J.object_to_json(keys, json_vals)
+    return J.object_to_json(F.col("_keys"), json_vals)
 
 
 def article_documents_from(decoded: DataFrame) -> DataFrame:
-    strings, meta = stripped_record(F.col("rec"))
     rec = F.col("rec")
-    docs = decoded.select(
+    staged = with_stripped_strings(decoded)
+    docs = staged.select(
         "file_name", "line_no",
         J.integer_value(rec["id"]).alias("id"),
-        strings["headline"].alias("headline"), strings["summary"].alias("summary"),
-        strings["content"].alias("content"),
+        *stripped_fields(("headline", "summary", "content")),
         J.text_value(rec["url"]).alias("url"),
         F.try_variant_get(rec["symbols"], "$", "array<string>").alias("symbols"),
-        meta.alias("meta"), "rec")
+        stripped_meta().alias("meta"), "rec")
     return docs.where(F.col("content").isNotNull() & (F.col("content") != ""))
 
 
