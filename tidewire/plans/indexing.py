@@ -25,8 +25,7 @@ from tidewire.sources.tables import load
 
 def article_chunks(decoded: DataFrame) -> DataFrame:
     """Chunks of each article's latest non-empty version, in arrival order (before embedding)."""
-    docs = article_documents_from(decoded.where(F.col("id").isNotNull()) if "id" in decoded.columns
-                                  else decoded).where(F.col("id").isNotNull())
+    docs = article_documents_from(decoded).where(F.col("id").isNotNull())
     docs = docs.withColumn("content", clean_document(F.col("content"), None))
     docs = docs.where(F.col("content") != "")
     keep = F.struct("file_name", "line_no", "content", "headline", "url", "symbols")
@@ -63,15 +62,11 @@ def index_windowed(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ pages
 
-def _text_url(url):
-    return filing_text_url(url)
-
-
 def index_pages(spark: SparkSession, base: str, embedder=None) -> DataFrame:
     lines = decoded_news(spark, base).where(F.col("url").isNotNull())
     lines = lines.select(
         F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("line"),
-        _text_url(F.col("url")).alias("url"), J.text_value(F.col("rec")["headline"]).alias("headline"),
+        filing_text_url(F.col("url")).alias("url"), J.text_value(F.col("rec")["headline"]).alias("headline"),
         D.select_metadata(F.col("rec")).alias("meta"))
     fetched = FE.fetch_for(load(spark, base, "fetched_pages"), lines)
     pages = fetched.where((F.col("status") == 200) & F.col("body").isNotNull()).select(
