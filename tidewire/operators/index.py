@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tidewire.functions.udf import vectorized
 from tidewire.operators.models import EMBEDDING_DIM
+from tidewire.operators.sizing import broadcast_if_small
 
 ACTIONS = ("upload", "mergeOrUpload", "delete")
 FIELDS = ("content", "meta", "vector")
@@ -41,7 +42,8 @@ def valid_updates(updates: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     return updates.where(validation_reason(dim).isNull())
 
 
-def upsert_index(index: DataFrame, updates: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
+def upsert_index(index: DataFrame, updates: DataFrame, dim: int = EMBEDDING_DIM,
+                 max_write_ids: int = 2_000_000) -> DataFrame:
     """The index after applying valid writes in (batch_id, pos) order.
 
     upload replaces the record, delete removes it, mergeOrUpload overlays its
@@ -57,9 +59,16 @@ def upsert_index(index: DataFrame, updates: DataFrame, dim: int = EMBEDDING_DIM)
     for f in FIELDS:
         aggs.append(F.max_by(F.struct("seq", F.col(f).alias("v")),
                              F.when(is_merge & F.col(f).isNotNull(), F.col("seq"))).alias(f"m_{f}"))
-    per_id = ops.groupBy("id").agg(*aggs)
+    per_id = broadcast_if_small(ops.groupBy("id").agg(*aggs), max_write_ids)
+    # The index is scanned once and never shuffled: touched ids are looked up in
+    # the (size-checked) per-id summary; ids new to the index come from the summary.
+    present = broadcast_if_small(index.select("id").join(per_id.select("id"), "id", "left_semi"), max_write_ids)
     stored = index.select("id", *[F.col(f).alias(f"old_{f}") for f in FIELDS], F.lit(True).alias("_stored"))
-    joined = stored.join(per_id, "id", "full_outer")
+    touched = stored.join(per_id, "id", "left")
+    inserted = per_id.join(present, "id", "left_anti").select(
+        "id", *[F.lit(None).cast(index.schema[f].dataType).alias(f"old_{f}") for f in FIELDS],
+        F.lit(None).cast("boolean").alias("_stored"), *[c for c in per_id.columns if c != "id"])
+    joined = touched.unionByName(inserted)
     reset, has_reset = F.col("reset"), F.col("reset").isNotNull()
     base_present = F.when(has_reset, reset["action"] == "upload").otherwise(F.coalesce(F.col("_stored"), F.lit(False)))
     merged_after = F.col("last_merge").isNotNull() & (~has_reset | (F.col("last_merge") > reset["seq"]))
@@ -75,7 +84,8 @@ def upsert_index(index: DataFrame, updates: DataFrame, dim: int = EMBEDDING_DIM)
 def duplicate_index_writes(index: DataFrame, updates: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     """Valid uploads the fail-on-duplicate policy refuses: ids already indexed, or repeated."""
     uploads = valid_updates(updates, dim).where(F.col("action") == "upload").select("batch_id", "pos", "id")
-    known = index.select("id").withColumn("_in_index", F.lit(True))
+    upload_ids = broadcast_if_small(uploads.select("id").distinct())
+    known = index.select("id").join(upload_ids, "id", "left_semi").withColumn("_in_index", F.lit(True))
     first = uploads.groupBy("id").agg(F.min(F.struct("batch_id", "pos")).alias("_first"))
     tagged = uploads.join(known, "id", "left").join(first, "id", "left")
     reason = (F.when(F.col("_in_index").isNotNull(), "in_index")

@@ -175,22 +175,28 @@ def train_centroids(index: DataFrame, cells: int = 48, dim: int = EMBEDDING_DIM,
                                 "changed": np.where(np.arange(len(cur)) == 0, changed, 0).astype(np.int64),
                                 "total": list(sums)})
 
-        reduced = (records.mapInPandas(partial_sums, schema)
-                   .groupBy("cell").agg(F.sum("n").alias("n"), F.sum("changed").alias("changed"),
-                                        F.array_agg("total").alias("totals"))
-                   .orderBy("cell").collect())
+        partials = records.mapInPandas(partial_sums, schema)
+        # Sum the per-task partial vectors element-wise in Spark, so the driver
+        # receives cells x dims numbers however many partitions there are.
+        sums = (partials.select("cell", F.posexplode("total").alias("d", "x"))
+                .groupBy("cell", "d").agg(F.sum("x").alias("x")).collect())
+        tallies = partials.groupBy("cell").agg(F.sum("n").alias("n"), F.sum("changed").alias("changed")).collect()
         cur_b.unpersist()
         prev_b.unpersist()
-        changed = sum(r.changed for r in reduced)
-        counts = np.array([r.n for r in reduced], dtype=np.int64)
+        changed = sum(int(r.changed) for r in tallies)
+        counts = np.zeros(cells, dtype=np.int64)
+        for r in tallies:
+            counts[r.cell] = int(r.n)
         if changed == 0 and iteration > 0:
             break
+        totals = np.zeros_like(current)
+        for r in sums:
+            totals[r.cell, r.d] = r.x
         new = current.copy()
-        for r in reduced:
-            total = np.sum(np.array(r.totals, dtype=np.float64), axis=0)
-            norm = np.linalg.norm(total)
-            if r.n > 0 and norm > 0:
-                new[r.cell] = total / norm
+        for c in range(cells):
+            norm = np.linalg.norm(totals[c])
+            if counts[c] > 0 and norm > 0:
+                new[c] = totals[c] / norm
         previous, current = current, new
     records.unpersist()
     return current, counts
