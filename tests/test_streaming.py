@@ -64,3 +64,30 @@ def test_expiring_stream_matches_batch(spark, sf001, tmp_path):
     got = {(r.id, r.snapshot_id, r.pos) for r in spark.read.parquet(str(tmp_path / "o")).collect()}
     expected = {(r.id, r.snapshot_id, r.pos) for r in filings.dedupe_filings_expiring(spark, sf001).collect()}
     assert got == expected
+
+
+def test_filing_ingest_stream_matches_batch(spark, sf001, tmp_path):
+    staging = str(tmp_path / "landing")
+    schema = _stage(spark, sf001, staging, "feed_snapshots", 2)
+    snaps = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{staging}/feed_snapshots")
+    lines, failures = S.start_ingest_filings(snaps, load(spark, sf001, "ticker_files"), load(spark, sf001, "fetched_pages"),
+                                             str(tmp_path / "out"), str(tmp_path / "failed"), str(tmp_path / "ckpt"))
+    lines.awaitTermination()
+    failures.awaitTermination()
+    got = sorted(r.value for r in spark.read.text(str(tmp_path / "out")).collect())
+    expected = sorted(r.line for r in filings.ingest_filings(spark, sf001).collect())
+    assert got == expected
+
+
+def test_merged_stream_matches_batch(spark, sf001, tmp_path):
+    staging = str(tmp_path / "landing")
+    n_schema = _stage(spark, sf001, staging, "news_lines", 2)
+    f_schema = _stage(spark, sf001, staging, "filing_lines", 2)
+    # Rows landed twice are identical, so the batch job's single copy is compared as a set.
+    q = S.start_merge_sources(spark.readStream.schema(n_schema).parquet(f"{staging}/news_lines"),
+                              spark.readStream.schema(f_schema).parquet(f"{staging}/filing_lines"),
+                              str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    q.awaitTermination()
+    got = {tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    expected = {tuple(r) for r in news.merge_sources(spark, sf001).collect()}
+    assert got == expected

@@ -62,13 +62,14 @@ def index_windowed(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ pages
 
-def index_pages(spark: SparkSession, base: str, embedder=None) -> DataFrame:
-    lines = decoded_news(spark, base).where(F.col("url").isNotNull())
+def page_chunks(news_lines: DataFrame, fetched_pages: DataFrame, embedder=None) -> DataFrame:
+    """Fetched article pages of news lines as cleaned, embedded passage chunks (one set per line)."""
+    lines = D.decoded_records(news_lines, "news_lines").where(F.col("url").isNotNull())
     lines = lines.select(
         F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("line"),
         filing_text_url(F.col("url")).alias("url"), J.text_value(F.col("rec")["headline"]).alias("headline"),
         D.select_metadata(F.col("rec")).alias("meta"))
-    fetched = FE.fetch_for(load(spark, base, "fetched_pages"), lines)
+    fetched = FE.fetch_for(fetched_pages, lines)
     pages = fetched.where((F.col("status") == 200) & F.col("body").isNotNull()).select(
         "url", clean_document(page_text(decode_utf8(F.col("body"))), "page_noise").alias("text"))
     docs = lines.join(pages, "url", "inner")
@@ -77,6 +78,10 @@ def index_pages(spark: SparkSession, base: str, embedder=None) -> DataFrame:
         "line", "split_id", "url", "headline", "content", "vector")
 
 
+def index_pages(spark: SparkSession, base: str, embedder=None) -> DataFrame:
+    return page_chunks(load(spark, base, "news_lines"), load(spark, base, "fetched_pages"), embedder)
+
+
 # ------------------------------------------------------------------ filings
 
 def filing_chunks(spark: SparkSession, base: str) -> DataFrame:

@@ -183,3 +183,65 @@ def start_answer_questions(questions: DataFrame, index: DataFrame, out_path: str
 
     return (questions.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+# ------------------------------------------------------------------ filing ingestion
+
+def start_ingest_filings(snapshots: DataFrame, ticker_files: DataFrame, fetched_pages: DataFrame, out_path: str,
+                         failures_path: str, checkpoint: str, trigger: dict | None = None
+                         ) -> tuple[StreamingQuery, StreamingQuery]:
+    """Feed polls to ``[ticker, filing]`` JSON lines; first sightings are kept in checkpointed state.
+
+    The ticker file is parsed once per run and cached; each batch of first
+    sightings joins it (a size-checked broadcast) and resolves the insider
+    fallback against the fetch log.  Snapshots that fail to parse are logged
+    by a second query on the same source.
+    """
+    dimension = FL.ticker_dimension(ticker_files).cache()
+    firsts = dedupe_filings_stream(FL.feed_entries(snapshots))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        from tidewire.sources import fetch as FE
+        tickers = FL.filing_tickers(batch, dimension)
+        fetched = FE.fetch_for(fetched_pages, FL.fallback_candidates(tickers), "submission_url")
+        FL.ingest_filings(batch, dimension, fetched).select("ticker", "line").write.mode("overwrite") \
+            .partitionBy("ticker").text(f"{out_path}/batch={batch_id}")
+
+    trig = trigger or {"availableNow": True}
+    lines = (firsts.writeStream.foreachBatch(land).option("checkpointLocation", f"{checkpoint}/lines")
+             .trigger(**trig).start())
+    failures = (FL.unparsed_snapshots(snapshots).writeStream.format("parquet").option("path", failures_path)
+                .option("checkpointLocation", f"{checkpoint}/failures").trigger(**trig).start())
+    return lines, failures
+
+
+# ------------------------------------------------------------------ merged sources
+
+def merged_records_stream(news_lines: DataFrame, filing_lines: DataFrame) -> DataFrame:
+    """Both line streams as one record stream tagged by kind (envelope decoding for news, batch for filings)."""
+    from tidewire.functions import json as J
+
+    def tagged(lines, kind, mode):
+        decoded = D.accepted(D.classify_lines(lines, None, mode))
+        return decoded.select(F.lit(kind).alias("kind"), "file_name", "line_no",
+                              J.text_value(F.col("rec")["id"]).alias("record_id"), "url", "envelope_key")
+    return tagged(news_lines, "news", D.ENVELOPE).unionByName(tagged(filing_lines, "filing", D.BATCH))
+
+
+def start_merge_sources(news_lines: DataFrame, filing_lines: DataFrame, out_path: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    return (merged_records_stream(news_lines, filing_lines).writeStream.format("parquet")
+            .option("path", out_path).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def start_index_pages(lines: DataFrame, fetched_pages: DataFrame, out_path: str, checkpoint: str,
+                      embedder=None, trigger: dict | None = None) -> StreamingQuery:
+    """Index article pages as lines arrive; each batch fetches its distinct urls once."""
+    from tidewire.plans.indexing import page_chunks
+
+    def index(batch: DataFrame, batch_id: int) -> None:
+        page_chunks(batch, fetched_pages, embedder).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    return (lines.writeStream.foreachBatch(index).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
