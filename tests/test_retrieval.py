@@ -101,3 +101,16 @@ def test_bm25_matches_brute_force(spark):
     present = [(i, c) for i, c in docs if c is not None]
     expected = {q: _bm25(present, text, 2) for q, text in questions}
     assert got == {q: ids for q, ids in expected.items() if ids}
+
+
+def test_cell_partitioned_index_prunes_and_matches(spark, sf001, tmp_path):
+    index, questions = load(spark, sf001, "index_records"), load(spark, sf001, "questions")
+    trained = R.train_centroids(index, cells=6)
+    path = str(tmp_path / "cells")
+    R.write_cell_index(index, trained, path)
+    stored = spark.read.parquet(path)
+    from_cells = R.approx_topk_from_cells(stored, questions, trained, 3, nprobe=2)
+    in_memory = R.approx_topk(index, questions, 3, cells=6, nprobe=2, trained=trained)
+    assert {tuple(r) for r in from_cells.collect()} == {tuple(r) for r in in_memory.collect()}
+    plan = from_cells._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [cell" in plan

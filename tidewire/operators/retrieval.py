@@ -272,3 +272,32 @@ def recall_at_k(approx: DataFrame, exact: DataFrame) -> DataFrame:
     joined = ex.join(ap, "question_id", "left")
     found = F.size(F.array_intersect("exact_ids", F.coalesce("_approx", F.array().cast("array<string>"))))
     return joined.select("question_id", "exact_ids", (found / F.size("exact_ids")).cast("double").alias("recall"))
+
+
+def write_cell_index(index: DataFrame, trained: tuple[np.ndarray, np.ndarray], path: str,
+                     dim: int = EMBEDDING_DIM) -> None:
+    """Store each usable record with its cell, partitioned by cell, so probes read only their cells."""
+    centroids, _ = trained
+    assign_cells(index, centroids, dim).write.mode("overwrite").partitionBy("cell").parquet(path)
+
+
+def approx_topk_from_cells(cell_index: DataFrame, questions: DataFrame, trained: tuple[np.ndarray, np.ndarray],
+                           k: int = 3, nprobe: int = 6, dim: int = EMBEDDING_DIM,
+                           block: int = QUESTION_BLOCK) -> DataFrame:
+    """Inverted-file top-k over a cell-partitioned index: partitions of unprobed cells are never read."""
+    centroids, counts = trained
+    asked = usable_vectors(questions.select("question_id", "vector"), dim=dim)
+    parts = []
+    for qids, qmat in _question_blocks(asked, block):
+        by_cell: dict[int, list[int]] = {}
+        for q, cells_q in zip(qids, probe_cells(qmat, centroids, counts, nprobe, k)):
+            for c in cells_q:
+                by_cell.setdefault(c, []).append(int(q))
+        probed = cell_index.where(F.col("cell").isin(sorted(by_cell))).select("id", "vector", "cell")
+        parts.append(probed.mapInPandas(_score_kernel(qids, qmat, k, by_cell), HIT_SCHEMA))
+    if not parts:
+        return questions.sparkSession.createDataFrame([], "question_id bigint, rank int, id string, score double")
+    hits = parts[0]
+    for p in parts[1:]:
+        hits = hits.unionByName(p)
+    return _global_topk(hits, k)

@@ -245,3 +245,12 @@ def start_index_pages(lines: DataFrame, fetched_pages: DataFrame, out_path: str,
 
     return (lines.writeStream.foreachBatch(index).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def rows_dropped_as_late(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped behind the watermark, over its recent progress."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []):
+            total += int(op.get("numRowsDroppedByWatermark", 0))
+    return total
