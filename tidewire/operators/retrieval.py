@@ -242,7 +242,7 @@ def probe_cells(qmat: np.ndarray, centroids: np.ndarray, counts: np.ndarray, npr
     return probes
 
 
-def approx_topk(index: DataFrame, questions: DataFrame, k: int = 3, cells: int = 48, nprobe: int = 6,
+def approx_topk(index: DataFrame, questions: DataFrame, k: int = 3, cells: int = 48, nprobe: int = 16,
                 dim: int = EMBEDDING_DIM, trained: tuple[np.ndarray, np.ndarray] | None = None,
                 block: int = QUESTION_BLOCK) -> DataFrame:
     """Inverted-file top-k: only records in each question's probed cells are scored."""
@@ -282,7 +282,7 @@ def write_cell_index(index: DataFrame, trained: tuple[np.ndarray, np.ndarray], p
 
 
 def approx_topk_from_cells(cell_index: DataFrame, questions: DataFrame, trained: tuple[np.ndarray, np.ndarray],
-                           k: int = 3, nprobe: int = 6, dim: int = EMBEDDING_DIM,
+                           k: int = 3, nprobe: int = 16, dim: int = EMBEDDING_DIM,
                            block: int = QUESTION_BLOCK) -> DataFrame:
     """Inverted-file top-k over a cell-partitioned index: partitions of unprobed cells are never read."""
     centroids, counts = trained

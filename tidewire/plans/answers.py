@@ -47,7 +47,7 @@ def ivf_centroids(spark: SparkSession, base: str, cells: int = 48) -> DataFrame:
     return R.centroid_table(spark, centroids, counts)
 
 
-def approx_topk(spark: SparkSession, base: str, k: int = 3, cells: int = 48, nprobe: int = 6) -> DataFrame:
+def approx_topk(spark: SparkSession, base: str, k: int = 3, cells: int = 48, nprobe: int = 16) -> DataFrame:
     return R.approx_topk(_index(spark, base), _questions(spark, base), k, cells, nprobe)
 
 
