@@ -79,3 +79,17 @@ def test_upload_batches_cover_every_record_in_id_order(spark, sf001):
     assert ids == sorted(r.id for r in records.collect())
     assert all(r.n <= 5 for r in rows) and [r.batch for r in rows] == list(range(len(rows)))
     assert all(r.status in (200, 400) for r in rows)
+
+
+def test_document_store_policies(spark, tmp_path):
+    import pytest
+    store = str(tmp_path / "store")
+    docs = spark.createDataFrame([("a", "x"), ("b", "y")], "id string, content string")
+    assert IX.write_document_store(docs, store, 1) == 2
+    with pytest.raises(IX.DuplicateDocumentError):
+        IX.write_document_store(spark.createDataFrame([("b", "z")], "id string, content string"), store, 2)
+    assert IX.write_document_store(spark.createDataFrame([("b", "z")], "id string, content string"), store, 2,
+                                   overwrite=True) == 1
+    latest = {r.id: r.content for r in IX.read_latest(spark, store).collect()}
+    assert latest == {"a": "x", "b": "z"}
+    assert IX.index_versions(spark, store) == [1, 2]

@@ -91,3 +91,22 @@ def test_merged_stream_matches_batch(spark, sf001, tmp_path):
     got = {tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     expected = {tuple(r) for r in news.merge_sources(spark, sf001).collect()}
     assert got == expected
+
+
+def test_article_index_stream_keeps_latest_versions(spark, sf001, tmp_path):
+    from tidewire.operators import index as IX
+    from tidewire.plans import indexing
+    staging = str(tmp_path / "landing")
+    # Files are landed in arrival order, so later micro-batches carry later versions.
+    lines = load(spark, sf001, "news_lines")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    cut = names[len(names) // 2]
+    lines.where(F.col("file_name") < cut).write.parquet(f"{staging}/news_lines/part=0")
+    lines.where(F.col("file_name") >= cut).write.parquet(f"{staging}/news_lines/part=1")
+    stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(f"{staging}/news_lines")
+    index_path = str(tmp_path / "index")
+    S.start_index_articles(stream, index_path, str(tmp_path / "ckpt")).awaitTermination()
+    got = {(r.source_id, r.content) for r in IX.read_latest(spark, index_path).collect()}
+    expected = {(r.source_id, r.content) for r in indexing.index_articles(spark, sf001).collect()}
+    assert got == expected

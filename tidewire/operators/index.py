@@ -194,3 +194,63 @@ def upload_payloads(records: DataFrame, batch_size: int = 24, transport=None) ->
             yield pdf.assign(status=pd.array(statuses, dtype="Int32"))
 
     return payloads.mapInPandas(send, schema)
+
+
+# ------------------------------------------------------------------ versioned index folders
+
+def _fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def index_versions(spark, root: str) -> list[int]:
+    """Committed versions under ``root`` (folders ``version=<n>`` holding a success marker)."""
+    jvm, path, fs = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def read_latest(spark, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed version (optionally older than ``before``); readers never see partial writes."""
+    versions = [v for v in index_versions(spark, root) if before is None or v < before]
+    return spark.read.parquet(f"{root}/version={versions[-1]}") if versions else None
+
+
+def publish_version(df: DataFrame, root: str, version: int) -> int:
+    """Write ``df`` as version ``version``; the success marker, written last, publishes it.
+
+    Rewriting a version with the same rows (a replayed batch) leaves readers'
+    view unchanged.  Returns the number of rows written.
+    """
+    df.write.mode("overwrite").parquet(f"{root}/version={version}")
+    return df.sparkSession.read.parquet(f"{root}/version={version}").count()
+
+
+class DuplicateDocumentError(ValueError):
+    """Raised when the fail-on-duplicate policy meets an id that is already written."""
+
+
+def write_document_store(docs: DataFrame, root: str, version: int, overwrite: bool = False) -> int:
+    """Add documents (with an ``id`` column) to the store as a new version.
+
+    With the default policy an id already stored, or repeated among the new
+    documents, fails the write; with ``overwrite`` the new document replaces
+    the stored one.  Returns the number of documents written.
+    """
+    spark = docs.sparkSession
+    current = read_latest(spark, root, before=version)
+    if not overwrite:
+        repeated = docs.groupBy("id").count().where(F.col("count") > 1).limit(1).count()
+        clash = 0 if current is None else current.select("id").join(docs.select("id"), "id", "left_semi").limit(1).count()
+        if repeated or clash:
+            raise DuplicateDocumentError("documents with ids already in the store")
+    merged = docs if current is None else current.join(docs.select("id"), "id", "left_anti").unionByName(docs)
+    publish_version(merged, root, version)
+    return docs.count()

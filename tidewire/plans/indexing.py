@@ -145,6 +145,14 @@ def index_corpus(spark: SparkSession, base: str, embedder=None, passages: int =
         "url", "split_id", "content", "form_type", "headline", "vector")
 
 
+def write_corpus(spark: SparkSession, base: str, store: str, version: int, overwrite: bool = False,
+                 embedder=None) -> int:
+    """Run the corpus job and add its documents to the store; returns the number written."""
+    docs = index_corpus(spark, base, embedder)
+    docs = docs.withColumn("id", document_id(F.col("url"), F.col("split_id"), F.col("content")))
+    return IX.write_document_store(docs, store, version, overwrite)
+
+
 # ------------------------------------------------------------------ index maintenance
 
 def _index(spark, base):

@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidewire.operators import articles as A
 from tidewire.operators import decode as D
 from tidewire.operators import filings as FL
+from tidewire.operators import index as IX
 from tidewire.operators import windows as W
 from tidewire.sources import news as N
 
@@ -140,38 +141,19 @@ def start_index_articles(lines: DataFrame, index_path: str, checkpoint: str, emb
         spark = batch.sparkSession
         chunks = article_chunks(D.decoded_records(batch, "news_lines"))
         fresh = embed_distinct(chunks, "content", embedder).withColumn("arrival", F.struct("file_name", "line_no"))
-        current = latest_version(spark, index_path, before=batch_id)
+        current = IX.read_latest(spark, index_path, before=batch_id)
         if current is None:
             merged = fresh
         else:
             newest = current.select("source_id", "arrival").unionByName(fresh.select("source_id", "arrival")) \
                 .groupBy("source_id").agg(F.max("arrival").alias("arrival"))
             merged = current.unionByName(fresh).join(newest, ["source_id", "arrival"], "left_semi")
-        merged.write.mode("overwrite").parquet(f"{index_path}/version={batch_id}")
+        IX.publish_version(merged, index_path, batch_id)
 
     return (lines.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def latest_version(spark: SparkSession, index_path: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete index version (optionally older than ``before``)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(index_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(name.split("=", 1)[1])
-            if before is None or n < before:
-                versions.append(n)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{index_path}/version={max(versions)}")
-
-
 def start_answer_questions(questions: DataFrame, index: DataFrame, out_path: str, checkpoint: str,
                            embedder=None, generator=None, k: int = 3, trigger: dict | None = None) -> StreamingQuery:
     """Answer questions as they arrive; each batch's answers land in the folder of its batch id."""
