@@ -15,6 +15,19 @@ def _stage(spark, src, dst_dir, name, parts):
     return df.schema
 
 
+def _stage_in_arrival_order(spark, src, dst_dir, name, parts):
+    """Land a line table as ``parts`` files in file-name (arrival) order, one file per part."""
+    df = load(spark, src, name)
+    names = sorted(r.file_name for r in df.select("file_name").distinct().collect())
+    size = -(-len(names) // parts)
+    for i in range(parts):
+        chunk = names[i * size:(i + 1) * size]
+        if chunk:
+            df.where(F.col("file_name").isin(chunk)).coalesce(1).write.parquet(f"{dst_dir}/{name}/part={i}")
+    return spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(f"{dst_dir}/{name}")
+
+
 def test_first_sightings_survive_a_restart(spark, sf001, tmp_path):
     staging = str(tmp_path / "landing")
     schema = _stage(spark, sf001, staging, "feed_snapshots", 1)
@@ -32,17 +45,16 @@ def test_first_sightings_survive_a_restart(spark, sf001, tmp_path):
 
 
 def test_revision_stream_equals_batch(spark, sf001, tmp_path):
-    staging = str(tmp_path / "landing")
-    schema = _stage(spark, sf001, staging, "news_lines", 3)
-    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{staging}/news_lines")
+    lines = _stage_in_arrival_order(spark, sf001, str(tmp_path / "landing"), "news_lines", 6)
     windows, letters = S.start_detect_revisions(lines, str(tmp_path / "w"), str(tmp_path / "dead"),
-                                                str(tmp_path / "ckpt"), wait="3650 days")
+                                                str(tmp_path / "ckpt"), wait="4 hours")
     windows.awaitTermination()
     letters.awaitTermination()
     batch = {tuple(r) for r in news.detect_revisions(spark, sf001).collect()}
     streamed = spark.read.parquet(str(tmp_path / "w"))
     # Windows still open at the end of the input are emitted by later data; all emitted ones are final and correct.
-    assert {tuple(r) for r in streamed.select("id", "window_start", "window_end", "n_versions").collect()} <= batch
+    emitted = {tuple(r) for r in streamed.select("id", "window_start", "window_end", "n_versions").collect()}
+    assert emitted and emitted <= batch
     dead = spark.read.parquet(str(tmp_path / "dead")).select("source", "file_name", "line_no", "reason").distinct()
     assert dead.count() == news.rejected_events(spark, sf001).where(F.col("source") == "news_lines").count()
 
@@ -110,3 +122,17 @@ def test_article_index_stream_keeps_latest_versions(spark, sf001, tmp_path):
     got = {(r.source_id, r.content) for r in IX.read_latest(spark, index_path).collect()}
     expected = {(r.source_id, r.content) for r in indexing.index_articles(spark, sf001).collect()}
     assert got == expected
+
+
+def test_windowed_index_stream_matches_batch(spark, sf001, tmp_path):
+    from tidewire.operators import index as IX
+    from tidewire.plans import indexing
+    stream = _stage_in_arrival_order(spark, sf001, str(tmp_path / "landing"), "news_lines", 6)
+    index_path = str(tmp_path / "index")
+    S.start_index_windowed(stream, index_path, str(tmp_path / "ckpt"), wait="4 hours").awaitTermination()
+    got = {tuple(r) for r in IX.read_latest(spark, index_path).select(
+        "source_id", "window_start", "split_id", "content").collect()}
+    expected = {tuple(r) for r in indexing.index_windowed(spark, sf001).select(
+        "source_id", "window_start", "split_id", "content").collect()}
+    # Windows still open when the input ends are not final yet; every emitted one is final and correct.
+    assert got <= expected and len(got) > 0

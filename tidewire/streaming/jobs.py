@@ -236,3 +236,54 @@ def rows_dropped_as_late(query: StreamingQuery) -> int:
         for op in progress.get("stateOperators", []):
             total += int(op.get("numRowsDroppedByWatermark", 0))
     return total
+
+
+# ------------------------------------------------------------------ windowed collections and index
+
+def watermarked_versions(lines: DataFrame, wait: str) -> DataFrame:
+    """Decoded article versions with an event-time watermark; rows landed twice count once."""
+    decoded = D.accepted(D.classify_lines(lines, "news_lines"))
+    return (A.article_versions(decoded).withWatermark("updated_at", wait)
+            .dropDuplicatesWithinWatermark(D.LINE_KEY))
+
+
+def tumbling_stream(lines: DataFrame, wait: str = "1 second", length_s: int = 19,
+                    align_to: str = "2024-05-29T01:00:00Z") -> DataFrame:
+    """Each article's versions per tumbling window, emitted once the wait has passed the window end."""
+    return W.tumbling_collect(watermarked_versions(lines, wait), length_s, align_to)
+
+
+def start_index_windowed(lines: DataFrame, index_path: str, checkpoint: str, wait: str = "6 hours",
+                         trigger: dict | None = None) -> StreamingQuery:
+    """First version per article and sliding window, cleaned and chunked, upserted per micro-batch.
+
+    Windows are emitted once final (append mode), so each (article, window)
+    arrives once; every batch publishes a new index version holding the
+    previous rows plus the batch's chunks keyed by (source_id, window_start,
+    split_id), and a replayed batch rewrites the same version.
+    """
+    from tidewire.functions.text import clean_document
+    from tidewire.operators import chunking as C
+
+    versions = watermarked_versions(lines, wait).select("article_key", "updated_at", "file_name", "line_no", "rec")
+    firsts = W.first_in_window(versions.withColumn("rec_json", F.to_json("rec")).drop("rec"),
+                               payload=("rec_json",))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        from tidewire.plans.news import stripped_fields, with_stripped_strings
+        rec = F.try_variant_get(F.parse_json("rec_json"), "$", "map<string,variant>")
+        staged = with_stripped_strings(batch.withColumn("rec", rec))
+        docs = staged.select("id", "window_start", "window_end", "updated_at",
+                             *stripped_fields(("headline", "content")))
+        docs = docs.withColumn("content", clean_document(F.col("content"), None)).where(
+            F.col("content").isNotNull() & (F.col("content") != ""))
+        chunks = C.split_passages(docs, "content", ["id", "window_start", "window_end", "updated_at", "headline"])
+        rows = chunks.select(F.col("id").alias("source_id"), "window_start", "window_end", "split_id",
+                             "updated_at", "headline", "content")
+        current = IX.read_latest(batch.sparkSession, index_path, before=batch_id)
+        key = ["source_id", "window_start", "split_id"]
+        merged = rows if current is None else current.join(rows.select(*key), key, "left_anti").unionByName(rows)
+        IX.publish_version(merged, index_path, batch_id)
+
+    return (firsts.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
