@@ -1,5 +1,4 @@
 import json
-import os
 
 from tidewire.operators import index as IX
 from tidewire.sources.tables import load

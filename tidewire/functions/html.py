@@ -16,7 +16,6 @@ import re
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from tidewire.functions.udf import vectorized
 

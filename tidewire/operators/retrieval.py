@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewire.operators.models import EMBEDDING_DIM
-from tidewire.operators.sizing import row_count_at_most
 
 # Questions per broadcast block: 4,096 x 1,536 doubles is 48 MiB.
 QUESTION_BLOCK = 4096
