@@ -21,10 +21,11 @@ def test_envelope_acceptance_and_link_rename(spark):
 
 def test_rejection_reasons(spark):
     lines = ['{bad', '3', '[1,2,3]', '{"a":1}', '[1,{"url":"u"}]', '{"a":1,"a":2}', 'null', '"s"',
-             '[null,{"a":1}]']
+             '[null,{"a":1}]', '{"url":"u"} {"url":"v"}', '{"url":"u"}x', '1],[2', ' {"a":1} ']
     got = {r.line_no: r.reason for r in D.rejected_events(lines_df(spark, lines), "news_lines").collect()}
     assert got == {1: "bad_json", 2: "bad_type", 3: "bad_list", 4: "missing_url", 5: "bad_list",
-                   6: "bad_json", 7: "bad_type", 8: "bad_type", 9: "missing_url"}
+                   6: "bad_json", 7: "bad_type", 8: "bad_type", 9: "missing_url", 10: "bad_json",
+                   11: "bad_json", 12: "bad_json", 13: "missing_url"}
 
 
 def test_repeated_rows_count_once(spark):

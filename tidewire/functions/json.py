@@ -63,3 +63,15 @@ def object_to_json(keys: Column, json_values: Column) -> Column:
     """Assemble a JSON object text from key names and already-serialised values."""
     pairs = F.zip_with(keys, json_values, lambda k, v: F.concat(json_quote(k), F.lit(":"), v))
     return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+
+
+def parse_single_value(text: Column) -> Column:
+    """The text as VARIANT when it is exactly one JSON value, else null.
+
+    The parser stops after the first value and ignores what follows, so the
+    text is parsed inside ``[text,0]``: trailing content or a second value
+    either breaks that array or changes its length or last element.
+    """
+    wrapped = as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
+    single = (F.size(wrapped) == 2) & (F.to_json(F.get(wrapped, 1)) == "0")
+    return F.when(single, F.get(wrapped, 0))

@@ -45,7 +45,7 @@ def classify_lines(lines: DataFrame, source: str | None = None, mode: str = ENVE
     and ``record`` (the accepted record as JSON text).
     """
     line = F.col("line")
-    v = F.try_parse_json(line)
+    v = J.parse_single_value(line)
     df = lines.where(~_is_blank(line)).withColumn("_v", v)
     obj = J.as_object(F.col("_v"))
     arr = J.as_array(F.col("_v"))

@@ -16,14 +16,14 @@ TEXT_FIELDS = ("headline", "summary", "content", "url", "author", "created_at",
 
 def frame_elements(frames: DataFrame) -> DataFrame:
     """One row per object element: ``frame_id, pos, received_at, channel, e`` (variant)."""
-    arr = J.as_array(F.try_parse_json("frame"))
+    arr = J.as_array(J.parse_single_value(F.col("frame")))
     rows = frames.select("frame_id", "received_at", "channel", F.posexplode(arr).alias("pos", "e"))
     return rows.where(J.as_object(F.col("e")).isNotNull()).withColumn("pos", F.col("pos").cast("int"))
 
 
 def unparsable_frames(frames: DataFrame) -> DataFrame:
     """Frames whose text is not a JSON array (counted by the ingest job)."""
-    return frames.where(J.as_array(F.try_parse_json("frame")).isNull())
+    return frames.where(J.as_array(J.parse_single_value(F.col("frame"))).isNull())
 
 
 def news_articles(frames: DataFrame) -> DataFrame:

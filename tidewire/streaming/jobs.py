@@ -115,10 +115,10 @@ def start_detect_revisions(lines: DataFrame, out_path: str, dead_letter_path: st
 def start_ingest_news(frames: DataFrame, out_path: str, checkpoint: str, tickers=("*",),
                       trigger: dict | None = None) -> StreamingQuery:
     """Article JSON lines written to a folder per first symbol; unparsable frames are counted."""
+    from tidewire.functions import json as J
+    unparsable = J.as_array(J.parse_single_value(F.col("frame"))).isNull()
     observed = frames.observe("frames", F.count(F.lit(1)).alias("frames"),
-                              F.sum(F.when(F.try_parse_json("frame").isNull()
-                                           | F.try_variant_get(F.try_parse_json("frame"), "$", "array<variant>").isNull(),
-                                           1).otherwise(0)).alias("unparsable_frames"))
+                              F.sum(F.when(unparsable, 1).otherwise(0)).alias("unparsable_frames"))
     lines = N.article_lines(observed, list(tickers)).select(F.coalesce("key", F.lit("_none")).alias("key"), "line")
     return (lines.writeStream.format("text").partitionBy("key").option("path", out_path)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
