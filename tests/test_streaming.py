@@ -80,8 +80,13 @@ def test_expiring_stream_matches_batch(spark, sf001, tmp_path):
 
 def test_filing_ingest_stream_matches_batch(spark, sf001, tmp_path):
     staging = str(tmp_path / "landing")
-    schema = _stage(spark, sf001, staging, "feed_snapshots", 2)
-    snaps = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{staging}/feed_snapshots")
+    polls = load(spark, sf001, "feed_snapshots")
+    cut = sorted(r.poll_ts for r in polls.select("poll_ts").collect())[polls.count() // 2]
+    # Polls land in poll order: the earlier half first, then the rest.
+    polls.where(F.col("poll_ts") < cut).coalesce(1).write.parquet(f"{staging}/feed_snapshots/part=0")
+    polls.where(F.col("poll_ts") >= cut).coalesce(1).write.parquet(f"{staging}/feed_snapshots/part=1")
+    snaps = spark.readStream.schema(polls.schema).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(f"{staging}/feed_snapshots")
     lines, failures = S.start_ingest_filings(snaps, load(spark, sf001, "ticker_files"), load(spark, sf001, "fetched_pages"),
                                              str(tmp_path / "out"), str(tmp_path / "failed"), str(tmp_path / "ckpt"))
     lines.awaitTermination()
