@@ -141,3 +141,30 @@ def test_windowed_index_stream_matches_batch(spark, sf001, tmp_path):
         "source_id", "window_start", "split_id", "content").collect()}
     # Windows still open when the input ends are not final yet; every emitted one is final and correct.
     assert got <= expected and len(got) > 0
+
+
+def test_filing_index_stream_uploads_every_record(spark, sf001, tmp_path):
+    from tidewire.plans import indexing
+    staging = str(tmp_path / "landing")
+    schema = _stage(spark, sf001, staging, "filing_lines", 2)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{staging}/filing_lines")
+    out = str(tmp_path / "out")
+    S.start_index_filings(stream, load(spark, sf001, "fetched_pages"), out, str(tmp_path / "ckpt"),
+                          dead_letter_path=str(tmp_path / "dead")).awaitTermination()
+    records = spark.read.parquet(f"{out}/records")
+    expected = {(r.line, r.page_number) for r in indexing.filing_chunks(spark, sf001).collect()}
+    assert {(r.line, r.page_number) for r in records.collect()} == expected
+    uploads = spark.read.parquet(f"{out}/uploads").collect()
+    assert sum(r.n for r in uploads) == records.count()
+    assert all(r.status == 200 for r in uploads)
+
+
+def test_news_ingest_stream_lands_every_article(spark, sf001, tmp_path):
+    staging = str(tmp_path / "landing")
+    schema = _stage(spark, sf001, staging, "news_frames", 2)
+    frames = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{staging}/news_frames")
+    query = S.start_ingest_news(frames, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    got = sorted(r.value for r in spark.read.text(str(tmp_path / "out")).collect())
+    expected = sorted(r.line for r in news.ingest_news(spark, sf001).collect())
+    assert got == expected

@@ -84,16 +84,16 @@ def index_pages(spark: SparkSession, base: str, embedder=None) -> DataFrame:
 
 # ------------------------------------------------------------------ filings
 
-def filing_chunks(spark: SparkSession, base: str) -> DataFrame:
+def filing_chunks_from(filing_lines: DataFrame, fetched_pages: DataFrame) -> DataFrame:
     """Filing-line elements with cleaned content and flattened metadata (before embedding)."""
-    lines = D.decoded_records(load(spark, base, "filing_lines"), "filing_lines").where(F.col("url").isNotNull())
+    lines = D.decoded_records(filing_lines, "filing_lines").where(F.col("url").isNotNull())
     rec = F.col("rec")
     lines = lines.select(
         F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("line"),
         filing_text_url(F.col("url")).alias("text_url"), F.col("envelope_key").alias("ticker"),
         J.text_value(rec["title"]).alias("title"), J.text_value(rec["cik"]).alias("cik"),
         J.text_value(rec["form_type"]).alias("form_type"))
-    fetched = FE.fetch_for(load(spark, base, "fetched_pages"), lines, "text_url")
+    fetched = FE.fetch_for(fetched_pages, lines, "text_url")
     bodies = fetched.where((F.col("status") == 200) & F.col("body").isNotNull()).select(
         F.lit(0).cast("bigint").alias("fetch_id"), "url", decode_utf8(F.col("body")).alias("text"))
     elements = C.filing_elements(bodies).drop("fetch_id")
@@ -103,6 +103,10 @@ def filing_chunks(spark: SparkSession, base: str) -> DataFrame:
                          IX.flatten_json(meta).alias("meta"))
 
 
+def filing_chunks(spark: SparkSession, base: str) -> DataFrame:
+    return filing_chunks_from(load(spark, base, "filing_lines"), load(spark, base, "fetched_pages"))
+
+
 def index_filings(spark: SparkSession, base: str, embedder=None) -> DataFrame:
     return embed_distinct(filing_chunks(spark, base), "content", embedder).select(
         "line", "page_number", "content", "meta", "vector")

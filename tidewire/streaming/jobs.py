@@ -126,8 +126,15 @@ def start_ingest_news(frames: DataFrame, out_path: str, checkpoint: str, tickers
 
 # ------------------------------------------------------------------ index
 
+def write_dead_letters(batch: DataFrame, source: str, path: str | None, batch_id: int) -> None:
+    """Refused lines of one micro-batch, in the folder of its batch id (a replay rewrites it)."""
+    if path:
+        D.rejected(D.classify_lines(batch, source)).select("source", "file_name", "line_no", "reason", "line") \
+            .write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
 def start_index_articles(lines: DataFrame, index_path: str, checkpoint: str, embedder=None,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, dead_letter_path: str | None = None) -> StreamingQuery:
     """Upsert each batch's latest article chunks into a versioned index folder.
 
     Version ``n`` is written by batch ``n`` as the previous version with the
@@ -149,6 +156,7 @@ def start_index_articles(lines: DataFrame, index_path: str, checkpoint: str, emb
                 .groupBy("source_id").agg(F.max("arrival").alias("arrival"))
             merged = current.unionByName(fresh).join(newest, ["source_id", "arrival"], "left_semi")
         IX.publish_version(merged, index_path, batch_id)
+        write_dead_letters(batch, "news_lines", dead_letter_path, batch_id)
 
     return (lines.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
@@ -218,12 +226,14 @@ def start_merge_sources(news_lines: DataFrame, filing_lines: DataFrame, out_path
 
 
 def start_index_pages(lines: DataFrame, fetched_pages: DataFrame, out_path: str, checkpoint: str,
-                      embedder=None, trigger: dict | None = None) -> StreamingQuery:
+                      embedder=None, trigger: dict | None = None, dead_letter_path: str | None = None
+                      ) -> StreamingQuery:
     """Index article pages as lines arrive; each batch fetches its distinct urls once."""
     from tidewire.plans.indexing import page_chunks
 
     def index(batch: DataFrame, batch_id: int) -> None:
         page_chunks(batch, fetched_pages, embedder).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        write_dead_letters(batch, "news_lines", dead_letter_path, batch_id)
 
     return (lines.writeStream.foreachBatch(index).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
@@ -287,3 +297,30 @@ def start_index_windowed(lines: DataFrame, index_path: str, checkpoint: str, wai
 
     return (firsts.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
+
+
+def start_index_filings(lines: DataFrame, fetched_pages: DataFrame, out_path: str, checkpoint: str,
+                        embedder=None, transport=None, batch_size: int = 24, trigger: dict | None = None,
+                        dead_letter_path: str | None = None) -> StreamingQuery:
+    """Index filing submissions as filing lines arrive and upload every record in batches.
+
+    Each micro-batch writes its index records (all surviving elements, not only
+    the first), the status of every upload request (failed batches keep a
+    non-success or null status), and its refused lines.
+    """
+    from tidewire.operators.models import embed_distinct
+    from tidewire.plans.indexing import filing_chunks_from
+
+    def index(batch: DataFrame, batch_id: int) -> None:
+        from tidewire.functions.ids import document_id
+        chunks = embed_distinct(filing_chunks_from(batch, fetched_pages), "content", embedder)
+        records = chunks.select(document_id(F.col("line"), F.col("page_number"), F.col("content")).alias("id"),
+                                "line", "page_number", "content", "meta", "vector")
+        records.write.mode("overwrite").parquet(f"{out_path}/records/batch={batch_id}")
+        stored = batch.sparkSession.read.parquet(f"{out_path}/records/batch={batch_id}")
+        IX.upload_payloads(stored, batch_size, transport).select("batch", "n", "status") \
+            .write.mode("overwrite").parquet(f"{out_path}/uploads/batch={batch_id}")
+        write_dead_letters(batch, "filing_lines", dead_letter_path, batch_id)
+
+    return (lines.writeStream.foreachBatch(index).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
