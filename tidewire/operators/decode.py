@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions import json as J
+from tidewire.functions.fence import computed_once
 from tidewire.functions.text import WS
 
 ENVELOPE = "envelope"
@@ -76,7 +77,7 @@ def classify_lines(lines: DataFrame, source: str | None = None, mode: str = ENVE
     df = df.withColumn("url", url).withColumn("record", F.to_json(F.col("rec")))
     if source is not None:
         df = df.withColumn("source", F.lit(source))
-    return df.drop("_v")
+    return computed_once(df.drop("_v"))
 
 
 def accepted(classified: DataFrame) -> DataFrame:
