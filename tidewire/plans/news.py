@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions import json as J
 from tidewire.functions import text as TX
+from tidewire.functions.fence import computed_once
 from tidewire.functions.ids import document_id
 from tidewire.operators import articles as A
 from tidewire.operators import chunking as C
@@ -108,7 +109,7 @@ def with_stripped_strings(df: DataFrame, rec_col: str = "rec") -> DataFrame:
     decoded = F.coalesce(TX.html_unescape_all(F.when(has_amp, F.col("_no_tags"))), F.col("_no_tags"))
     staged = staged.withColumn("_decoded", decoded).drop("_no_tags")
     clean = F.transform("_decoded", lambda s: TX.trim_whitespace(TX.collapse_all_whitespace(s)))
-    return staged.withColumn("_clean", clean).drop("_decoded")
+    return computed_once(staged.withColumn("_clean", clean).drop("_decoded"))
 
 
 def stripped_fields(names: tuple[str, ...]) -> list[Column]:
