@@ -3,10 +3,11 @@
 Documents are tokenised on the JVM (maximal runs of Unicode letters or
 digits, lower-cased).  Collection statistics are two aggregates; document
 frequencies are computed only for the question vocabulary (a semi join with a
-size-checked broadcast).  Scoring runs per index partition against a bounded
-block of questions, so no (question, document) pair is ever materialised as a
-row: each partition emits its best ``k`` per question and a ``row_number``
-filter keeps the global best.
+size-checked broadcast), and only postings of question terms are grouped per
+document and handed to Python.  Scoring runs against a bounded block of
+questions, so no (question, document) pair is ever materialised as a row: each
+partition emits its best ``k`` per question and a ``row_number`` filter keeps
+the global best.
 """
 
 from __future__ import annotations
@@ -56,7 +57,12 @@ def keyword_topk(index: DataFrame, questions: DataFrame, k: int = 3, block: int
             for t in r.terms:
                 if t in idf:
                     by_term.setdefault(t, []).append(j)
-        parts.append(docs.mapInPandas(_bm25_kernel(qids, by_term, idf, avgdl, k), schema))
+        # Only postings of question terms reach Python: documents' tokens are
+        # filtered against the vocabulary with a hash join on the JVM.
+        matched = (docs.select("id", F.size("tokens").alias("dl"), F.explode("tokens").alias("token"))
+                   .join(vocab_df, "token", "left_semi")
+                   .groupBy("id", "dl").agg(F.collect_list("token").alias("tokens")))
+        parts.append(matched.mapInPandas(_bm25_kernel(qids, by_term, idf, avgdl, k), schema))
     if not parts:
         return index.sparkSession.createDataFrame([], "question_id bigint, rank int, id string, score double")
     hits = parts[0]
@@ -71,8 +77,7 @@ def _bm25_kernel(qids, by_term, idf, avgdl, k):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             scores: dict[int, dict[str, float]] = {}
-            for doc_id, toks in zip(pdf["id"], pdf["tokens"]):
-                dl = len(toks)
+            for doc_id, dl, toks in zip(pdf["id"], pdf["dl"], pdf["tokens"]):
                 counts = Counter(t for t in toks if t in by_term)
                 norm = K1 * (1 - B + B * dl / avgdl) if avgdl else K1
                 for t, f in counts.items():
