@@ -168,3 +168,27 @@ def test_news_ingest_stream_lands_every_article(spark, sf001, tmp_path):
     got = sorted(r.value for r in spark.read.text(str(tmp_path / "out")).collect())
     expected = sorted(r.line for r in news.ingest_news(spark, sf001).collect())
     assert got == expected
+
+
+def test_late_rows_are_dropped_and_counted(spark, tmp_path):
+    import json
+    landing = str(tmp_path / "landing")
+    schema = "file_name string, line_no bigint, line string"
+
+    def land(part, rows):
+        lines = [(f"news_{part}.jsonl", i + 1, json.dumps({"id": art, "updated_at": ts, "url": "u"}))
+                 for i, (art, ts) in enumerate(rows)]
+        spark.createDataFrame(lines, schema).coalesce(1).write.parquet(f"{landing}/part={part}")
+
+    # Made-up article versions: the third landing holds one version an hour behind the others.
+    # Chained stateful operators drop input behind the previous batch's watermark.
+    land(0, [(1, "2024-05-29T12:00:00Z"), (1, "2024-05-29T12:00:05Z"), (2, "2024-05-29T12:00:30Z")])
+    land(1, [(2, "2024-05-29T12:00:40Z"), (3, "2024-05-29T12:05:00Z")])
+    land(2, [(1, "2024-05-29T11:00:00Z"), (3, "2024-05-29T12:05:10Z")])
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(landing)
+    query = S.start_tumbling_collect(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), wait="1 second")
+    query.awaitTermination()
+    assert S.rows_dropped_as_late(query) == 1
+    emitted = {(r.id, r.n) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert ("1", 2) in emitted and ("1", 1) not in emitted

@@ -324,3 +324,18 @@ def start_index_filings(lines: DataFrame, fetched_pages: DataFrame, out_path: st
 
     return (lines.writeStream.foreachBatch(index).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def start_tumbling_collect(lines: DataFrame, out_path: str, checkpoint: str, wait: str = "1 second",
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Tumbling windows of article versions to Parquet, each emitted once its wait has passed.
+
+    Versions arriving behind the watermark are dropped; ``rows_dropped_as_late``
+    on the returned query reports how many.  With the deduplication and the
+    window as two chained stateful steps, input is judged against the previous
+    micro-batch's watermark, so a stale version is dropped once a whole batch
+    has moved the watermark past it.
+    """
+    return (tumbling_stream(lines, wait).writeStream.format("parquet").option("path", out_path)
+            .option("checkpointLocation", checkpoint).outputMode("append")
+            .trigger(**(trigger or {"availableNow": True})).start())
