@@ -100,13 +100,13 @@ def test_merged_stream_matches_batch(spark, sf001, tmp_path):
     staging = str(tmp_path / "landing")
     n_schema = _stage(spark, sf001, staging, "news_lines", 2)
     f_schema = _stage(spark, sf001, staging, "filing_lines", 2)
-    # Rows landed twice are identical, so the batch job's single copy is compared as a set.
     q = S.start_merge_sources(spark.readStream.schema(n_schema).parquet(f"{staging}/news_lines"),
                               spark.readStream.schema(f_schema).parquet(f"{staging}/filing_lines"),
                               str(tmp_path / "out"), str(tmp_path / "ckpt"))
     q.awaitTermination()
-    got = {tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
-    expected = {tuple(r) for r in news.merge_sources(spark, sf001).collect()}
+    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).select(
+        "kind", "file_name", "line_no", "record_id", "url", "envelope_key").collect())
+    expected = sorted(tuple(r) for r in news.merge_sources(spark, sf001).collect())
     assert got == expected
 
 

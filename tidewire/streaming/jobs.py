@@ -107,6 +107,8 @@ def start_detect_revisions(lines: DataFrame, out_path: str, dead_letter_path: st
     windows = (revisions_stream(lines, wait).writeStream.format("parquet").option("path", out_path)
                .option("checkpointLocation", f"{checkpoint}/windows").outputMode("append").trigger(**trig).start())
     dead = D.rejected(D.classify_lines(lines, "news_lines")).select("source", "file_name", "line_no", "reason", "line")
+    # Copies of a refused line (sections landed twice) are written once; the state holds refused lines only.
+    dead = dead.dropDuplicates(["source", "file_name", "line_no"])
     letters = (dead.writeStream.format("parquet").option("path", dead_letter_path)
                .option("checkpointLocation", f"{checkpoint}/rejected").outputMode("append").trigger(**trig).start())
     return windows, letters
@@ -215,7 +217,9 @@ def merged_records_stream(news_lines: DataFrame, filing_lines: DataFrame) -> Dat
         decoded = D.accepted(D.classify_lines(lines, None, mode))
         return decoded.select(F.lit(kind).alias("kind"), "file_name", "line_no",
                               J.text_value(F.col("rec")["id"]).alias("record_id"), "url", "envelope_key")
-    return tagged(news_lines, "news", D.ENVELOPE).unionByName(tagged(filing_lines, "filing", D.BATCH))
+    merged = tagged(news_lines, "news", D.ENVELOPE).unionByName(tagged(filing_lines, "filing", D.BATCH))
+    # A line landed twice counts once: line identities seen are kept in checkpointed state.
+    return merged.dropDuplicates(["kind", "file_name", "line_no"])
 
 
 def start_merge_sources(news_lines: DataFrame, filing_lines: DataFrame, out_path: str, checkpoint: str,
