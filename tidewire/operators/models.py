@@ -19,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,26 +29,41 @@ _TOKEN = re.compile(r"[^\W_]+")
 
 
 class HashingEmbedder:
-    """Deterministic offline embedder: equal texts always give equal vectors."""
+    """Deterministic offline embedder: equal texts always give equal vectors.
+
+    Word tokens are hashed with pandas' fixed-key array hash into signed
+    buckets, all texts of a request at once (no per-token Python loop), and
+    each vector is scaled to unit length; a text without word tokens is hashed
+    whole.
+    """
 
     def __init__(self, dim: int = EMBEDDING_DIM, seed: int = 17):
         self.dim = dim
-        self.seed = seed
+        self.key = f"{seed:016d}"[:16]
+
+    def _hash(self, values: np.ndarray) -> np.ndarray:
+        return pd.util.hash_array(values.astype(object), hash_key=self.key, categorize=False)
 
     def embed(self, texts: list[str]) -> list[np.ndarray]:
-        out = []
-        for text in texts:
-            vec = np.zeros(self.dim, dtype=np.float64)
-            tokens = _TOKEN.findall(text.lower()) or [text]
-            for tok in tokens:
-                h = xxhash.xxh64_intdigest(tok, seed=self.seed)
-                vec[h % self.dim] += 1.0 if (h >> 63) & 1 else -1.0
-            norm = np.linalg.norm(vec)
-            if norm == 0:
-                vec[xxhash.xxh64_intdigest(text, seed=self.seed + 1) % self.dim] = 1.0
-                norm = 1.0
-            out.append((vec / norm).astype(np.float32))
-        return out
+        n = len(texts)
+        if n == 0:
+            return []
+        tokens = pd.Series(texts, dtype=object).str.lower().str.findall(_TOKEN)
+        whole = np.array(texts, dtype=object)
+        tokens = [t if t else [whole[i]] for i, t in enumerate(tokens)]
+        counts = np.fromiter((len(t) for t in tokens), dtype=np.int64, count=n)
+        flat = np.fromiter((tok for t in tokens for tok in t), dtype=object, count=int(counts.sum()))
+        h = self._hash(flat)
+        rows = np.repeat(np.arange(n), counts)
+        signs = np.where((h >> np.uint64(63)) & np.uint64(1), 1.0, -1.0)
+        mat = np.zeros((n, self.dim), dtype=np.float64)
+        np.add.at(mat, (rows, (h % np.uint64(self.dim)).astype(np.int64)), signs)
+        norms = np.linalg.norm(mat, axis=1)
+        empty = norms == 0
+        if empty.any():
+            mat[empty, (self._hash(whole[empty]) % np.uint64(self.dim)).astype(np.int64)] = 1.0
+            norms[empty] = 1.0
+        return list((mat / norms[:, None]).astype(np.float32))
 
 
 class ExtractiveGenerator:
