@@ -157,9 +157,13 @@ def filing_lines_out(rows: DataFrame) -> DataFrame:
     return rows.select("id", "ticker", "form_type", line.alias("line"))
 
 
-def ingest_filings(filings: DataFrame, dimension: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Deduplicated filings with a ticker (direct or fallback) as landed JSON lines."""
-    tickers = filing_tickers(filings, dimension)
+def ingest_filings(filings: DataFrame, dimension: DataFrame, fetched: DataFrame,
+                   tickers: DataFrame | None = None) -> DataFrame:
+    """Deduplicated filings with a ticker (direct or fallback) as landed JSON lines.
+
+    ``tickers`` may pass an already computed ``filing_tickers`` result.
+    """
+    tickers = tickers if tickers is not None else filing_tickers(filings, dimension)
     direct = tickers.where(~F.col("needs_fallback"))
     fallback = ticker_fallback(tickers, fetched).select("id", F.col("ticker").alias("fallback_ticker"))
     rescued = tickers.where(F.col("needs_fallback")).join(fallback, "id", "inner").withColumn(

@@ -196,7 +196,7 @@ def start_ingest_filings(snapshots: DataFrame, ticker_files: DataFrame, fetched_
         from tidewire.sources import fetch as FE
         tickers = FL.filing_tickers(batch, dimension)
         fetched = FE.fetch_for(fetched_pages, FL.fallback_candidates(tickers), "submission_url")
-        FL.ingest_filings(batch, dimension, fetched).select("ticker", "line").write.mode("overwrite") \
+        FL.ingest_filings(batch, dimension, fetched, tickers).select("ticker", "line").write.mode("overwrite") \
             .partitionBy("ticker").text(f"{out_path}/batch={batch_id}")
 
     trig = trigger or {"availableNow": True}
