@@ -24,7 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.session import reliable_checkpoint
+from tidewire.llm.staging import staged
 
 CAPACITY = 2048
 #: Pieces that one task packs together.
@@ -151,7 +151,7 @@ def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY, groups: int = GR
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``; sequences are gapless from 0."""
-    pieces = reliable_checkpoint(pieces)
+    pieces = staged(pieces, "pieces")
     blocks = max(1, round(pieces.count() / BLOCK_PIECES))
     shuffled = pieces.withColumn("block", F.pmod(F.xxhash64(*pieces.columns), F.lit(blocks)))
 
