@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewire.llm import compression, packing, url_rules
+from tidewire.llm import compression, decontamination, near_duplicates, packing, quality_model, toxicity, url_rules
 from tidewire.sources.tables import load
 
 #: Sites of the crawl: the English pages of one block, one mirror let through again, two languages left out.
@@ -34,3 +35,31 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack_documents(load(spark, sf_dir, "documents"), tokenizer_file())
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return near_duplicates.duplicate_classes(load(spark, sf_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return decontamination.benchmark_passages(load(spark, sf_dir, "documents"), load(spark, sf_dir, "benchmark"))
+
+
+def fold(parts: int) -> Column:
+    """The part of a fixed split that a document is in, from its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document; part 2 of 4 is held out from learning."""
+    labelled = load(spark, sf_dir, "labels").where(fold(4) != 2).select("doc_id", F.col("quality").alias("label"))
+    return (quality_model.score_quality(load(spark, sf_dir, "documents"), labelled)
+            .select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document; part 0 of 5 is held out from learning."""
+    docs = load(spark, sf_dir, "documents").select("doc_id", "text")
+    labelled = docs.join(load(spark, sf_dir, "labels").where(fold(5) != 0).select("doc_id", "toxic"), "doc_id")
+    return (toxicity.score_toxicity(docs, labelled)
+            .select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending"))

@@ -165,3 +165,19 @@ def shingles(hashes: np.ndarray, words: Words, size: int = 5) -> tuple[np.ndarra
     row, joined = np.concatenate([row, short]), np.concatenate([joined, alone])
     order = np.argsort(row, kind="stable")
     return row[order], joined[order]
+
+
+class HashIndex:
+    """Finds which of many hashes are among a few known ones; a bit table answers most lookups."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.unique(keys)
+        self._maybe = np.zeros(1 << 20, dtype=bool)
+        self._maybe[self.keys >> np.uint64(44)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the known ones, and their places in ``keys``."""
+        at = np.flatnonzero(self._maybe[hashes >> np.uint64(44)])
+        place = np.minimum(np.searchsorted(self.keys, hashes[at]), max(len(self.keys) - 1, 0))
+        known = self.keys[place] == hashes[at] if len(at) else np.zeros(0, dtype=bool)
+        return at[known], place[known]
