@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import compression, decontamination, near_duplicates, packing, quality_model, toxicity, url_rules
+from tidewire.llm import (
+    compression,
+    decontamination,
+    language,
+    near_duplicates,
+    packing,
+    pseudo_likelihood,
+    quality_model,
+    toxicity,
+    url_rules,
+)
 from tidewire.sources.tables import load
 
 #: Sites of the crawl: the English pages of one block, one mirror let through again, two languages left out.
@@ -63,3 +73,14 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     labelled = docs.join(load(spark, sf_dir, "labels").where(fold(5) != 0).select("doc_id", "toxic"), "doc_id")
     return (toxicity.score_toxicity(docs, labelled)
             .select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document; part 0 of 5 is held out from learning."""
+    docs = load(spark, sf_dir, "documents")
+    return (language.identify_languages(docs, docs.where(fold(5) != 0))
+            .select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score"))
+
+
+def pseudo_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return pseudo_likelihood.score_documents(load(spark, sf_dir, "documents"))

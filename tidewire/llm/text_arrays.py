@@ -126,14 +126,25 @@ def find_words(texts: Texts, word_bytes: np.ndarray = WORD_BYTES) -> Words:
 
 def hash_words(texts: Texts, words: Words) -> np.ndarray:
     """A 64-bit hash of every word's bytes."""
-    if not len(words.starts):
+    return _hash_bytes(texts.data[words.inside], words.ends - words.starts)
+
+
+def hash_prefixes(texts: Texts, words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words longer than ``size`` bytes, and hashes of their first ``size`` bytes."""
+    longer = np.flatnonzero(words.ends - words.starts > size)
+    data = texts.data[words.starts[longer][:, None] + np.arange(size)]
+    return longer, _hash_bytes(data.ravel(), np.full(len(longer), size)) ^ _GOLDEN
+
+
+def _hash_bytes(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of consecutive spans of the given sizes, which are over 0."""
+    if not len(sizes):
         return np.zeros(0, dtype=np.uint64)
-    sizes = words.ends - words.starts
     first = np.cumsum(sizes) - sizes
-    place = np.arange(int(sizes.sum()), dtype=np.int64)
+    place = np.arange(len(data), dtype=np.int64)
     place -= np.repeat(first, sizes)
     place &= _POWER_SPAN - 1
-    values = _BYTE_VALUES[texts.data[words.inside]]
+    values = _BYTE_VALUES[data]
     values *= _POWERS[place]
     return mix(np.add.reduceat(values, first) + sizes.astype(np.uint64))
 

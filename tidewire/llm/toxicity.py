@@ -1,7 +1,8 @@
 """Toxic documents and the sentences that make them so, learned from document labels alone.
 
 Multiple-instance learning: a document is a bag of sentences and is toxic if any of them
-is.  Sentence scores are logistic in the words they hold, and the document's score is
+is.  Sentence scores are logistic in the words they hold and in how words begin, which
+also finds inflected and compound forms; the document's score is
 their noisy-or, 1 - prod(1 - score), so training on documents teaches which sentences
 offend.
 """
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 from tidewire.llm import text_arrays as T
 
 #: The model is fitted to at most this many documents of either label, of at most so many characters each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 3000, 20_000
-VOCABULARY = 2000
-MIN_DOCUMENTS = 3
-STEPS, RATE, DECAY = 400, 0.1, 1e-4
+SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1500, 20_000
+VOCABULARY = 500
+MIN_DOCUMENTS = 5
+#: Bytes of a word's beginning that are features besides the whole word.
+PREFIXES = (4, 5, 6, 7)
+STEPS, RATE, DECAY = 300, 0.2, 1e-4
 OFFENDING = 0.5
 _ENDS = T.byte_set(b".!?\n")
 
@@ -41,6 +44,17 @@ def _sentences(texts: T.Texts) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.searchsorted(starts, texts.offsets)
 
 
+def _features(texts: T.Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and word beginnings, and the bytes where the words start."""
+    words = T.find_words(texts)
+    hashes, starts = [T.hash_words(texts, words)], [words.starts]
+    for size in PREFIXES:
+        longer, beginnings = T.hash_prefixes(texts, words, size)
+        hashes.append(beginnings)
+        starts.append(words.starts[longer])
+    return np.concatenate(hashes), np.concatenate(starts)
+
+
 def _log_not(logits: np.ndarray) -> np.ndarray:
     """log(1 - logistic(x))"""
     return -np.logaddexp(0, logits)
@@ -48,11 +62,11 @@ def _log_not(logits: np.ndarray) -> np.ndarray:
 
 def _choose_words(rows: np.ndarray, hashes: np.ndarray, toxic: np.ndarray) -> T.HashIndex:
     """Words whose share of toxic documents is the farthest from that of all, in standard errors."""
-    pairs = np.unique(np.stack([hashes, rows.astype(np.uint64)], axis=1), axis=0)
-    words, of = np.unique(pairs[:, 0], return_inverse=True)
+    words, of = np.unique(hashes, return_inverse=True)
+    of, rows = np.divmod(np.unique(of * len(toxic) + rows), len(toxic))
     documents = np.bincount(of)
     rate = toxic.mean()
-    excess = (np.bincount(of, toxic[pairs[:, 1].astype(np.int64)]) - rate * documents) / np.sqrt(documents * rate * (1 - rate))
+    excess = (np.bincount(of, toxic[rows]) - rate * documents) / np.sqrt(documents * rate * (1 - rate))
     enough = np.flatnonzero(documents >= MIN_DOCUMENTS)
     return T.HashIndex(words[enough[np.argsort(-np.abs(excess[enough]), kind="stable")[:VOCABULARY]]])
 
@@ -62,12 +76,11 @@ def fit_toxic_words(texts: pa.Array, toxic: np.ndarray) -> ToxicWords | None:
     if not 0 < toxic.sum() < len(toxic):
         return None
     flat = T.flat_texts(texts)
-    words = T.find_words(flat)
-    hashes = T.hash_words(flat, words)
-    known = _choose_words(words.rows, hashes, toxic)
+    hashes, places = _features(flat)
+    known = _choose_words(np.searchsorted(flat.offsets, places, "right") - 1, hashes, toxic)
     at, word = known.find(hashes)
     starts, first = _sentences(flat)
-    sentence, place = np.unique(np.searchsorted(starts, words.starts[at], "right") - 1, return_inverse=True)
+    sentence, place = np.unique(np.searchsorted(starts, places[at], "right") - 1, return_inverse=True)
     document = np.searchsorted(first, sentence, "right") - 1
     plain = np.maximum(np.diff(first), 1) - np.bincount(document, minlength=len(toxic))
     weights, bias = np.zeros(len(known.keys)), -5.0
@@ -89,10 +102,10 @@ def fit_toxic_words(texts: pa.Array, toxic: np.ndarray) -> ToxicWords | None:
 
 def _score(texts: T.Texts, model: ToxicWords) -> tuple[np.ndarray, list[list[str]]]:
     """Each row's noisy-or, and its sentences with a score of OFFENDING or more."""
-    words = T.find_words(texts)
-    at, word = model.words.find(T.hash_words(texts, words))
+    hashes, places = _features(texts)
+    at, word = model.words.find(hashes)
     starts, first = _sentences(texts)
-    logits = model.bias + np.bincount(np.searchsorted(starts, words.starts[at], "right") - 1, model.weights[word], len(starts))
+    logits = model.bias + np.bincount(np.searchsorted(starts, places[at], "right") - 1, model.weights[word], len(starts))
     scores = 1 - np.exp(T.sum_rows(_log_not(logits), first))
     offending: list[list[str]] = [[] for _ in scores]
     for k in np.flatnonzero(logits[:-1] >= np.log(OFFENDING / (1 - OFFENDING))).tolist():
