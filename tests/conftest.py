@@ -25,9 +25,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
-
-
-def lines_df(spark, lines, file_name="f.jsonl"):
-    """A landed-lines table built from the given texts, numbered from 1."""
-    return spark.createDataFrame([(file_name, i + 1, line) for i, line in enumerate(lines)],
-                                 "file_name string, line_no bigint, line string")

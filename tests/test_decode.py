@@ -1,4 +1,4 @@
-from conftest import lines_df
+from landed_lines import lines_df
 from pyspark.sql import functions as F
 
 from tidewire.operators import decode as D

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Stands after a landed value while it is parsed; no landed text holds it.
+END_MARK = "end-of-landed-value-5b1f0c9a7e"
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -56,7 +58,7 @@ def integer_value(v: Column) -> Column:
 
 def json_quote(text: Column) -> Column:
     """A string as a JSON string literal (null gives the literal ``null``)."""
-    return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
+    return F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]\z", 1)
 
 
 def object_to_json(keys: Column, json_values: Column) -> Column:
@@ -69,9 +71,10 @@ def parse_single_value(text: Column) -> Column:
     """The text as VARIANT when it is exactly one JSON value, else null.
 
     The parser stops after the first value and ignores what follows, so the
-    text is parsed inside ``[text,0]``: trailing content or a second value
-    either breaks that array or changes its length or last element.
+    text is parsed in an array before an end mark: trailing content or a second
+    value breaks the array, changes its length or closes it before the mark.
     """
-    wrapped = as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
-    single = (F.size(wrapped) == 2) & (F.to_json(F.get(wrapped, 1)) == "0")
+    mark = F.lit(f'"{END_MARK}"')
+    wrapped = as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))))
+    single = (F.size(wrapped) == 2) & (F.to_json(F.get(wrapped, 1)) == mark)
     return F.when(single, F.get(wrapped, 0))

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.json import json_quote
 from tidewire.functions.text import decode_utf8
-from tidewire.operators.sizing import broadcast_if_small
 
 ATOM_ENTRIES = ("entry array<struct<id:string, title:string, "
                 "link:array<struct<_href:string,_type:string>>, "
                 "category:array<struct<_term:string>>>>")
+# The XML reader ignores what follows the root element; only comments and instructions may.
+ROOT_END = r"</(\w+:)?feed\s*>"
+NOTHING_MORE = r"(?s)\A" + ROOT_END + r"\s*(<!--.*?-->\s*|<\?.*?\?>\s*)*\z"
 NO_CIK = "No CIK found"
 NO_TICKER = "no_ticker"
 # Insider forms whose missing ticker is looked up in the submission itself.
@@ -31,6 +33,8 @@ ENTRY_FIELDS = ["id", "snapshot_id", "pos", "poll_ts", "title", "link", "cik", "
 def _parsed_feed(snapshots: DataFrame) -> DataFrame:
     ok = snapshots.where((F.col("status") == 200) & F.col("xml").isNotNull())
     feed = F.from_xml("xml", ATOM_ENTRIES, {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"})
+    rest = F.call_function("substring", F.col("xml"), F.greatest(F.regexp_instr("xml", F.lit(ROOT_END)), F.lit(1)))
+    feed = F.when(rest.rlike(NOTHING_MORE), feed)
     return ok.select("snapshot_id", "poll_ts", feed.alias("feed"))
 
 
@@ -87,10 +91,10 @@ def cik_number(cik: Column) -> Column:
 
 def filing_tickers(filings: DataFrame, dimension: DataFrame) -> DataFrame:
     """Attach tickers by CIK; unmatched insider forms are flagged for the fallback."""
-    lookup = broadcast_if_small(ticker_lookup(dimension).withColumnRenamed("cik", "_cik"))
+    lookup = ticker_lookup(dimension).withColumnRenamed("cik", "_cik")
     joined = filings.withColumn("_cik_num", cik_number(F.col("cik"))).join(
         lookup, F.col("_cik_num") == F.col("_cik"), "left")
-    insider = F.col("form_type").isin(*INSIDER_FORMS)
+    insider = F.coalesce(F.col("form_type").isin(*INSIDER_FORMS), F.lit(False))
     matched = F.col("_cik").isNotNull()
     ticker = F.when(matched, F.col("ticker")).when(insider, F.lit(None).cast("string")).otherwise(
         F.lit(NO_TICKER))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tidewire.functions.udf import vectorized
 from tidewire.operators.models import EMBEDDING_DIM
-from tidewire.operators.sizing import broadcast_if_small
+from tidewire.session import reliable_checkpoint
 
 ACTIONS = ("upload", "mergeOrUpload", "delete")
 FIELDS = ("content", "meta", "vector")
@@ -42,8 +42,7 @@ def valid_updates(updates: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     return updates.where(validation_reason(dim).isNull())
 
 
-def upsert_index(index: DataFrame, updates: DataFrame, dim: int = EMBEDDING_DIM,
-                 max_write_ids: int = 2_000_000) -> DataFrame:
+def upsert_index(index: DataFrame, updates: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     """The index after applying valid writes in (batch_id, pos) order.
 
     upload replaces the record, delete removes it, mergeOrUpload overlays its
@@ -59,10 +58,10 @@ def upsert_index(index: DataFrame, updates: DataFrame, dim: int = EMBEDDING_DIM,
     for f in FIELDS:
         aggs.append(F.max_by(F.struct("seq", F.col(f).alias("v")),
                              F.when(is_merge & F.col(f).isNotNull(), F.col("seq"))).alias(f"m_{f}"))
-    per_id = broadcast_if_small(ops.groupBy("id").agg(*aggs), max_write_ids)
-    # The index is scanned once and never shuffled: touched ids are looked up in
-    # the (size-checked) per-id summary; ids new to the index come from the summary.
-    present = broadcast_if_small(index.select("id").join(per_id.select("id"), "id", "left_semi"), max_write_ids)
+    per_id = ops.groupBy("id").agg(*aggs)
+    # Stored records look their id up in the per-id summary, which adaptive execution
+    # broadcasts while it is small; ids new to the index come from the summary alone.
+    present = index.select("id").join(per_id.select("id"), "id", "left_semi")
     stored = index.select("id", *[F.col(f).alias(f"old_{f}") for f in FIELDS], F.lit(True).alias("_stored"))
     touched = stored.join(per_id, "id", "left")
     inserted = per_id.join(present, "id", "left_anti").select(
@@ -84,7 +83,7 @@ def upsert_index(index: DataFrame, updates: DataFrame, dim: int = EMBEDDING_DIM,
 def duplicate_index_writes(index: DataFrame, updates: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     """Valid uploads the fail-on-duplicate policy refuses: ids already indexed, or repeated."""
     uploads = valid_updates(updates, dim).where(F.col("action") == "upload").select("batch_id", "pos", "id")
-    upload_ids = broadcast_if_small(uploads.select("id").distinct())
+    upload_ids = uploads.select("id").distinct()
     known = index.select("id").join(upload_ids, "id", "left_semi").withColumn("_in_index", F.lit(True))
     first = uploads.groupBy("id").agg(F.min(F.struct("batch_id", "pos")).alias("_first"))
     tagged = uploads.join(known, "id", "left").join(first, "id", "left")
@@ -104,31 +103,26 @@ def written_per_batch(updates: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame
     return valid_updates(updates, dim).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_written"))
 
 
-def _python_text(value) -> str:
-    return str(value)
+class _Object(dict):
+    """A parsed JSON object that also knows its ``leaves``: (joined path, value) in document order."""
 
+    def __init__(self, pairs: list[tuple[str, object]]):
+        super().__init__(pairs)
+        self.leaves = []
+        for key, value in self.items():
+            if isinstance(value, _Object):
+                self.leaves += [(f"{key}_{path}", leaf) for path, leaf in value.leaves]
+            else:
+                self.leaves.append((key, str(value) if value is None or isinstance(value, list) else value))
 
-def flatten_object(obj: dict, prefix: str = "", out: dict | None = None) -> dict:
-    """Nested keys joined with ``_``; lists and nulls as Python text; empty objects vanish."""
-    out = {} if out is None else out
-    for key, value in obj.items():
-        name = f"{prefix}_{key}" if prefix else key
-        if isinstance(value, dict):
-            flatten_object(value, name, out)
-        else:
-            out.pop(name, None)
-            out[name] = value if isinstance(value, (str, int, float, bool)) else _python_text(value)
-    return out
 
-
-def _flatten_text(meta: str):
+def _flatten_text(meta: str) -> str | None:
+    """Nested keys joined with ``_``, the later of equal paths kept; lists and nulls as Python text."""
     try:
-        obj = json.loads(meta)
-    except (TypeError, ValueError):
-        return None
-    if not isinstance(obj, dict):
+        parsed = json.loads(meta, object_pairs_hook=_Object)
+    except ValueError:
         return None
-    return json.dumps(flatten_object(obj), ensure_ascii=False)
+    return json.dumps(dict(parsed.leaves), ensure_ascii=False) if isinstance(parsed, _Object) else None
 
 
 @vectorized("string")
@@ -146,10 +140,11 @@ def with_global_order(df: DataFrame, key: str, partitions: int | None = None) ->
     """Add a dense 0-based ``row_idx`` in ``key`` order without gathering rows in one task.
 
     Rows are range-partitioned and sorted by key; per-partition counts (one
-    row per partition) give each partition's offset.
+    row per partition) give each partition's offset.  The ranges come from a
+    sample, so the partitioned rows are kept: counting and numbering see the same.
     """
     parts = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(parts, key).withColumn("_part", F.spark_partition_id())
+    ranged = reliable_checkpoint(df.repartitionByRange(parts, key).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(key)) - 1)
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewire.operators.sizing import broadcast_if_small
 
 TOKEN = r"[\p{L}\p{N}]+"
 K1 = 1.2
@@ -47,7 +46,7 @@ def keyword_topk(index: DataFrame, questions: DataFrame, k: int = 3, block: int
     for start in range(0, total, block):
         rows = asked.offset(start).limit(block).collect()
         vocab = sorted({t for r in rows for t in r.terms})
-        vocab_df = broadcast_if_small(index.sparkSession.createDataFrame([(t,) for t in vocab], "token string"))
+        vocab_df = index.sparkSession.createDataFrame([(t,) for t in vocab], "token string")
         df_t = (docs.select(F.explode(F.array_distinct("tokens")).alias("token"))
                 .join(vocab_df, "token", "left_semi").groupBy("token").count().collect())
         idf = {r["token"]: math.log(1 + (n_docs - r["count"] + 0.5) / (r["count"] + 0.5)) for r in df_t}

@@ -52,23 +52,25 @@ def _question_blocks(questions: DataFrame, block: int) -> Iterator[tuple[np.ndar
         yield ids, mat / np.linalg.norm(mat, axis=1, keepdims=True)
 
 
-def _partition_topk(ids: np.ndarray, scores: np.ndarray, qids: np.ndarray, k: int) -> pd.DataFrame:
-    """Best ``k`` per question column of ``scores`` (rows are records), ties by id."""
-    if len(ids) == 0:
-        return pd.DataFrame({"question_id": [], "id": [], "score": []})
-    order_ids = np.argsort(ids, kind="stable")
-    ids_sorted = ids[order_ids]
-    scores_sorted = scores[order_ids]
-    out_q, out_id, out_s = [], [], []
-    kk = min(k, len(ids))
-    for j, q in enumerate(qids):
-        col = scores_sorted[:, j]
-        best = np.argsort(-col, kind="stable")[:kk]
-        out_q.extend([q] * len(best))
-        out_id.extend(ids_sorted[best].tolist())
-        out_s.extend(col[best].tolist())
-    return pd.DataFrame({"question_id": np.array(out_q, dtype=np.int64), "id": out_id,
-                         "score": np.array(out_s, dtype=np.float64)})
+# Matrix products round differently by row, so scores this close are computed again, one by one.
+SCORE_ROUNDING = 1e-9
+
+
+def _partition_topk(ids: np.ndarray, records: np.ndarray, qids: np.ndarray, questions: np.ndarray, k: int) -> pd.DataFrame:
+    """Best ``k`` records (unit rows) for each question (unit rows), ties by id.
+
+    Whatever comes within rounding of the k-th score is scored again in one fixed order
+    of summation, so equal vectors have equal scores and rank by id.
+    """
+    found = []
+    if len(ids):
+        scores = records @ questions.T
+        for j, question in enumerate(qids):
+            least = np.partition(scores[:, j], -min(k, len(ids)))[-min(k, len(ids))]
+            near = np.flatnonzero(scores[:, j] >= least - SCORE_ROUNDING)
+            again = sorted((-float(np.sum(records[row] * questions[j])), ids[row]) for row in near)
+            found += [(question, ident, -score) for score, ident in again[:k]]
+    return pd.DataFrame(found, columns=["question_id", "id", "score"])
 
 
 def _score_kernel(qids: np.ndarray, qmat: np.ndarray, k: int, cells_by_question=None):
@@ -80,7 +82,7 @@ def _score_kernel(qids: np.ndarray, qmat: np.ndarray, k: int, cells_by_question=
             mat = mat / np.linalg.norm(mat, axis=1, keepdims=True)
             ids = pdf["id"].to_numpy(dtype=object)
             if cells_by_question is None:
-                yield _partition_topk(ids, mat @ qmat.T, qids, k)
+                yield _partition_topk(ids, mat, qids, qmat, k)
                 continue
             cells = pdf["cell"].to_numpy()
             for cell in np.unique(cells):
@@ -90,7 +92,7 @@ def _score_kernel(qids: np.ndarray, qmat: np.ndarray, k: int, cells_by_question=
                 rows = cells == cell
                 sub_q = np.array(probing, dtype=np.int64)
                 pos = np.searchsorted(qids, sub_q)
-                yield _partition_topk(ids[rows], mat[rows] @ qmat[pos].T, sub_q, k)
+                yield _partition_topk(ids[rows], mat[rows], sub_q, qmat[pos], k)
     return run
 
 

@@ -98,7 +98,10 @@ def filing_chunks_from(filing_lines: DataFrame, fetched_pages: DataFrame) -> Dat
         F.lit(0).cast("bigint").alias("fetch_id"), "url", decode_utf8(F.col("body")).alias("text"))
     elements = C.filing_elements(bodies).drop("fetch_id")
     joined = lines.join(elements, lines["text_url"] == elements["source_url"], "inner")
-    meta = F.to_json(F.struct("ticker", "title", "cik", "form_type", "page_number", "source_url", "symbol"))
+    fields = ["ticker", "title", "cik", "form_type", "page_number", "source_url"]
+    with_nulls = {"ignoreNullFields": "false"}
+    meta = (F.when(F.col("symbol").isNull(), F.to_json(F.struct(*fields), with_nulls))
+            .otherwise(F.to_json(F.struct(*fields, "symbol"), with_nulls)))
     return joined.select("line", "page_number", clean_strict(F.col("text")).alias("content"),
                          IX.flatten_json(meta).alias("meta"))
 
