@@ -10,38 +10,32 @@ from pyspark.sql import functions as F
 
 from tidewire.llm import compression, decontamination, language, near_duplicates, packing
 from tidewire.llm.queries import tokenizer_file
-from tidewire.llm.staging import staged
+from tidewire.llm.staging import staged, with_ids
 from tidewire.sources.tables import load
 
 #: A document whose most likely language has a lower mean probability is rejected.
 MIN_LANGUAGE_SCORE = 0.4
 
 
-def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``verdicts``."""
-    return docs.join(verdicts.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
-
-
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the word, repetition and compression rules."""
-    return _keep(docs, compression.judge_documents(docs).where("kept"))
+    return with_ids(docs, compression.judge_documents(docs).where("kept"), "doc_id")
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach."""
     found = language.identify_languages(docs, docs)
-    return _keep(docs, found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
+    return with_ids(docs, found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)), "doc_id")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near duplicates, the one with the smallest id."""
-    return _keep(docs, near_duplicates.duplicate_classes(docs).where("doc_id = class_id"))
+    return with_ids(docs, near_duplicates.duplicate_classes(docs).where("doc_id = class_id"), "doc_id")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.benchmark_passages(docs, load(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return with_ids(docs, decontamination.benchmark_passages(docs, load(spark, sf_dir, "benchmark")), "doc_id", "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

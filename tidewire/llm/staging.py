@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidewire.session import scratch_path
 
+#: So many ids fit into every executor's memory; their rows are then found without moving the texts.
+BROADCAST_IDS = 1_000_000
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write the rows once under ``spark.checkpoint.dir`` and read them back.
@@ -17,3 +21,12 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_ids(rows: DataFrame, ids: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
+    """Rows whose ``column`` is among the ids, or with ``left_anti`` the others.
+
+    Up to BROADCAST_IDS distinct ids are broadcast, by their actual number; more are joined by a shuffle.
+    """
+    ids = staged(ids.select(column).distinct(), "ids")
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, column, how).select(rows.columns)
