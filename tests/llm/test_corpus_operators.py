@@ -203,7 +203,7 @@ def test_quality_scores_follow_labels(spark):
 def _each(docs):
     """Every operator over one table."""
     spark = docs.sparkSession
-    labelled = docs.select("text", F.lit("xx").alias("lang"), (F.col("doc_id") % 2).alias("toxic"))
+    labelled = docs.select("doc_id", "text", F.lit("xx").alias("lang"), (F.col("doc_id") % 2).alias("toxic"))
     yield near_duplicates.duplicate_classes(docs)
     yield compression.judge_documents(docs)
     yield language.identify_languages(docs, labelled)

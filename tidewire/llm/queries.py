@@ -69,9 +69,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document; part 0 of 5 is held out from learning."""
-    docs = load(spark, sf_dir, "documents").select("doc_id", "text")
-    labelled = docs.join(load(spark, sf_dir, "labels").where(fold(5) != 0).select("doc_id", "toxic"), "doc_id")
-    return (toxicity.score_toxicity(docs, labelled)
+    return (toxicity.score_toxicity(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels").where(fold(5) != 0))
             .select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending"))
 
 

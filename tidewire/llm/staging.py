@@ -30,3 +30,10 @@ def with_ids(rows: DataFrame, ids: DataFrame, column: str, how: str = "left_semi
     """
     ids = staged(ids.select(column).distinct(), "ids")
     return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, column, how).select(rows.columns)
+
+
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, those with the smallest hashes; the hashes are compared first, without the rows."""
+    mark = F.xxhash64(*rows.columns)
+    last = rows.select(mark.alias("mark")).orderBy("mark").limit(size).agg(F.max("mark")).first()[0]
+    return rows.where(mark <= F.lit(last)).limit(size)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.llm import text_arrays as T
+from tidewire.llm.staging import bounded_sample
 
 #: The model is fitted to at most this many documents of either label, of at most so many characters each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1500, 20_000
@@ -117,14 +118,15 @@ def _score(texts: T.Texts, model: ToxicWords) -> tuple[np.ndarray, list[list[str
 def score_toxicity(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``score`` (0 to 1) and the ``offending`` sentences in order.
 
-    ``labelled`` holds ``text`` and ``toxic`` (0 or 1) to learn from; rows with a null are left
-    out, and a bounded sample of either label is used.  Without both labels all scores are 0.5.
+    ``labelled`` has the id and ``toxic`` (0 or 1) of documents to learn from; rows with a null are
+    left out, and a bounded sample of either label is used.  Without both labels all scores are 0.5.
     A null or empty text scores like a harmless sentence.  Other columns are ignored.
     """
-    usable = labelled.select(F.lower(F.col("text").cast("string")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    usable = usable.where("text IS NOT NULL AND toxic IN (0, 1)").where(F.length("text") <= SAMPLE_CHARS)
-    sample = [usable.where(F.col("toxic") == k).orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).toArrow() for k in (0, 1)]
-    sample = pa.concat_tables(sample).combine_chunks()
+    source = docs.select(F.col(id_column).alias("id"), F.lower(F.col(text_column).cast("string")).alias("text"))
+    labels = labelled.select(F.col(id_column).alias("id"), F.col("toxic").cast("int").alias("toxic")).where("id IS NOT NULL")
+    chosen = [bounded_sample(labels.where(F.col("toxic") == k), SAMPLE_DOCUMENTS) for k in (0, 1)]
+    sample = (source.where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(chosen[0].union(chosen[1])), "id")
+              .dropDuplicates(["id"]).orderBy("id").toArrow().combine_chunks())
     model = fit_toxic_words(sample["text"].combine_chunks(), sample["toxic"].to_numpy()) if sample.num_rows else None
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,6 +134,5 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_i
             scores, offending = _score(texts, model) if model else (np.full(part.num_rows, 0.5), [[]] * part.num_rows)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores), pa.array(offending, pa.list_(pa.string()))], ["id", "score", "offending"])
 
-    source = docs.select(F.col(id_column).alias("id"), F.lower(F.col(text_column).cast("string")).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     return source.mapInArrow(scored, f"id {kind}, score double, offending array<string>").withColumnRenamed("id", id_column)
