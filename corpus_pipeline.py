@@ -14,7 +14,7 @@ from tidewire.llm.staging import staged, with_ids
 from tidewire.sources.tables import load
 
 #: A document whose most likely language has a lower mean probability is rejected.
-MIN_LANGUAGE_SCORE = 0.4
+MIN_LANGUAGE_SCORE = 0.3
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
