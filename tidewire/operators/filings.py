@@ -9,7 +9,7 @@ every poll is combined map-side rather than gathered in one task.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions.json import json_quote
@@ -62,6 +62,23 @@ def feed_entries(snapshots: DataFrame) -> DataFrame:
         F.get(F.col("e.category"), 0)["_term"].alias("form_type"))
 
 
+def feed_gaps(entries: DataFrame) -> DataFrame:
+    """Polls that share no filing with any earlier one: filings between them and the last poll may be missing.
+
+    The poll before is looked up within its day, and for a day's first poll on the last day that has any.
+    """
+    listed, poll = entries.where(F.col("id").isNotNull()), F.struct("poll_ts", "snapshot_id")
+    polls = listed.groupBy("poll_ts", "snapshot_id").agg(F.count_distinct("id").alias("n_filings")).withColumn("_day", F.to_date("poll_ts"))
+    new = listed.groupBy("id").agg(F.min(poll).alias("_first")).groupBy("_first.snapshot_id").agg(F.count(F.lit(1)).alias("_new"))
+    days = polls.groupBy("_day").agg(F.max(poll).alias("_last"))
+    days = days.select("_day", F.lag("_last").over(Window.orderBy("_day")).alias("_day_before"))
+    earlier = F.lag(poll).over(Window.partitionBy("_day").orderBy("poll_ts", "snapshot_id"))
+    placed = polls.withColumn("_earlier", earlier).join(days, "_day").withColumn("_earlier", F.coalesce("_earlier", "_day_before"))
+    return placed.join(new, "snapshot_id").where("_new = n_filings AND _earlier IS NOT NULL").select(
+        "snapshot_id", "poll_ts", F.col("_earlier.snapshot_id").alias("previous_snapshot_id"),
+        F.col("_earlier.poll_ts").alias("previous_poll_ts"), "n_filings")
+
+
 def dedupe_filings(entries: DataFrame) -> DataFrame:
     """First sighting of every filing id in (poll_ts, snapshot_id, pos) order."""
     order = F.struct("poll_ts", "snapshot_id", "pos")

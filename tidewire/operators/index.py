@@ -98,9 +98,45 @@ def index_lookup(index: DataFrame, updates: DataFrame) -> DataFrame:
     return index.join(ids, "id", "left_semi").select("id", "content", "meta")
 
 
-def written_per_batch(updates: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
-    """Rows written per batch (valid writes), for the upsert report."""
-    return valid_updates(updates, dim).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_written"))
+# An id's writes, and the batches' sizes, are followed through spans of so many batches, then from span to span.
+SPAN_BATCHES = 1000
+
+
+def _counted_up(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Running sum of ``value`` in ``batch_id`` order, within each span and over the spans before it."""
+    span = F.floor(F.col("batch_id") / SPAN_BATCHES)
+    before = Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = rows.groupBy(span.alias("_span")).agg(F.sum(value).alias("_sum"))
+    spans = spans.select("_span", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    within = F.sum(value).over(Window.partitionBy("_span").orderBy("batch_id"))
+    return rows.withColumn("_span", span).withColumn(name, within).join(spans, "_span").withColumn(
+        name, F.col(name) + F.col("_start")).drop("_span", "_start")
+
+
+def report_index_updates(index: DataFrame, updates: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
+    """What each batch of writes did to the index, and how many records the index then holds.
+
+    Whether a write finds its id depends only on the valid write to that id before it,
+    or on the stored index when there is none.
+    """
+    writes = updates.select("batch_id", "pos", "id", "action", validation_reason(dim).isNotNull().alias("refused"))
+    valid = writes.where(~F.col("refused")).withColumn("_span", F.floor(F.col("batch_id") / SPAN_BATCHES))
+    in_span = Window.partitionBy("id", "_span").orderBy("batch_id", "pos")
+    ends = valid.groupBy("id", "_span").agg(F.max_by("action", F.struct("batch_id", "pos")).alias("_end"))
+    starts = ends.select("id", "_span", F.lag("_end").over(Window.partitionBy("id").orderBy("_span")).alias("_before"))
+    stored = index.select("id").join(valid.select("id").distinct(), "id", "left_semi").withColumn("_stored", F.lit(True))
+    previous = F.coalesce("_previous", "_before")
+    followed = (valid.withColumn("_previous", F.lag("action").over(in_span)).join(starts, ["id", "_span"]).join(stored, "id", "left")
+                .select("batch_id", "action", F.coalesce(previous != "delete", "_stored", F.lit(False)).alias("present")))
+    refused = writes.where("refused").select("batch_id", F.lit("refused").alias("action"), F.lit(False).alias("present"))
+    outcomes = {"n_refused": "action = 'refused'", "n_inserted": "action IN ('upload', 'mergeOrUpload') AND NOT present",
+                "n_replaced": "action IN ('upload', 'mergeOrUpload') AND present",
+                "n_deleted": "action = 'delete' AND present", "n_absent": "action = 'delete' AND NOT present"}
+    batches = followed.unionByName(refused).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.count_if(F.expr(test)).alias(name) for name, test in outcomes.items()])
+    sized = _counted_up(batches.withColumn("_grown", F.col("n_inserted") - F.col("n_deleted")), "_grown", "index_size")
+    records = index.agg(F.count(F.lit(1))).scalar()
+    return sized.select("batch_id", "n_rows", *outcomes, (F.col("index_size") + records).alias("index_size"))
 
 
 class _Object(dict):
@@ -228,6 +264,31 @@ def publish_version(df: DataFrame, root: str, version: int) -> int:
     return df.sparkSession.read.parquet(f"{root}/version={version}").count()
 
 
+def publish_updates(updates: DataFrame, root: str, version: int, dim: int = EMBEDDING_DIM) -> DataFrame:
+    """Apply batches of writes to the newest version under ``root``, publish the result and return its report.
+
+    Refused rows land in ``quarantine`` and the report in ``reports``, both before the version
+    is published.  Batches that a published version has applied are left out, so a job that was
+    stopped can be given all batches again.
+    """
+    spark = updates.sparkSession
+    report_path = f"{root}/reports/version={version}"
+    published = index_versions(spark, root)
+    if version not in published:
+        for earlier in published:
+            path = f"{root}/reports/version={earlier}"
+            jvm, folder, fs = _fs(spark, path)
+            if earlier < version and fs.exists(folder):
+                updates = updates.join(spark.read.parquet(path).select("batch_id"), "batch_id", "left_anti")
+        current = read_latest(spark, root, before=version)
+        current = updates.select("id", *FIELDS).limit(0) if current is None else current
+        refused = validate_index_updates(updates, dim)
+        refused.write.mode("overwrite").parquet(f"{root}/quarantine/version={version}")
+        report_index_updates(current, updates, dim).write.mode("overwrite").parquet(report_path)
+        publish_version(upsert_index(current, updates, dim), root, version)
+    return spark.read.parquet(report_path)
+
+
 class DuplicateDocumentError(ValueError):
     """Raised when the fail-on-duplicate policy meets an id that is already written."""
 
@@ -240,6 +301,8 @@ def write_document_store(docs: DataFrame, root: str, version: int, overwrite: bo
     the stored one.  Returns the number of documents written.
     """
     spark = docs.sparkSession
+    # Checked, written and counted below: kept, so that no text is embedded again.
+    docs = reliable_checkpoint(docs)
     current = read_latest(spark, root, before=version)
     if not overwrite:
         repeated = docs.groupBy("id").count().where(F.col("count") > 1).limit(1).count()

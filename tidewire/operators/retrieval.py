@@ -143,16 +143,14 @@ def train_centroids(index: DataFrame, cells: int = 48, dim: int = EMBEDDING_DIM,
     Each iteration scores every record against the previous and the current
     centroids in one pass and returns only per-cell partial sums (cells x dim
     numbers per task); the fixed point is reached when no record changes cell,
-    at which point every centroid is the unit mean of its members.
+    at which point every centroid is the unit mean of its members.  An index that
+    does not get there within ``max_iter`` iterations raises an error.
     Returns (centroids, member counts).
     """
     records = usable_vectors(index.select("id", "vector"), dim=dim).cache()
     spark = index.sparkSession
     current = _initial_centroids(records, cells)
     previous = current
-    schema = T.StructType([T.StructField("cell", T.IntegerType()), T.StructField("n", T.LongType()),
-                           T.StructField("changed", T.LongType()),
-                           T.StructField("total", T.ArrayType(T.DoubleType()))])
     counts = np.zeros(cells, dtype=np.int64)
     for iteration in range(max_iter):
         cur_b = spark.sparkContext.broadcast(current)
@@ -160,45 +158,39 @@ def train_centroids(index: DataFrame, cells: int = 48, dim: int = EMBEDDING_DIM,
 
         def partial_sums(batches, cur_b=cur_b, prev_b=prev_b):
             cur, prev = cur_b.value, prev_b.value
-            sums = np.zeros_like(cur)
-            n = np.zeros(len(cur), dtype=np.int64)
-            changed = 0
+            # Per cell: members, members that changed their cell, then the sum of their vectors.
+            sums = np.zeros((len(cur), 2 + cur.shape[1]))
             for pdf in batches:
                 if pdf.empty:
                     continue
                 unit = _unit_rows(pdf)
                 now = np.argmax(unit @ cur.T, axis=1)
                 before = np.argmax(unit @ prev.T, axis=1)
-                changed += int((now != before).sum())
-                np.add.at(sums, now, unit)
-                n += np.bincount(now, minlength=len(cur))
-            yield pd.DataFrame({"cell": np.arange(len(cur), dtype=np.int32), "n": n,
-                                "changed": np.where(np.arange(len(cur)) == 0, changed, 0).astype(np.int64),
-                                "total": list(sums)})
-
-        partials = records.mapInPandas(partial_sums, schema)
+                np.add.at(sums, now, np.column_stack([np.ones(len(unit)), now != before, unit]))
+            yield pd.DataFrame({"cell": np.arange(len(cur), dtype=np.int32), "total": list(sums)})
+
         # Sum the per-task partial vectors element-wise in Spark, so the driver
         # receives cells x dims numbers however many partitions there are.
-        sums = (partials.select("cell", F.posexplode("total").alias("d", "x"))
+        sums = (records.mapInPandas(partial_sums, "cell int, total array<double>")
+                .select("cell", F.posexplode("total").alias("d", "x"))
                 .groupBy("cell", "d").agg(F.sum("x").alias("x")).collect())
-        tallies = partials.groupBy("cell").agg(F.sum("n").alias("n"), F.sum("changed").alias("changed")).collect()
         cur_b.unpersist()
         prev_b.unpersist()
-        changed = sum(int(r.changed) for r in tallies)
-        counts = np.zeros(cells, dtype=np.int64)
-        for r in tallies:
-            counts[r.cell] = int(r.n)
-        if changed == 0 and iteration > 0:
-            break
-        totals = np.zeros_like(current)
+        totals = np.zeros((cells, 2 + current.shape[1]))
         for r in sums:
             totals[r.cell, r.d] = r.x
+        counts, changed, totals = totals[:, 0].astype(np.int64), totals[:, 1].sum(), totals[:, 2:]
+        if changed == 0 and iteration > 0:
+            break
         new = current.copy()
         for c in range(cells):
             norm = np.linalg.norm(totals[c])
             if counts[c] > 0 and norm > 0:
                 new[c] = totals[c] / norm
         previous, current = current, new
+    else:
+        records.unpersist()
+        raise RuntimeError(f"records still change cells after {max_iter} iterations")
     records.unpersist()
     return current, counts
 
@@ -226,6 +218,16 @@ def assign_cells(index: DataFrame, centroids: np.ndarray, dim: int = EMBEDDING_D
     return records.mapInPandas(assign, schema)
 
 
+def with_cells(index: DataFrame, cells: int = 48, dim: int = EMBEDDING_DIM) -> DataFrame:
+    """Every record with its cell; null when its vector has no direction or another dimension."""
+    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    usable = F.coalesce((F.size("vector") == dim) & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+    marked = index.withColumn("_usable", usable)
+    placed = marked.where("_usable").drop("_usable")
+    placed = assign_cells(placed, train_centroids(placed, cells, dim)[0], dim)
+    return placed.unionByName(marked.where("NOT _usable").drop("_usable").withColumn("cell", F.lit(None).cast("int")))
+
+
 def probe_cells(qmat: np.ndarray, centroids: np.ndarray, counts: np.ndarray, nprobe: int, k: int) -> list:
     """Cells each question probes: its ``nprobe`` nearest, extended until ``k`` candidates exist."""
     probes = []
@@ -302,3 +304,12 @@ def approx_topk_from_cells(cell_index: DataFrame, questions: DataFrame, trained:
     for p in parts[1:]:
         hits = hits.unionByName(p)
     return _global_topk(hits, k)
+
+
+def fused_topk(rankings: list[DataFrame], k: int = 3, constant: int = 60) -> DataFrame:
+    """Several rankings per question merged into one by reciprocal rank fusion, ties by id."""
+    hits = None
+    for ranking in rankings:
+        part = ranking.select("question_id", "id", (1 / (constant + F.col("rank"))).alias("score"))
+        hits = part if hits is None else hits.unionByName(part)
+    return _global_topk(hits.groupBy("question_id", "id").agg(F.sum("score").alias("score")), k)

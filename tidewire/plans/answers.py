@@ -62,6 +62,16 @@ def keyword_topk(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     return KW.keyword_topk(_index(spark, base), _questions(spark, base), k)
 
 
+def hybrid_topk(spark: SparkSession, base: str, k: int = 3, depth: int = 50) -> DataFrame:
+    """Vector and keyword search in one ranking, so that exact names and meaning both count."""
+    return R.fused_topk([cosine_topk(spark, base, depth), keyword_topk(spark, base, depth)], k)
+
+
+def index_records_with_cells(spark: SparkSession, base: str, cells: int = 48) -> DataFrame:
+    """The index with each record's cell, ready to be written partitioned by it."""
+    return R.with_cells(_index(spark, base), cells).select("id", "cell", "content", "meta", "vector")
+
+
 def question_contexts(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     index = _index(spark, base)
     return PR.question_contexts(R.cosine_topk(index, _questions(spark, base), k), index)
@@ -93,7 +103,8 @@ def generate_answers(spark: SparkSession, base: str, generator=None, k: int = 3)
 def answer_questions_from(index: DataFrame, questions: DataFrame, embedder=None, generator=None,
                           k: int = 3) -> DataFrame:
     """Answer each question from its ``k`` nearest chunks, embedding questions that lack a vector."""
-    vectors = with_question_vectors(questions, embedder)
+    # Retrieval reads the vectors several times: kept, so that each question is embedded once.
+    vectors = reliable_checkpoint(with_question_vectors(questions, embedder))
     prompts = _prompts(index, vectors, k)
     answered = generate_column(prompts, "messages", generator)
     return answered.select("question_id", "doc_ids",

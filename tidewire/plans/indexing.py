@@ -13,10 +13,10 @@ from tidewire.operators import chunking as C
 from tidewire.operators import decode as D
 from tidewire.operators import index as IX
 from tidewire.operators import windows as W
-from tidewire.operators.articles import article_versions
+from tidewire.operators.articles import article_versions, parse_utc_seconds
 from tidewire.operators.filings import filing_text_url
 from tidewire.operators.models import embed_distinct
-from tidewire.plans.news import article_documents_from, decoded_news, stripped_fields, with_stripped_strings
+from tidewire.plans.news import article_documents_from, decoded_news, latest_articles, stripped_fields, with_stripped_strings
 from tidewire.sources import fetch as FE
 from tidewire.sources.tables import load
 
@@ -178,6 +178,22 @@ def upsert_index(spark: SparkSession, base: str) -> DataFrame:
     return IX.upsert_index(_index(spark, base), _updates(spark, base))
 
 
+def apply_index_updates(spark: SparkSession, base: str) -> DataFrame:
+    """What each batch of writes does to the index; ``operators.index.publish_updates`` also publishes the result."""
+    return IX.report_index_updates(_index(spark, base), _updates(spark, base))
+
+
+def stale_index_records(spark: SparkSession, base: str) -> DataFrame:
+    """Indexed news chunks that are older than their article's latest version."""
+    meta = J.as_object(J.parse_single_value(F.col("meta")))
+    chunks = _index(spark, base).select("id", meta.alias("meta")).where(J.string_value(F.col("meta")["kind"]) == "news").select(
+        "id", J.text_value(F.col("meta")["source_id"]).alias("source_id"),
+        parse_utc_seconds(J.string_value(F.col("meta")["updated_at"])).alias("indexed_at"))
+    articles = latest_articles(spark, base).select(F.col("id").cast("string").alias("source_id"), F.col("updated_at").alias("latest_at"))
+    return chunks.join(articles, "source_id").where("indexed_at IS NULL OR indexed_at < latest_at").select(
+        "id", "source_id", "indexed_at", "latest_at")
+
+
 def duplicate_index_writes(spark: SparkSession, base: str) -> DataFrame:
     return IX.duplicate_index_writes(_index(spark, base), _updates(spark, base))
 

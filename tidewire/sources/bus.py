@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewire.functions import json as J
 from tidewire.functions.text import decode_utf8
 from tidewire.operators import decode as D
 
@@ -22,11 +23,21 @@ def read_topics(spark: SparkSession, servers: str, topics: str = "news,filings",
             .option("subscribe", topics).option("startingOffsets", starting_offsets).load())
 
 
+def write_topics(records: DataFrame, servers: str) -> None:
+    """Send each record's key and value bytes to the topic it names."""
+    records.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+
+
 def decode_bus_records(records: DataFrame) -> DataFrame:
-    """One row per bus record: decoded key, envelope key, url and record JSON, or the rejection reason."""
-    as_lines = records.select(
+    """One row per bus record: decoded key, envelope key, url and record JSON, or the rejection reason.
+
+    A stretch consumed twice counts once.  Keys are JSON strings; one without quotes is taken as it
+    is.  Records with a null or blank value (tombstones) carry no data and give no row.
+    """
+    key = F.when(F.col("key").isNotNull(), decode_utf8(F.col("key")))
+    as_lines = records.dropDuplicates(["topic", "partition", "offset"]).select(
         "topic", "partition", "offset",
-        F.when(F.col("key").isNotNull(), decode_utf8(F.col("key"))).alias("key"),
+        F.coalesce(J.string_value(J.parse_single_value(key)), key).alias("key"),
         F.concat_ws("-", "topic", F.col("partition").cast("string")).alias("file_name"),
         F.col("offset").alias("line_no"),
         decode_utf8(F.col("value")).alias("line"))

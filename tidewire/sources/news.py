@@ -60,10 +60,12 @@ def article_lines(frames: DataFrame, tickers: list[str] | tuple[str, ...] = ("*"
     return news_for_tickers(rows, tickers).drop("symbols")
 
 
+def symbol_records(frames: DataFrame) -> DataFrame:
+    """Every article element as JSON text with its first symbol."""
+    return frame_elements(frames).select("frame_id", "pos", first_symbol(F.col("e")).alias("symbol"), F.to_json("e").alias("value"))
+
+
 def bus_records(frames: DataFrame) -> DataFrame:
     """Message-bus records: the JSON-quoted first symbol as key, the article JSON as value."""
-    e = F.col("e")
-    sym = first_symbol(e)
-    return frame_elements(frames).select(
-        "frame_id", "pos", F.when(sym.isNotNull(), J.json_quote(sym)).alias("key"),
-        F.to_json(e).alias("value"))
+    symbol = F.col("symbol")
+    return symbol_records(frames).select("frame_id", "pos", F.when(symbol.isNotNull(), J.json_quote(symbol)).alias("key"), "value")

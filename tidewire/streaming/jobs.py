@@ -23,6 +23,7 @@ from tidewire.operators import decode as D
 from tidewire.operators import filings as FL
 from tidewire.operators import index as IX
 from tidewire.operators import windows as W
+from tidewire.session import reliable_checkpoint
 from tidewire.sources import news as N
 
 FIRST_SIGHTING_SCHEMA = ("id string, snapshot_id bigint, pos int, poll_ts timestamp, title string, "
@@ -149,7 +150,9 @@ def start_index_articles(lines: DataFrame, index_path: str, checkpoint: str, emb
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         chunks = article_chunks(D.decoded_records(batch, "news_lines"))
-        fresh = embed_distinct(chunks, "content", embedder).withColumn("arrival", F.struct("file_name", "line_no"))
+        # Compared and written below: kept, so that each text is embedded once.
+        fresh = reliable_checkpoint(embed_distinct(chunks, "content", embedder)
+                                    .withColumn("arrival", F.struct("file_name", "line_no")))
         current = IX.read_latest(spark, index_path, before=batch_id)
         if current is None:
             merged = fresh
