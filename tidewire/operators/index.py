@@ -235,6 +235,11 @@ def _fs(spark, path: str):
     return jvm, hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _exists(spark, path: str) -> bool:
+    _, folder, fs = _fs(spark, path)
+    return fs.exists(folder)
+
+
 def index_versions(spark, root: str) -> list[int]:
     """Committed versions under ``root`` (folders ``version=<n>`` holding a success marker)."""
     jvm, path, fs = _fs(spark, root)
@@ -275,11 +280,10 @@ def publish_updates(updates: DataFrame, root: str, version: int, dim: int = EMBE
     report_path = f"{root}/reports/version={version}"
     published = index_versions(spark, root)
     if version not in published:
-        for earlier in published:
-            path = f"{root}/reports/version={earlier}"
-            jvm, folder, fs = _fs(spark, path)
-            if earlier < version and fs.exists(folder):
-                updates = updates.join(spark.read.parquet(path).select("batch_id"), "batch_id", "left_anti")
+        reports = [f"{root}/reports/version={earlier}" for earlier in published if earlier < version]
+        reports = [path for path in reports if _exists(spark, path)]
+        if reports:
+            updates = updates.join(spark.read.parquet(*reports).select("batch_id"), "batch_id", "left_anti")
         current = read_latest(spark, root, before=version)
         current = updates.select("id", *FIELDS).limit(0) if current is None else current
         refused = validate_index_updates(updates, dim)
