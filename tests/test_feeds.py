@@ -61,7 +61,7 @@ def test_write_report_equals_a_replay_and_is_published_once(spark, tmp_path):
     assert found == _replayed(["a", "z"], updates)
 
     root = str(tmp_path / "index")
-    IX.publish_version(index, root, 0)
+    IX.publish_changes(index, lambda stored: index, root, 0)
     first = IX.publish_updates(writes.where("batch_id < 1001"), root, 1, 1).collect()
     again = IX.publish_updates(writes, root, 2, 1)
     assert {r.batch_id for r in first} == {3, 999, 1000} and {r.batch_id for r in again.collect()} == {1001, 2500, 7000}

@@ -1,4 +1,7 @@
 import json
+import os
+
+from pyspark.sql import functions as F
 
 from tidewire.operators import index as IX
 from tidewire.sources.tables import load
@@ -92,3 +95,17 @@ def test_document_store_policies(spark, tmp_path):
     latest = {r.id: r.content for r in IX.read_latest(spark, store).collect()}
     assert latest == {"a": "x", "b": "z"}
     assert IX.index_versions(spark, store) == [1, 2]
+
+
+def test_a_small_change_rewrites_its_bucket_only(spark, tmp_path):
+    root = str(tmp_path / "table")
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("id"), F.lit("old").alias("content"))
+    IX.publish_changes(rows, lambda stored: rows, root, 0, buckets=16)
+    one = rows.where("id = '7'").withColumn("content", F.lit("new"))
+    IX.publish_changes(one, lambda stored: stored.where("id <> '7'").unionByName(one), root, 1)
+    assert len([name for name in os.listdir(f"{root}/rows/version=1") if name.startswith("hash_bucket=")]) == 1
+    latest = IX.read_latest(spark, root)
+    assert latest.count() == 1000 and [r.id for r in latest.where("content = 'new'").collect()] == ["7"]
+    # All rows of every bucket deleted: the table is empty, not missing.
+    IX.publish_changes(rows, lambda stored: stored.limit(0), root, 2)
+    assert IX.read_latest(spark, root).count() == 0 and IX.read_latest(spark, root, before=2).count() == 1000

@@ -1,3 +1,4 @@
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -45,20 +46,53 @@ def test_first_sightings_survive_a_restart(spark, sf001, tmp_path):
 
 
 def test_revision_stream_equals_batch(spark, sf001, tmp_path):
-    lines = _stage_in_arrival_order(spark, sf001, str(tmp_path / "landing"), "news_lines", 6)
-    windows, letters = S.start_detect_revisions(lines, str(tmp_path / "w"), str(tmp_path / "dead"),
-                                                str(tmp_path / "ckpt"), wait="4 hours")
-    windows.awaitTermination()
-    letters.awaitTermination()
+    lines = _stage_in_arrival_order(spark, sf001, str(tmp_path / "landing"), "news_lines", 4)
+    out = str(tmp_path / "out")
+    S.start_detect_revisions(lines, out, str(tmp_path / "dead"), str(tmp_path / "ckpt")).awaitTermination()
     batch = {tuple(r) for r in news.detect_revisions(spark, sf001).collect()}
-    streamed = spark.read.parquet(str(tmp_path / "w"))
-    # Windows still open at the end of the input are emitted by later data; all emitted ones are final and correct.
-    emitted = {tuple(r) for r in streamed.select("id", "window_start", "window_end", "n_versions").collect()}
-    assert emitted and emitted <= batch
+    assert {tuple(r) for r in S.read_revisions(spark, out).collect()} == batch
     dead = spark.read.parquet(str(tmp_path / "dead")).select("source", "file_name", "line_no", "reason").distinct()
     assert dead.count() == news.rejected_events(spark, sf001).where(F.col("source") == "news_lines").count()
 
 
+def _landed_versions(spark, folder, landings):
+    """A stream with one batch per landing; each is a list of (article id, time) and becomes one file."""
+    schema = "file_name string, line_no bigint, line string"
+    for part, rows in enumerate(landings):
+        lines = [(f"news_{part}.jsonl", i + 1, json.dumps({"id": article, "updated_at": at, "url": "u", "content": at}))
+                 for i, (article, at) in enumerate(rows)]
+        spark.createDataFrame(lines, schema).coalesce(1).write.parquet(f"{folder}/part={part}")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(folder)
+
+
+# Made-up versions: the last landing holds one that is two days late, and one 3 s behind its article.
+LATE_LANDINGS = [[(1, "2024-05-29T12:00:00Z"), (2, "2024-05-29T12:00:05Z")],
+                 [(1, "2024-05-31T12:00:00Z")],
+                 [(1, "2024-05-29T12:00:01Z"), (2, "2024-05-29T12:00:02Z")]]
+
+
+def test_lines_two_days_late_still_count(spark, tmp_path):
+    stream = _landed_versions(spark, str(tmp_path / "landing"), LATE_LANDINGS)
+    out = str(tmp_path / "out")
+    S.start_detect_revisions(stream, out, str(tmp_path / "dead"), str(tmp_path / "ckpt")).awaitTermination()
+    assert sorted((r.id, r.n_versions) for r in S.read_revisions(spark, out).collect()) == [("1", 2), ("2", 2)]
+
+
+def test_with_a_wait_late_lines_do_not_count(spark, tmp_path):
+    stream = _landed_versions(spark, str(tmp_path / "landing"), LATE_LANDINGS + [[(2, "2024-05-29T12:00:04Z")]])
+    out = str(tmp_path / "out")
+    S.start_detect_revisions(stream, out, str(tmp_path / "dead"), str(tmp_path / "ckpt"), wait_s=1.0).awaitTermination()
+    assert [(r.id, r.n_versions) for r in S.read_revisions(spark, out).collect()] == [("2", 2)]
+
+
+def test_a_late_earlier_version_takes_its_windows_over(spark, tmp_path):
+    stream = _landed_versions(spark, str(tmp_path / "landing"), LATE_LANDINGS)
+    S.start_index_windowed(stream, str(tmp_path / "index"), str(tmp_path / "ckpt")).awaitTermination()
+    rows = S.read_windowed_index(spark, str(tmp_path / "index")).where("source_id = '2'").collect()
+    assert {(r.window_start.strftime("%H:%M:%S"), r.content[-3:-1]) for r in rows} == {
+        ("11:59:55", "02"), ("12:00:00", "02"), ("12:00:05", "05")}
+
+
 def test_answer_stream_matches_batch_retrieval(spark, sf001):
     from tidewire.plans import streams
     streamed = {r.question_id: r.doc_ids for r in streams.answer_questions_stream(spark, sf001).collect()}
@@ -130,17 +164,13 @@ def test_article_index_stream_keeps_latest_versions(spark, sf001, tmp_path):
 
 
 def test_windowed_index_stream_matches_batch(spark, sf001, tmp_path):
-    from tidewire.operators import index as IX
     from tidewire.plans import indexing
-    stream = _stage_in_arrival_order(spark, sf001, str(tmp_path / "landing"), "news_lines", 6)
+    stream = _stage_in_arrival_order(spark, sf001, str(tmp_path / "landing"), "news_lines", 3)
     index_path = str(tmp_path / "index")
-    S.start_index_windowed(stream, index_path, str(tmp_path / "ckpt"), wait="4 hours").awaitTermination()
-    got = {tuple(r) for r in IX.read_latest(spark, index_path).select(
-        "source_id", "window_start", "split_id", "content").collect()}
-    expected = {tuple(r) for r in indexing.index_windowed(spark, sf001).select(
-        "source_id", "window_start", "split_id", "content").collect()}
-    # Windows still open when the input ends are not final yet; every emitted one is final and correct.
-    assert got <= expected and len(got) > 0
+    S.start_index_windowed(stream, index_path, str(tmp_path / "ckpt")).awaitTermination()
+    fields = ["source_id", "window_start", "split_id", "content"]
+    got = {tuple(r) for r in S.read_windowed_index(spark, index_path).select(*fields).collect()}
+    assert got == {tuple(r) for r in indexing.index_windowed(spark, sf001).select(*fields).collect()}
 
 
 def test_filing_index_stream_uploads_every_record(spark, sf001, tmp_path):
@@ -171,7 +201,6 @@ def test_news_ingest_stream_lands_every_article(spark, sf001, tmp_path):
 
 
 def test_late_rows_are_dropped_and_counted(spark, tmp_path):
-    import json
     landing = str(tmp_path / "landing")
     schema = "file_name string, line_no bigint, line string"
 

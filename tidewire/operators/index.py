@@ -9,7 +9,7 @@ delete resets the record and later merges overlay their non-null fields.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -253,20 +253,55 @@ def index_versions(spark, root: str) -> list[int]:
     return sorted(found)
 
 
+def _bucket(key: str, buckets: int):
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _contents(spark, root: str, before: int | None = None) -> list:
+    """Which write holds each bucket of the newest version (older than ``before``); one more row holds the schema."""
+    versions = [v for v in index_versions(spark, root) if before is None or v < before]
+    return spark.read.parquet(f"{root}/version={versions[-1]}").collect() if versions else []
+
+
+def _read_buckets(spark, root: str, contents: list, wanted: set[int] | None = None) -> DataFrame | None:
+    if not contents:
+        return None
+    schema = T.StructType.fromJson(json.loads(next(c.schema for c in contents if c.bucket is None)))
+    paths = [f"{root}/rows/version={c.written}/hash_bucket={c.bucket}" for c in contents
+             if c.bucket is not None and (wanted is None or c.bucket in wanted)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def read_latest(spark, root: str, before: int | None = None) -> DataFrame | None:
     """The newest committed version (optionally older than ``before``); readers never see partial writes."""
-    versions = [v for v in index_versions(spark, root) if before is None or v < before]
-    return spark.read.parquet(f"{root}/version={versions[-1]}") if versions else None
+    return _read_buckets(spark, root, _contents(spark, root, before))
 
 
-def publish_version(df: DataFrame, root: str, version: int) -> int:
-    """Write ``df`` as version ``version``; the success marker, written last, publishes it.
+def publish_changes(changed: DataFrame, merge: Callable[[DataFrame | None], DataFrame], root: str, version: int,
+                    key: str = "id", buckets: int = 256) -> None:
+    """Publish a version that differs from the last one in rows with the keys of ``changed``.
 
-    Rewriting a version with the same rows (a replayed batch) leaves readers'
-    view unchanged.  Returns the number of rows written.
+    Rows lie in hash buckets of ``key``.  ``merge`` gets the stored rows of the buckets that the keys
+    fall in (None in a new table) and returns what these buckets hold from now on; the others are not
+    read or rewritten.  The first version sets the number of buckets: let one be what a small change
+    may rewrite.  A version is published by its list of buckets, which is written last, and a replay
+    writes the same version again.
     """
-    df.write.mode("overwrite").parquet(f"{root}/version={version}")
-    return df.sparkSession.read.parquet(f"{root}/version={version}").count()
+    spark = changed.sparkSession
+    contents = _contents(spark, root, before=version)
+    buckets = contents[0].buckets if contents else buckets
+    touched = {r.bucket for r in changed.select(_bucket(key, buckets).alias("bucket")).distinct().collect()}
+    merged = merge(_read_buckets(spark, root, contents, touched))
+    rows = f"{root}/rows/version={version}"
+    (merged.withColumn("hash_bucket", _bucket(key, buckets)).hint("rebalance", "hash_bucket")
+     .write.mode("overwrite").partitionBy("hash_bucket").parquet(rows))
+    _, folder, fs = _fs(spark, rows)
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    written = [int(name.split("=")[1]) for name in names if name.startswith("hash_bucket=")]
+    listed = [(c.bucket, c.written, buckets, None) for c in contents if c.bucket is not None and c.bucket not in touched]
+    listed += [(bucket, version, buckets, None) for bucket in written] + [(None, version, buckets, merged.schema.json())]
+    (spark.createDataFrame(listed, "bucket int, written bigint, buckets int, schema string").coalesce(1)
+     .write.mode("overwrite").parquet(f"{root}/version={version}"))
 
 
 def publish_updates(updates: DataFrame, root: str, version: int, dim: int = EMBEDDING_DIM) -> DataFrame:
@@ -289,7 +324,8 @@ def publish_updates(updates: DataFrame, root: str, version: int, dim: int = EMBE
         refused = validate_index_updates(updates, dim)
         refused.write.mode("overwrite").parquet(f"{root}/quarantine/version={version}")
         report_index_updates(current, updates, dim).write.mode("overwrite").parquet(report_path)
-        publish_version(upsert_index(current, updates, dim), root, version)
+        publish_changes(valid_updates(updates, dim), lambda stored: upsert_index(current if stored is None else stored, updates, dim),
+                        root, version)
     return spark.read.parquet(report_path)
 
 
@@ -313,6 +349,6 @@ def write_document_store(docs: DataFrame, root: str, version: int, overwrite: bo
         clash = 0 if current is None else current.select("id").join(docs.select("id"), "id", "left_semi").limit(1).count()
         if repeated or clash:
             raise DuplicateDocumentError("documents with ids already in the store")
-    merged = docs if current is None else current.join(docs.select("id"), "id", "left_anti").unionByName(docs)
-    publish_version(merged, root, version)
+    publish_changes(docs, lambda stored: docs if stored is None else
+                    stored.join(docs.select("id"), "id", "left_anti").unionByName(docs), root, version)
     return docs.count()

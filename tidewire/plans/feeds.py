@@ -47,7 +47,7 @@ def ticker_digest(spark: SparkSession, base: str) -> DataFrame:
     """Articles and filings per ticker and day, with the filings' forms and the latest headline."""
     rec = F.col("rec")
     symbols = F.transform(J.as_array(rec["symbols"]), lambda s: trim_whitespace(J.string_value(s)))
-    versions = news.versions(spark, base).withColumn("headline", J.text_value(rec["headline"])).withColumn("symbols", symbols)
+    versions = news.versions(spark, base, J.text_value(rec["headline"]).alias("headline"), symbols.alias("symbols"))
     articles = W.latest_versions(versions, ("headline", "symbols")).select(
         F.explode(F.array_distinct("symbols")).alias("ticker"), F.to_date("updated_at").alias("day"),
         F.struct("updated_at", "id").alias("version"), "headline", F.lit(None).cast("string").alias("filing"),

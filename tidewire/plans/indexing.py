@@ -49,17 +49,26 @@ def embed_documents(spark: SparkSession, base: str, embedder=None) -> DataFrame:
     return chunks.select("id", "vector", "error")
 
 
-def index_windowed(spark: SparkSession, base: str) -> DataFrame:
-    v = with_stripped_strings(article_versions(decoded_news(spark, base)))
+def first_window_versions(decoded: DataFrame) -> DataFrame:
+    """The first version per article and sliding window, with its cleaned content, which may be empty."""
+    v = with_stripped_strings(article_versions(decoded))
     v = v.select("article_key", "updated_at", "file_name", "line_no", *stripped_fields(("headline", "content")))
     first = W.first_in_window(v, payload=("headline", "content"))
-    first = first.withColumn("content", clean_document(F.col("content"), None)).where(
-        F.col("content").isNotNull() & (F.col("content") != ""))
+    return first.withColumn("content", clean_document(F.col("content"), None))
+
+
+def windowed_chunks(first: DataFrame) -> DataFrame:
+    """Passages of the first versions that have content."""
+    first = first.where(F.col("content").isNotNull() & (F.col("content") != ""))
     chunks = C.split_passages(first, "content", ["id", "window_start", "window_end", "updated_at", "headline"])
     return chunks.select(F.col("id").alias("source_id"), "window_start", "window_end", "split_id",
                          "updated_at", "headline", "content")
 
 
+def index_windowed(spark: SparkSession, base: str) -> DataFrame:
+    return windowed_chunks(first_window_versions(decoded_news(spark, base)))
+
+
 # ------------------------------------------------------------------ pages
 
 def page_chunks(news_lines: DataFrame, fetched_pages: DataFrame, embedder=None) -> DataFrame:

@@ -29,8 +29,9 @@ def decoded_news(spark: SparkSession, base: str) -> DataFrame:
     return D.decoded_records(news_lines(spark, base), "news_lines")
 
 
-def versions(spark: SparkSession, base: str) -> DataFrame:
-    return A.article_versions(decoded_news(spark, base))
+def versions(spark: SparkSession, base: str, *fields: Column) -> DataFrame:
+    """Article versions with the given record fields, each landed line once."""
+    return A.landed_versions(news_lines(spark, base), *fields)
 
 
 # ------------------------------------------------------------------ decoding
@@ -161,8 +162,7 @@ def document_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_articles(spark: SparkSession, base: str) -> DataFrame:
-    v = versions(spark, base).withColumn("headline", J.text_value(F.col("rec")["headline"])).withColumn(
-        "url", J.text_value(F.col("rec")["url"]))
+    v = versions(spark, base, *[J.text_value(F.col("rec")[name]).alias(name) for name in ("headline", "url")])
     return W.latest_versions(v, ("headline", "url")).select(
         "id", "updated_at", "file_name", "line_no", "headline", "url", "n_versions")
 

@@ -10,15 +10,12 @@ from tidewire.streaming import jobs as S
 from tidewire.streaming.sources import table_stream
 
 
-def detect_revisions_watermarked(spark: SparkSession, base: str, wait: str = "1 second") -> DataFrame:
-    """Revision windows with the one-second wait: rows arriving after the watermark are dropped."""
+def detect_revisions_watermarked(spark: SparkSession, base: str, wait_s: float = 1.0) -> DataFrame:
+    """Revision windows with a one-second wait: versions that arrive later than that do not count."""
     run = scratch_path(spark, "detect-revisions-watermarked")
-    windows, letters = S.start_detect_revisions(table_stream(spark, base, "news_lines"), f"{run}/windows",
-                                                f"{run}/rejected", f"{run}/checkpoint", wait)
-    windows.awaitTermination()
-    letters.awaitTermination()
-    return spark.read.schema("id string, window_start timestamp, window_end timestamp, n_versions bigint") \
-        .parquet(f"{run}/windows")
+    S.start_detect_revisions(table_stream(spark, base, "news_lines"), f"{run}/windows", f"{run}/rejected",
+                             f"{run}/checkpoint", wait_s).awaitTermination()
+    return S.read_revisions(spark, f"{run}/windows")
 
 
 def answer_questions_stream(spark: SparkSession, base: str, embedder=None, generator=None) -> DataFrame:

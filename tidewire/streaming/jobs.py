@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -88,31 +88,42 @@ def start_dedupe_filings(snapshots: DataFrame, out_path: str, checkpoint: str,
 
 # ------------------------------------------------------------------ news
 
-def revisions_stream(lines: DataFrame, wait: str = "6 hours", length_s: int = 19,
-                     align_to: str = "2024-05-29T01:00:00Z") -> DataFrame:
-    """Windows holding more than one version, emitted once the watermark passes their end.
+_VERSIONS = "article_key string, updated_at timestamp, file_name string, line_no bigint, batch bigint, day date"
 
-    ``wait`` bounds how late a line may arrive and still count; the default
-    exceeds the landing delay of the feed, so nothing is dropped.
+
+def start_detect_revisions(lines: DataFrame, out_path: str, dead_letter_path: str, checkpoint: str,
+                           wait_s: float | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Windows with several versions of an article, counted again when a line for them arrives, however late.
+
+    Each batch lands its versions by day and writes the windows they are in, counted over all batches so
+    far; of the landed days only those from its earliest version on are read.  ``read_revisions`` gives
+    the newest counts.  With ``wait_s``, a version does not count when its article had a version newer by
+    more than so many seconds before it.  Refused lines go to the dead-letter folder.
     """
-    decoded = D.accepted(D.classify_lines(lines, "news_lines"))
-    versions = (A.article_versions(decoded).withWatermark("updated_at", wait)
-                .dropDuplicatesWithinWatermark(D.LINE_KEY))
-    return W.detect_revisions(versions, length_s, align_to)
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_dead_letters(batch, "news_lines", dead_letter_path, batch_id)
+        versions = A.landed_versions(batch).drop("id").withColumn("day", F.to_date("updated_at"))
+        versions.write.mode("overwrite").partitionBy("day").parquet(f"{out_path}/versions/batch={batch_id}")
+        landed = spark.read.schema(_VERSIONS).parquet(f"{out_path}/versions").where(F.col("batch") <= batch_id)
+        new = landed.where(F.col("batch") == batch_id)
+        # A window that holds the earliest version can have begun on the day before.
+        since = new.agg(F.date_sub(F.min("day"), 1)).first()[0]
+        history = landed.where(F.col("day") >= F.lit(since)).join(new.select("article_key").distinct(), "article_key", "left_semi")
+        history = D.distinct_lines(history)
+        revised = W.detect_revisions(history if wait_s is None else W.in_time(history, wait_s))
+        revised.join(W.article_windows(new), ["id", "window_start"], "left_semi").write.mode("overwrite") \
+            .parquet(f"{out_path}/revisions/batch={batch_id}")
+
+    return (lines.writeStream.foreachBatch(recount).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def start_detect_revisions(lines: DataFrame, out_path: str, dead_letter_path: str, checkpoint: str,
-                           wait: str = "6 hours", trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Revision windows to Parquet, and refused lines to a dead-letter folder next to it."""
-    trig = trigger or {"availableNow": True}
-    windows = (revisions_stream(lines, wait).writeStream.format("parquet").option("path", out_path)
-               .option("checkpointLocation", f"{checkpoint}/windows").outputMode("append").trigger(**trig).start())
-    dead = D.rejected(D.classify_lines(lines, "news_lines")).select("source", "file_name", "line_no", "reason", "line")
-    # Copies of a refused line (sections landed twice) are written once; the state holds refused lines only.
-    dead = dead.dropDuplicates(["source", "file_name", "line_no"])
-    letters = (dead.writeStream.format("parquet").option("path", dead_letter_path)
-               .option("checkpointLocation", f"{checkpoint}/rejected").outputMode("append").trigger(**trig).start())
-    return windows, letters
+def read_revisions(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest count of every window that ``start_detect_revisions`` has written."""
+    counts = spark.read.schema("id string, window_start timestamp, window_end timestamp, n_versions bigint, batch bigint") \
+        .parquet(f"{out_path}/revisions")
+    return counts.groupBy("id", "window_start", "window_end").agg(F.max_by("n_versions", "batch").alias("n_versions"))
 
 
 def start_ingest_news(frames: DataFrame, out_path: str, checkpoint: str, tickers=("*",),
@@ -132,35 +143,31 @@ def start_ingest_news(frames: DataFrame, out_path: str, checkpoint: str, tickers
 def write_dead_letters(batch: DataFrame, source: str, path: str | None, batch_id: int) -> None:
     """Refused lines of one micro-batch, in the folder of its batch id (a replay rewrites it)."""
     if path:
-        D.rejected(D.classify_lines(batch, source)).select("source", "file_name", "line_no", "reason", "line") \
-            .write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        D.rejected_events(batch, source).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
 def start_index_articles(lines: DataFrame, index_path: str, checkpoint: str, embedder=None,
                          trigger: dict | None = None, dead_letter_path: str | None = None) -> StreamingQuery:
     """Upsert each batch's latest article chunks into a versioned index folder.
 
-    Version ``n`` is written by batch ``n`` as the previous version with the
-    batch's articles replaced (older chunks of a revised article removed) when
-    the batch holds a later arrival; replaying a batch rewrites the same version.
+    Batch ``n`` publishes version ``n``: an article's chunks are replaced when the batch
+    holds a later arrival of it.  Only the hash buckets of the batch's articles are rewritten.
     """
     from tidewire.operators.models import embed_distinct
     from tidewire.plans.indexing import article_chunks
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         chunks = article_chunks(D.decoded_records(batch, "news_lines"))
         # Compared and written below: kept, so that each text is embedded once.
         fresh = reliable_checkpoint(embed_distinct(chunks, "content", embedder)
                                     .withColumn("arrival", F.struct("file_name", "line_no")))
-        current = IX.read_latest(spark, index_path, before=batch_id)
-        if current is None:
-            merged = fresh
-        else:
-            newest = current.select("source_id", "arrival").unionByName(fresh.select("source_id", "arrival")) \
-                .groupBy("source_id").agg(F.max("arrival").alias("arrival"))
-            merged = current.unionByName(fresh).join(newest, ["source_id", "arrival"], "left_semi")
-        IX.publish_version(merged, index_path, batch_id)
+
+        def latest(stored: DataFrame | None) -> DataFrame:
+            chunks = fresh if stored is None else stored.unionByName(fresh)
+            newest = chunks.groupBy("source_id").agg(F.max("arrival").alias("arrival"))
+            return chunks.join(newest, ["source_id", "arrival"], "left_semi").select(fresh.columns)
+
+        IX.publish_changes(fresh, latest, index_path, batch_id, "source_id")
         write_dead_letters(batch, "news_lines", dead_letter_path, batch_id)
 
     return (lines.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -270,40 +277,34 @@ def tumbling_stream(lines: DataFrame, wait: str = "1 second", length_s: int = 19
     return W.tumbling_collect(watermarked_versions(lines, wait), length_s, align_to)
 
 
-def start_index_windowed(lines: DataFrame, index_path: str, checkpoint: str, wait: str = "6 hours",
-                         trigger: dict | None = None) -> StreamingQuery:
-    """First version per article and sliding window, cleaned and chunked, upserted per micro-batch.
+def start_index_windowed(lines: DataFrame, index_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """The first version per article and sliding window, upserted per micro-batch.
 
-    Windows are emitted once final (append mode), so each (article, window)
-    arrives once; every batch publishes a new index version holding the
-    previous rows plus the batch's chunks keyed by (source_id, window_start,
-    split_id), and a replayed batch rewrites the same version.
+    A line that arrives late, however late, takes its window over when it is the earlier version.
+    ``read_windowed_index`` gives the passages.
     """
-    from tidewire.functions.text import clean_document
-    from tidewire.operators import chunking as C
-
-    versions = watermarked_versions(lines, wait).select("article_key", "updated_at", "file_name", "line_no", "rec")
-    firsts = W.first_in_window(versions.withColumn("rec_json", F.to_json("rec")).drop("rec"),
-                               payload=("rec_json",))
+    from tidewire.plans.indexing import first_window_versions
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        from tidewire.plans.news import stripped_fields, with_stripped_strings
-        rec = F.try_variant_get(F.parse_json("rec_json"), "$", "map<string,variant>")
-        staged = with_stripped_strings(batch.withColumn("rec", rec))
-        docs = staged.select("id", "window_start", "window_end", "updated_at",
-                             *stripped_fields(("headline", "content")))
-        docs = docs.withColumn("content", clean_document(F.col("content"), None)).where(
-            F.col("content").isNotNull() & (F.col("content") != ""))
-        chunks = C.split_passages(docs, "content", ["id", "window_start", "window_end", "updated_at", "headline"])
-        rows = chunks.select(F.col("id").alias("source_id"), "window_start", "window_end", "split_id",
-                             "updated_at", "headline", "content")
-        current = IX.read_latest(batch.sparkSession, index_path, before=batch_id)
-        key = ["source_id", "window_start", "split_id"]
-        merged = rows if current is None else current.join(rows.select(*key), key, "left_anti").unionByName(rows)
-        IX.publish_version(merged, index_path, batch_id)
-
-    return (firsts.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
+        found = reliable_checkpoint(first_window_versions(D.decoded_records(batch, "news_lines")))
+        key = ["id", "window_start"]
+        rest = [c for c in found.columns if c not in key]
+
+        def earliest(stored: DataFrame | None) -> DataFrame:
+            rows = found if stored is None else stored.unionByName(found)
+            first = F.min_by(F.struct(*rest), F.struct("updated_at", "file_name", "line_no")).alias("first")
+            return rows.groupBy(*key).agg(first).select(*key, "first.*")
+
+        IX.publish_changes(found, earliest, index_path, batch_id)
+
+    return (lines.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def read_windowed_index(spark: SparkSession, index_path: str) -> DataFrame:
+    """Passages of the first versions in the newest version of a windowed index."""
+    from tidewire.plans.indexing import windowed_chunks
+    return windowed_chunks(IX.read_latest(spark, index_path))
 
 
 def start_index_filings(lines: DataFrame, fetched_pages: DataFrame, out_path: str, checkpoint: str,
