@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tidewire.functions.html import page_text as html_main_text
 from tidewire.functions.text import clean_document
 from tidewire.operators import chunking as C
+from tidewire.operators.filings import filing_text_url
+from tidewire.plans import news
+from tidewire.session import scratch_path
 from tidewire.sources import fetch as FE
 from tidewire.sources.tables import load
 
@@ -24,6 +27,17 @@ def fetch_urls(spark: SparkSession, base: str) -> DataFrame:
     return FE.fetch_urls(_pages(spark, base))
 
 
+def fetch_new_pages(spark: SparkSession, base: str, log_path: str | None = None, transport=None) -> DataFrame:
+    """Fetch what news and filing lines refer to and the landed fetch log lacks.
+
+    Outcomes are kept in the log at ``log_path``; give the same path again to go on after a stop.
+    """
+    urls = news.decode_events(spark, base).select(filing_text_url(F.col("url")).alias("url"))
+    urls = urls.distinct().join(_pages(spark, base).select("url"), "url", "left_anti")
+    log = FE.fetch_new(urls, log_path or scratch_path(spark, "fetch-log"), transport)
+    return log.select("url", F.col("attempt").alias("attempts"), "status", "content_type", "body", "error")
+
+
 def file_documents(spark: SparkSession, base: str) -> DataFrame:
     return FE.file_documents(fetch_urls(spark, base), ".md")
 
