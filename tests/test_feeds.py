@@ -83,10 +83,11 @@ def test_rankings_are_fused_by_reciprocal_ranks(spark):
     assert found == {(1, 1): ("b", pytest.approx(1 / 62 + 1 / 61)), (1, 2): ("a", pytest.approx(1 / 61 + 1 / 63)), (2, 1): ("x", 1 / 61)}
 
 
-def test_records_without_direction_have_no_cell(spark):
+def test_records_without_direction_have_no_cell(spark, tmp_path):
     vectors = [[1.0, 0.0], [0.9, 0.1], [0.0, 1.0], [0.0, 0.0], [float("nan"), 1.0], [1.0], [None, 1.0]]
     index = spark.createDataFrame([(str(k), v) for k, v in enumerate(vectors)], "id string, vector array<float>")
-    cells = {r.id: r.cell for r in R.with_cells(index, 2, 2).collect()}
+    R.write_cell_index(index, str(tmp_path), 2, 2)
+    cells = {r.id: r.cell for r in R.read_cell_index(spark, str(tmp_path)).records.collect()}
     assert len(cells) == 7 and cells["0"] == cells["1"] != cells["2"] is not None
     assert {cells[k] for k in "3456"} == {None}
 

@@ -6,6 +6,7 @@ import numpy as np
 
 from tidewire.operators import keyword as KW
 from tidewire.operators import retrieval as R
+from tidewire.plans import answers
 from tidewire.sources.tables import load
 
 DIM = 4
@@ -42,11 +43,11 @@ def test_exact_topk_ties_zero_vectors_and_small_corpus(spark):
     assert everything == 5
 
 
-def test_approx_equals_exact_when_every_cell_is_probed(spark, sf001):
+def test_approx_equals_exact_when_every_cell_is_probed(spark, sf001, tmp_path):
     index, questions = load(spark, sf001, "index_records"), load(spark, sf001, "questions")
-    trained = R.train_centroids(index, cells=6)
+    R.write_cell_index(index, str(tmp_path), cells=6)
     exact = {(r.question_id, r.rank, r.id) for r in R.cosine_topk(index, questions, 5).collect()}
-    approx = R.approx_topk(index, questions, 5, cells=6, nprobe=6, trained=trained)
+    approx = R.approx_topk(R.read_cell_index(spark, str(tmp_path)), questions, 5, nprobe=6)
     assert {(r.question_id, r.rank, r.id) for r in approx.collect()} == exact
 
 
@@ -67,8 +68,7 @@ def test_centroids_are_a_fixed_point(spark, sf001):
 
 
 def test_recall_of_default_approximate_search(spark, sf001):
-    index, questions = load(spark, sf001, "index_records"), load(spark, sf001, "questions")
-    rows = R.recall_at_k(R.approx_topk(index, questions, 3), R.cosine_topk(index, questions, 3)).collect()
+    rows = answers.approx_recall(spark, sf001).collect()
     assert rows and sum(r.recall for r in rows) / len(rows) >= 0.9
 
 
@@ -103,14 +103,11 @@ def test_bm25_matches_brute_force(spark):
     assert got == {q: ids for q, ids in expected.items() if ids}
 
 
-def test_cell_partitioned_index_prunes_and_matches(spark, sf001, tmp_path):
-    index, questions = load(spark, sf001, "index_records"), load(spark, sf001, "questions")
-    trained = R.train_centroids(index, cells=6)
+def test_a_stored_index_is_trained_once_and_pruned(spark, sf001, tmp_path, monkeypatch):
     path = str(tmp_path / "cells")
-    R.write_cell_index(index, trained, path)
-    stored = spark.read.parquet(path)
-    from_cells = R.approx_topk_from_cells(stored, questions, trained, 3, nprobe=2)
-    in_memory = R.approx_topk(index, questions, 3, cells=6, nprobe=2, trained=trained)
-    assert {tuple(r) for r in from_cells.collect()} == {tuple(r) for r in in_memory.collect()}
-    plan = from_cells._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [cell" in plan
+    first = answers.approx_topk(spark, sf001, nprobe=2, path=path)
+    monkeypatch.setattr(R, "train_centroids", None)
+    again = answers.approx_topk(spark, sf001, nprobe=2, path=path)
+    assert {tuple(r) for r in again.collect()} == {tuple(r) for r in first.collect()}
+    assert "PartitionFilters: [cell" in again._jdf.queryExecution().executedPlan().toString()
+    assert R.read_cell_index(spark, path).records.count() == load(spark, sf001, "index_records").count()

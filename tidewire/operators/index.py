@@ -235,7 +235,7 @@ def _fs(spark, path: str):
     return jvm, hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _exists(spark, path: str) -> bool:
+def path_exists(spark, path: str) -> bool:
     _, folder, fs = _fs(spark, path)
     return fs.exists(folder)
 
@@ -316,7 +316,7 @@ def publish_updates(updates: DataFrame, root: str, version: int, dim: int = EMBE
     published = index_versions(spark, root)
     if version not in published:
         reports = [f"{root}/reports/version={earlier}" for earlier in published if earlier < version]
-        reports = [path for path in reports if _exists(spark, path)]
+        reports = [path for path in reports if path_exists(spark, path)]
         if reports:
             updates = updates.join(spark.read.parquet(*reports).select("batch_id"), "batch_id", "left_anti")
         current = read_latest(spark, root, before=version)

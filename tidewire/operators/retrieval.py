@@ -15,13 +15,15 @@ question probing its nearest cells only.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewire.operators.index import path_exists
 from tidewire.operators.models import EMBEDDING_DIM
 
 # Questions per broadcast block: 4,096 x 1,536 doubles is 48 MiB.
@@ -37,6 +39,11 @@ def usable_vectors(df: DataFrame, col: str = "vector", dim: int = EMBEDDING_DIM)
     return df.where(v.isNotNull() & (F.size(v) == dim) & nonzero)
 
 
+def _has_direction(dim: int) -> Column:
+    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    return F.coalesce((F.size("vector") == dim) & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+
+
 def _matrix(vectors) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in vectors]) if len(vectors) else np.zeros((0, 0))
 
@@ -218,13 +225,10 @@ def assign_cells(index: DataFrame, centroids: np.ndarray, dim: int = EMBEDDING_D
     return records.mapInPandas(assign, schema)
 
 
-def with_cells(index: DataFrame, cells: int = 48, dim: int = EMBEDDING_DIM) -> DataFrame:
+def with_cells(index: DataFrame, centroids: np.ndarray, dim: int = EMBEDDING_DIM) -> DataFrame:
     """Every record with its cell; null when its vector has no direction or another dimension."""
-    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = F.coalesce((F.size("vector") == dim) & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
-    marked = index.withColumn("_usable", usable)
-    placed = marked.where("_usable").drop("_usable")
-    placed = assign_cells(placed, train_centroids(placed, cells, dim)[0], dim)
+    marked = index.withColumn("_usable", _has_direction(dim))
+    placed = assign_cells(marked.where("_usable").drop("_usable"), centroids, dim)
     return placed.unionByName(marked.where("NOT _usable").drop("_usable").withColumn("cell", F.lit(None).cast("int")))
 
 
@@ -245,22 +249,46 @@ def probe_cells(qmat: np.ndarray, centroids: np.ndarray, counts: np.ndarray, npr
     return probes
 
 
-def approx_topk(index: DataFrame, questions: DataFrame, k: int = 3, cells: int = 48, nprobe: int = 16,
-                dim: int = EMBEDDING_DIM, trained: tuple[np.ndarray, np.ndarray] | None = None,
+class CellIndex(NamedTuple):
+    """A stored inverted-file index: records partitioned by cell, unit centroids and the cells' sizes."""
+
+    records: DataFrame
+    centroids: np.ndarray
+    counts: np.ndarray
+
+
+def write_cell_index(index: DataFrame, path: str, cells: int = 48, dim: int = EMBEDDING_DIM) -> None:
+    """Train the cells and store all records by cell, with the centroids that they belong to.
+
+    The centroids are written last: an index without them is not complete.
+    """
+    centroids, counts = train_centroids(index.where(_has_direction(dim)), cells, dim)
+    with_cells(index, centroids, dim).hint("rebalance", "cell").write.mode("overwrite").partitionBy("cell").parquet(f"{path}/records")
+    centroid_table(index.sparkSession, centroids, counts).write.mode("overwrite").parquet(f"{path}/centroids")
+
+
+def read_cell_index(spark: SparkSession, path: str) -> CellIndex | None:
+    """The index stored at ``path``, or None where there is no complete one."""
+    if not path_exists(spark, f"{path}/centroids/_SUCCESS"):
+        return None
+    cells = spark.read.parquet(f"{path}/centroids").orderBy("cell").collect()
+    return CellIndex(spark.read.parquet(f"{path}/records"), _matrix([c.centroid for c in cells]), np.array([c.n_members for c in cells]))
+
+
+def approx_topk(stored: CellIndex, questions: DataFrame, k: int = 3, nprobe: int = 16, dim: int = EMBEDDING_DIM,
                 block: int = QUESTION_BLOCK) -> DataFrame:
-    """Inverted-file top-k: only records in each question's probed cells are scored."""
-    centroids, counts = trained or train_centroids(index, cells, dim)
-    assigned = assign_cells(index.select("id", "vector"), centroids, dim)
+    """Inverted-file top-k: only the partitions of cells that a question probes are read and scored."""
     asked = usable_vectors(questions.select("question_id", "vector"), dim=dim)
     parts = []
     for qids, qmat in _question_blocks(asked, block):
         by_cell: dict[int, list[int]] = {}
-        for q, cells_q in zip(qids, probe_cells(qmat, centroids, counts, nprobe, k)):
+        for q, cells_q in zip(qids, probe_cells(qmat, stored.centroids, stored.counts, nprobe, k)):
             for c in cells_q:
                 by_cell.setdefault(c, []).append(int(q))
-        parts.append(assigned.mapInPandas(_score_kernel(qids, qmat, k, by_cell), HIT_SCHEMA))
+        probed = stored.records.where(F.col("cell").isin(sorted(by_cell))).select("id", "vector", "cell")
+        parts.append(probed.mapInPandas(_score_kernel(qids, qmat, k, by_cell), HIT_SCHEMA))
     if not parts:
-        return index.sparkSession.createDataFrame([], "question_id bigint, rank int, id string, score double")
+        return questions.sparkSession.createDataFrame([], "question_id bigint, rank int, id string, score double")
     hits = parts[0]
     for p in parts[1:]:
         hits = hits.unionByName(p)
@@ -277,35 +305,6 @@ def recall_at_k(approx: DataFrame, exact: DataFrame) -> DataFrame:
     return joined.select("question_id", "exact_ids", (found / F.size("exact_ids")).cast("double").alias("recall"))
 
 
-def write_cell_index(index: DataFrame, trained: tuple[np.ndarray, np.ndarray], path: str,
-                     dim: int = EMBEDDING_DIM) -> None:
-    """Store each usable record with its cell, partitioned by cell, so probes read only their cells."""
-    centroids, _ = trained
-    assign_cells(index, centroids, dim).write.mode("overwrite").partitionBy("cell").parquet(path)
-
-
-def approx_topk_from_cells(cell_index: DataFrame, questions: DataFrame, trained: tuple[np.ndarray, np.ndarray],
-                           k: int = 3, nprobe: int = 16, dim: int = EMBEDDING_DIM,
-                           block: int = QUESTION_BLOCK) -> DataFrame:
-    """Inverted-file top-k over a cell-partitioned index: partitions of unprobed cells are never read."""
-    centroids, counts = trained
-    asked = usable_vectors(questions.select("question_id", "vector"), dim=dim)
-    parts = []
-    for qids, qmat in _question_blocks(asked, block):
-        by_cell: dict[int, list[int]] = {}
-        for q, cells_q in zip(qids, probe_cells(qmat, centroids, counts, nprobe, k)):
-            for c in cells_q:
-                by_cell.setdefault(c, []).append(int(q))
-        probed = cell_index.where(F.col("cell").isin(sorted(by_cell))).select("id", "vector", "cell")
-        parts.append(probed.mapInPandas(_score_kernel(qids, qmat, k, by_cell), HIT_SCHEMA))
-    if not parts:
-        return questions.sparkSession.createDataFrame([], "question_id bigint, rank int, id string, score double")
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
-    return _global_topk(hits, k)
-
-
 def fused_topk(rankings: list[DataFrame], k: int = 3, constant: int = 60) -> DataFrame:
     """Several rankings per question merged into one by reciprocal rank fusion, ties by id."""
     hits = None

@@ -9,7 +9,7 @@ from tidewire.operators import keyword as KW
 from tidewire.operators import prompts as PR
 from tidewire.operators import retrieval as R
 from tidewire.operators.models import embed_column, generate_column
-from tidewire.session import reliable_checkpoint
+from tidewire.session import reliable_checkpoint, scratch_path
 from tidewire.sources.tables import load
 
 
@@ -47,15 +47,24 @@ def ivf_centroids(spark: SparkSession, base: str, cells: int = 48) -> DataFrame:
     return R.centroid_table(spark, centroids, counts)
 
 
-def approx_topk(spark: SparkSession, base: str, k: int = 3, cells: int = 48, nprobe: int = 16) -> DataFrame:
-    return R.approx_topk(_index(spark, base), _questions(spark, base), k, cells, nprobe)
+def cell_index(spark: SparkSession, base: str, path: str | None = None, cells: int = 48) -> R.CellIndex:
+    """The inverted-file index stored at ``path``; it is trained and written only where there is none yet."""
+    path = path or scratch_path(spark, "cell-index")
+    stored = R.read_cell_index(spark, path)
+    if stored is None:
+        R.write_cell_index(_index(spark, base), path, cells)
+        stored = R.read_cell_index(spark, path)
+    return stored
 
 
-def approx_recall(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
-    index, questions = _index(spark, base), _questions(spark, base)
-    exact = reliable_checkpoint(R.cosine_topk(index, questions, k))
-    approx = R.approx_topk(index, questions, k)
-    return R.recall_at_k(approx, exact)
+def approx_topk(spark: SparkSession, base: str, k: int = 3, nprobe: int = 16, path: str | None = None) -> DataFrame:
+    """Approximate search in the index stored at ``path``; without a path, one is built for this search."""
+    return R.approx_topk(cell_index(spark, base, path), _questions(spark, base), k, nprobe)
+
+
+def approx_recall(spark: SparkSession, base: str, k: int = 3, path: str | None = None) -> DataFrame:
+    exact = reliable_checkpoint(R.cosine_topk(_index(spark, base), _questions(spark, base), k))
+    return R.recall_at_k(approx_topk(spark, base, k, path=path), exact)
 
 
 def keyword_topk(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
@@ -68,8 +77,8 @@ def hybrid_topk(spark: SparkSession, base: str, k: int = 3, depth: int = 50) ->
 
 
 def index_records_with_cells(spark: SparkSession, base: str, cells: int = 48) -> DataFrame:
-    """The index with each record's cell, ready to be written partitioned by it."""
-    return R.with_cells(_index(spark, base), cells).select("id", "cell", "content", "meta", "vector")
+    """The stored index: every record with its cell, by which it is partitioned."""
+    return cell_index(spark, base, cells=cells).records.select("id", "cell", "content", "meta", "vector")
 
 
 def question_contexts(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
