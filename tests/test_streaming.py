@@ -138,7 +138,7 @@ def test_merged_stream_matches_batch(spark, sf001, tmp_path):
                               spark.readStream.schema(f_schema).parquet(f"{staging}/filing_lines"),
                               str(tmp_path / "out"), str(tmp_path / "ckpt"))
     q.awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).select(
+    got = sorted(tuple(r) for r in S.read_merged_records(spark, str(tmp_path / "out")).select(
         "kind", "file_name", "line_no", "record_id", "url", "envelope_key").collect())
     expected = sorted(tuple(r) for r in news.merge_sources(spark, sf001).collect())
     assert got == expected

@@ -27,8 +27,9 @@ def passage_text(content: Column, meta: Column) -> Column:
 
 def question_contexts(hits: DataFrame, index: DataFrame) -> DataFrame:
     """Per question: retrieved ids by rank and one context text holding every hit in rank order."""
+    # Every hit is in the index; an inner join lets the few hits be the side that is sent around.
     docs = index.select("id", "content", "meta")
-    joined = hits.join(docs, "id", "left").select(
+    joined = hits.join(docs, "id").select(
         "question_id", "rank", "id", passage_text(F.col("content"), F.col("meta")).alias("text"))
     grouped = joined.groupBy("question_id").agg(F.array_sort(F.collect_list(F.struct("rank", "id", "text"))).alias("h"))
     blocks = F.transform("h", lambda x: F.concat(F.lit("["), x["rank"].cast("string"), F.lit("] "), x["text"]))

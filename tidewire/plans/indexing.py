@@ -81,10 +81,9 @@ def page_chunks(news_lines: DataFrame, fetched_pages: DataFrame, embedder=None)
     fetched = FE.fetch_for(fetched_pages, lines)
     pages = fetched.where((F.col("status") == 200) & F.col("body").isNotNull()).select(
         "url", clean_document(page_text(decode_utf8(F.col("body"))), "page_noise").alias("text"))
-    docs = lines.join(pages, "url", "inner")
-    chunks = C.split_passages(docs, "text", ["line", "url", "headline"])
-    return embed_distinct(chunks, "content", embedder).select(
-        "line", "split_id", "url", "headline", "content", "vector")
+    # A page is split and embedded once, however many lines refer to it.
+    chunks = embed_distinct(C.split_passages(pages, "text", ["url"]), "content", embedder)
+    return lines.join(chunks, "url").select("line", "split_id", "url", "headline", "content", "vector")
 
 
 def index_pages(spark: SparkSession, base: str, embedder=None) -> DataFrame:

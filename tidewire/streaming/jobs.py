@@ -227,18 +227,24 @@ def merged_records_stream(news_lines: DataFrame, filing_lines: DataFrame) -> Dat
         decoded = D.accepted(D.classify_lines(lines, None, mode))
         return decoded.select(F.lit(kind).alias("kind"), "file_name", "line_no",
                               J.text_value(F.col("rec")["id"]).alias("record_id"), "url", "envelope_key")
-    merged = tagged(news_lines, "news", D.ENVELOPE).unionByName(tagged(filing_lines, "filing", D.BATCH))
-    # A line landed twice counts once: line identities seen are kept in checkpointed state.
-    return merged.dropDuplicates(["kind", "file_name", "line_no"])
+    return tagged(news_lines, "news", D.ENVELOPE).unionByName(tagged(filing_lines, "filing", D.BATCH))
 
 
 def start_merge_sources(news_lines: DataFrame, filing_lines: DataFrame, out_path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
+    """Append the merged records to Parquet; no state is kept, so a line landed twice is written twice.
+
+    ``read_merged_records`` gives each line once.
+    """
     return (merged_records_stream(news_lines, filing_lines).writeStream.format("parquet")
             .option("path", out_path).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def read_merged_records(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.parquet(out_path).dropDuplicates(["kind", "file_name", "line_no"])
+
+
 def start_index_pages(lines: DataFrame, fetched_pages: DataFrame, out_path: str, checkpoint: str,
                       embedder=None, trigger: dict | None = None, dead_letter_path: str | None = None
                       ) -> StreamingQuery:
