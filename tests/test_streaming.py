@@ -1,5 +1,6 @@
 import json
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -216,8 +217,15 @@ def test_late_rows_are_dropped_and_counted(spark, tmp_path):
     land(2, [(1, "2024-05-29T11:00:00Z"), (3, "2024-05-29T12:05:10Z")])
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
         .option("recursiveFileLookup", "true").parquet(landing)
+    late = S.LateRows()
+    spark.streams.addListener(late)
     query = S.start_tumbling_collect(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), wait="1 second")
     query.awaitTermination()
-    assert S.rows_dropped_as_late(query) == 1
+    # Events come a little after what they report.
+    deadline = time.monotonic() + 30
+    while query.id not in late.finished and time.monotonic() < deadline:
+        time.sleep(0.1)
+    spark.streams.removeListener(late)
+    assert late.dropped[query.id] == 1
     emitted = {(r.id, r.n) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert ("1", 2) in emitted and ("1", 1) not in emitted

@@ -10,12 +10,13 @@ same rows.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewire.operators import articles as A
@@ -259,13 +260,28 @@ def start_index_pages(lines: DataFrame, fetched_pages: DataFrame, out_path: str,
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped behind the watermark, over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
+class LateRows(StreamingQueryListener):
+    """Counts the rows that queries drop behind their watermark, over their whole run.
+
+    Add it with ``spark.streams.addListener`` before the query starts; ``dropped`` is by query id,
+    and final for the queries in ``finished``.
+    """
+
+    def __init__(self) -> None:
+        self.dropped: Counter[str] = Counter()
+        self.finished: set[str] = set()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.dropped[str(event.progress.id)] += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.finished.add(str(event.id))
 
 
 # ------------------------------------------------------------------ windowed collections and index
@@ -344,8 +360,8 @@ def start_tumbling_collect(lines: DataFrame, out_path: str, checkpoint: str, wai
                            trigger: dict | None = None) -> StreamingQuery:
     """Tumbling windows of article versions to Parquet, each emitted once its wait has passed.
 
-    Versions arriving behind the watermark are dropped; ``rows_dropped_as_late``
-    on the returned query reports how many.  With the deduplication and the
+    Versions arriving behind the watermark are dropped; a ``LateRows`` listener
+    counts them.  With the deduplication and the
     window as two chained stateful steps, input is judged against the previous
     micro-batch's watermark, so a stale version is dropped once a whole batch
     has moved the watermark past it.
