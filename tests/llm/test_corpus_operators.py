@@ -191,6 +191,15 @@ def test_language_model_prefers_familiar_order(spark):
     assert found[0] > found[900] + 1
 
 
+def test_every_word_is_counted_by_itself(spark):
+    """Made-up words, more than a fixed table of 2 ** 18 slots could tell apart."""
+    texts = [" ".join(f"w{k}" for k in range(low, low + 3000)) for low in range(0, 300_000, 3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    many, few = (pseudo_likelihood.count_words(pseudo_likelihood._blocks(d)) for d in (docs, docs.where("id < 1")))
+    assert many.words.where("n = 1").count() == 300_000 and many.totals.sum() == 300_000
+    assert len(many.spans) > 5 * len(few.spans)
+
+
 def test_quality_scores_follow_labels(spark):
     texts = [prose(k) if k % 2 else prose(k).replace(" ", "### ") for k in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

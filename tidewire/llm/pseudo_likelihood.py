@@ -3,140 +3,231 @@
 A word is predicted from the two words on either side of it, as if it were masked; the
 sum of these conditional log-probabilities is the document's pseudo-log-likelihood.
 
-Words are hashed into a fixed number of vocabulary slots, counted over the whole corpus,
-and grouped by frequency into classes that are about equally common.  The network
-predicts the class, and the counts say how likely the word is within it.  Every partition
+Words are counted over the whole corpus by their full hashes, in a table that grows with it,
+and ordered by frequency into classes that are about equally common; a corpus of more distinct
+words has more classes.  The network predicts a word's class, first the group of classes and then
+the class within it, and the counts say how likely the word is within its class.  Every partition
 trains the same initial network on all its text; the mean of their weights is the model.
+
+To meet their counts, texts are cut into blocks: only a block's distinct words are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.llm import text_arrays as T
+from tidewire.llm.staging import staged
 
-SLOT_BITS = 18
-CLASSES, HIDDEN = 96, 24
+HIDDEN = 24
 OFFSETS = (-2, -1, 1, 2)
 BATCH_WORDS, RATE = 4096, 0.1
-_ONES = np.ones(CLASSES, dtype=np.float32)
+#: Text whose distinct words are looked up together.
+BLOCK_BYTES = 1 << 22
 
 
-class WordClasses:
-    """The class of each vocabulary slot and the log-probability of its words within the class."""
+class WordClasses(NamedTuple):
+    """Word counts over all texts: a table of ``hash``, ``n`` and ``span``, and what each class holds.
 
-    def __init__(self, slots: np.ndarray, counts: np.ndarray):
-        order = np.argsort(-counts, kind="stable")
-        before = np.cumsum(counts[order]) - counts[order]
-        _, ranks = np.unique(before * CLASSES // max(counts.sum(), 1), return_inverse=True)
-        self.class_of = np.zeros(1 << SLOT_BITS, dtype=np.uint8)
-        self.class_of[slots[order]] = ranks
-        totals = np.bincount(ranks, counts[order], CLASSES)
-        self.within = np.zeros(1 << SLOT_BITS, dtype=np.float32)
-        self.within[slots[order]] = np.log(counts[order] / totals[ranks])
+    ``spans`` are equal parts of the corpus in order of frequency; those in which a word lies are the classes.
+    """
 
+    words: DataFrame
+    spans: np.ndarray
+    totals: np.ndarray
 
-def _slots(texts: T.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Vocabulary slots of all words, and each row's first word."""
-    words = T.find_words(texts)
-    return (T.hash_words(texts, words) >> np.uint64(64 - SLOT_BITS)).astype(np.int64), words.first
+    @property
+    def side(self) -> int:
+        """Groups of classes, and classes in a group."""
+        return max(1, int(np.ceil(np.sqrt(len(self.spans)))))
 
 
-def _contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The classes around each word, one row per offset; beyond a text's ends stands an extra class."""
+def _contexts(classes: np.ndarray, first: np.ndarray, outside: int) -> np.ndarray:
+    """The classes around each word, one row per offset; beyond a text's ends stands the class ``outside``."""
     reach = max(OFFSETS)
     places = np.arange(len(classes)) + reach * (np.repeat(np.arange(len(first) - 1), np.diff(first)) + 1)
-    padded = np.full(len(classes) + reach * len(first), CLASSES, dtype=np.uint8)
+    padded = np.full(len(classes) + reach * len(first), outside, dtype=np.uint32)
     padded[places] = classes
     return np.stack([padded[places + k] for k in OFFSETS])
 
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal values together, and where each run of them starts."""
+    order = np.argsort(values, kind="stable")
+    ordered = values[order]
+    return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    np.clip(logits, -60, 60, out=logits)
+    np.exp(logits, out=logits)
+    logits /= (logits @ np.ones(logits.shape[1], dtype=np.float32))[:, None]
+    return logits
+
+
 class WindowNetwork:
-    """One hidden layer over the classes around a word, and a softmax over the word's own class."""
+    """One hidden layer over the classes around a word, and a softmax over groups and one within each group.
 
-    SHAPES = ((len(OFFSETS), CLASSES + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
+    Without weights it starts from the classes' frequencies alone.
+    """
 
-    def __init__(self, weights: np.ndarray | None = None):
-        sizes = np.cumsum([int(np.prod(shape)) for shape in self.SHAPES])
+    def __init__(self, totals: np.ndarray, side: int, weights: np.ndarray | None = None):
+        self.side, self.outside = side, side * side
+        shapes = ((len(OFFSETS), self.outside + 1, HIDDEN), (HIDDEN, side), (side,), (side, HIDDEN, side), (side, side))
+        sizes = np.cumsum([int(np.prod(shape)) for shape in shapes])
         if weights is None:
-            weights = np.random.default_rng(0).normal(0, 0.3, sizes[-1])
+            common = np.full(self.outside, 1e-6)
+            common[:len(totals)] += totals / max(totals.sum(), 1)
+            common = common.reshape(side, side)
+            weights = np.zeros(sizes[-1])
+            weights[:sizes[0]] = np.random.default_rng(0).normal(0, 0.3, sizes[0])
+            weights[sizes[1]:sizes[2]] = np.log(common.sum(axis=1))
+            weights[sizes[3]:] = np.log(common / common.sum(axis=1, keepdims=True)).ravel()
         self.weights = np.array(weights, dtype=np.float32)
-        self.tables, self.output, self.bias = (part.reshape(shape) for part, shape in zip(np.split(self.weights, sizes[:-1]), self.SHAPES, strict=True))
-        self.squares = [np.full(shape, 1e-6, dtype=np.float32) for shape in self.SHAPES]
+        self.parts = [part.reshape(shape) for part, shape in zip(np.split(self.weights, sizes[:-1]), shapes, strict=True)]
+        self.squares = [np.full(shape, 1e-6, dtype=np.float32) for shape in shapes]
 
-    def predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and probabilities of all classes, before they are divided by their sums."""
-        hidden = self.tables[0][contexts[0]]
-        for table, classes in zip(self.tables[1:], contexts[1:], strict=True):
+    def _hidden(self, contexts: np.ndarray) -> np.ndarray:
+        tables = self.parts[0]
+        hidden = tables[0][contexts[0]]
+        for table, classes in zip(tables[1:], contexts[1:], strict=True):
             hidden += table[classes]
-        np.tanh(hidden, out=hidden)
-        logits = hidden @ self.output + self.bias
-        np.clip(logits, -60, 60, out=logits)
-        return hidden, np.exp(logits, out=logits)
+        return np.tanh(hidden, out=hidden)
 
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Of the words' own classes, given those around them."""
-        _, odds = self.predict(contexts)
-        return np.log(odds[np.arange(len(classes)), classes] / (odds @ _ONES))
+        _, output, bias, inner_output, inner_bias = self.parts
+        hidden, (groups, members) = self._hidden(contexts), np.divmod(classes, self.side)
+        found = _softmax(hidden @ output + bias)[np.arange(len(classes)), groups]
+        order, starts = _runs(groups)
+        for at in np.split(order, starts[1:]):
+            group = groups[at[0]]
+            found[at] *= _softmax(hidden[at] @ inner_output[group] + inner_bias[group])[np.arange(len(at)), members[at]]
+        return np.log(np.maximum(found, 1e-37))
+
+    def _step(self, part: int, at: object, gradient: np.ndarray) -> None:
+        """Move some of a part's weights down their gradient, each at its own pace."""
+        squares = self.squares[part][at] + gradient ** 2
+        self.squares[part][at] = squares
+        self.parts[part][at] -= RATE * gradient / np.sqrt(squares)
 
     def learn(self, contexts: np.ndarray, classes: np.ndarray) -> None:
-        """One step down the cross-entropy, each weight at its own pace."""
-        hidden, slopes = self.predict(contexts)
-        slopes /= (slopes @ _ONES)[:, None]
-        slopes[np.arange(len(classes)), classes] -= 1
+        """One step down the cross-entropy."""
+        _, output, bias, inner_output, inner_bias = self.parts
+        hidden, (groups, members) = self._hidden(contexts), np.divmod(classes, self.side)
+        slopes = _softmax(hidden @ output + bias)
+        slopes[np.arange(len(classes)), groups] -= 1
         slopes /= len(classes)
-        inner = slopes @ self.output.T * (1 - hidden ** 2)
-        tables = np.zeros_like(self.tables)
-        for table, around in zip(tables, contexts, strict=True):
-            order = np.argsort(around, kind="stable")
-            ordered = around[order]
-            starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-            table[ordered[starts]] = np.add.reduceat(inner[order], starts, axis=0)
-        for weights, squares, gradient in zip((self.tables, self.output, self.bias), self.squares,
-                                              (tables, hidden.T @ slopes, slopes.sum(axis=0)), strict=True):
-            squares += gradient ** 2
-            weights -= RATE * gradient / np.sqrt(squares)
-
-
-def count_words(source: DataFrame) -> WordClasses:
-    """Word counts over all texts, by slot."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SLOT_BITS, dtype=np.int64)
-        for _, texts in T.row_blocks(batches, "text"):
-            counts += np.bincount(_slots(texts)[0], minlength=len(counts))
-        slots = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
-
-    found = source.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    found = found.sort_values("slot")
-    return WordClasses(found["slot"].to_numpy(), found["n"].to_numpy())
-
-
-def train_network(source: DataFrame, vocabulary: WordClasses) -> WindowNetwork:
+        inner = slopes @ output.T
+        self._step(1, ..., hidden.T @ slopes)
+        self._step(2, ..., slopes.sum(axis=0))
+        order, starts = _runs(groups)
+        for at in np.split(order, starts[1:]):
+            group, own = groups[at[0]], hidden[at]
+            slopes = _softmax(own @ inner_output[group] + inner_bias[group])
+            slopes[np.arange(len(at)), members[at]] -= 1
+            slopes /= len(classes)
+            inner[at] += slopes @ inner_output[group].T
+            self._step(3, group, own.T @ slopes)
+            self._step(4, group, slopes.sum(axis=0))
+        inner *= 1 - hidden ** 2
+        for offset, around in enumerate(contexts):
+            order, starts = _runs(around)
+            self._step(0, (offset, around[order[starts]]), np.add.reduceat(inner[order], starts, axis=0))
+
+
+def _blocks(source: DataFrame) -> DataFrame:
+    """Documents as places in their block's distinct words, which stand with the block's first document."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for part, texts in T.row_blocks(batches, "text", BLOCK_BYTES):
+            words = T.find_words(texts)
+            hashes, places, counts = np.unique(T.hash_words(texts, words), return_inverse=True, return_counts=True)
+            ends = pa.array(np.minimum(np.arange(part.num_rows + 1), 1) * len(hashes), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(part.num_rows, block)), part.column(0), _binary(places.astype(np.uint32), words.first),
+                 pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64))), pa.ListArray.from_arrays(ends, pa.array(counts))],
+                ["block", "id", "words", "hashes", "counts"])
+            block += 1
+
+    kind = source.schema["id"].dataType.simpleString()
+    return source.mapInArrow(encode, f"block long, id {kind}, words binary, hashes array<long>, counts array<long>")
+
+
+def _binary(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Each row's numbers, of four bytes each, as one value."""
+    return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer((first * 4).astype(np.int32)), pa.py_buffer(values)])
+
+
+def _numbers(rows: T.Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all rows, and each row's first."""
+    return np.ascontiguousarray(rows.data).view(np.uint32), rows.offsets // 4
+
+
+def count_words(blocks: DataFrame) -> WordClasses:
+    """Counts of all distinct words, and about four classes for the square root of their number.
+
+    Only the number of words for each count comes to the driver.  Words that are equally common
+    are spread over their part of the corpus by their hashes.
+    """
+    pairs = blocks.select(F.explode(F.arrays_zip("hashes", "counts")).alias("w")).select("w.hashes", "w.counts")
+    words = staged(pairs.groupBy(F.col("hashes").alias("hash")).agg(F.sum("counts").alias("n")), "words")
+    levels = words.groupBy("n").agg(F.count("*").alias("alike")).toPandas().sort_values("n", ascending=False)
+    if not len(levels):
+        return WordClasses(words.withColumn("span", F.lit(0)), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))
+    mass, distinct = levels["n"] * levels["alike"], int(levels["alike"].sum())
+    levels["before"] = mass.cumsum() - mass
+    share = min(distinct, 4 * int(np.ceil(np.sqrt(distinct)))) / int(mass.sum())
+    place = F.col("before") + F.col("n") * F.pmod("hash", "alike")
+    words = words.join(F.broadcast(words.sparkSession.createDataFrame(levels)), "n").select("hash", "n", F.floor(place * share).cast("int").alias("span"))
+    spans = words.groupBy("span").agg(F.sum("n").alias("n")).toPandas().sort_values("span")
+    return WordClasses(words, spans["span"].to_numpy(), spans["n"].to_numpy())
+
+
+def _classified(blocks: DataFrame, vocabulary: WordClasses) -> DataFrame:
+    """Per document the classes of its words, and the sum of the words' log-probabilities within them."""
+    spans, totals = vocabulary.spans, vocabulary.totals
+
+    def look_up(docs: pa.Table, found: pa.Table) -> pa.Table:
+        at = found["place"].to_numpy()
+        own = np.searchsorted(spans, found["span"].to_numpy())
+        classes, within = np.zeros(len(at), dtype=np.uint32), np.zeros(len(at))
+        classes[at], within[at] = own, np.log(found["n"].to_numpy() / totals[own])
+        words, first = _numbers(T.flat_texts(docs["words"].combine_chunks()))
+        return pa.table({"id": docs["id"], "classes": _binary(classes[words], first), "within": T.sum_rows(within[words], first)})
+
+    entries = blocks.select("block", F.posexplode("hashes").alias("place", "hash")).join(vocabulary.words, "hash").select("block", "place", "span", "n")
+    kind = blocks.schema["id"].dataType.simpleString()
+    return (blocks.select(F.col("block").alias("of"), "id", "words").groupBy("of").cogroup(entries.groupBy("block"))
+            .applyInArrow(look_up, f"id {kind}, classes binary, within double"))
+
+
+def train_network(source: DataFrame, totals: np.ndarray, side: int) -> WindowNetwork:
     """The mean of the partitions' networks, each counted by its words."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = WindowNetwork(), 0
-        for _, texts in T.row_blocks(batches, "text"):
-            slots, first = _slots(texts)
-            classes = vocabulary.class_of[slots]
-            contexts, order = _contexts(classes, first), np.random.default_rng(len(slots)).permutation(len(slots))
+        network, seen = WindowNetwork(totals, side), 0
+        for _, rows in T.row_blocks(batches, "classes"):
+            classes, first = _numbers(rows)
+            contexts, order = _contexts(classes, first, network.outside), np.random.default_rng(len(classes)).permutation(len(classes))
             for low in range(0, len(order), BATCH_WORDS):
                 batch = order[low:low + BATCH_WORDS]
                 network.learn(contexts[:, batch], classes[batch])
-            seen += len(slots)
+            seen += len(classes)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([network.weights]), pa.array([seen], pa.int64())], ["weights", "n"])
 
-    trained = source.select("text").mapInArrow(train, "weights array<float>, n long").select("n", F.posexplode("weights").alias("at", "weight"))
-    mean = trained.groupBy("at").agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight")).toPandas()
-    return WindowNetwork(mean.sort_values("at")["weight"].to_numpy()) if len(mean) else WindowNetwork()
+    trained = source.select("classes").mapInArrow(train, "weights array<float>, n long").select("n", F.posexplode("weights").alias("at", "weight"))
+    mean = trained.groupBy("at").agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).cast("float").alias("weight")).toPandas()
+    return WindowNetwork(totals, side, mean.sort_values("at")["weight"].to_numpy() if len(mean) else None)
 
 
 def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -146,20 +237,22 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Repeated rows count in the corpus as often as they occur and score alike.
     """
     source = docs.select(F.col(id_column).alias("id"), F.lower(F.col(text_column).cast("string")).alias("text"))
-    vocabulary = count_words(source)
-    network = train_network(source, vocabulary)
+    blocks = staged(_blocks(source), "blocks")
+    vocabulary = count_words(blocks)
+    classified = staged(_classified(blocks, vocabulary), "classes")
+    network = train_network(classified, vocabulary.totals, vocabulary.side)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in T.row_blocks(batches, "text"):
-            slots, first = _slots(texts)
-            classes, found = vocabulary.class_of[slots], vocabulary.within[slots].astype(np.float64)
-            contexts = _contexts(classes, first)
-            for low in range(0, len(slots), BATCH_WORDS):
+        for part, rows in T.row_blocks(batches, "classes"):
+            classes, first = _numbers(rows)
+            contexts, found = _contexts(classes, first, network.outside), np.zeros(len(classes))
+            for low in range(0, len(classes), BATCH_WORDS):
                 batch = slice(low, low + BATCH_WORDS)
-                found[batch] += network.log_probabilities(contexts[:, batch], classes[batch])
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(first)), pa.array(T.sum_rows(found, first))], ["id", "n_words", "log_likelihood"])
+                found[batch] = network.log_probabilities(contexts[:, batch], classes[batch])
+            sums = T.sum_rows(found, first) + part.column(2).to_numpy()
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(first)), pa.array(sums)], ["id", "n_words", "log_likelihood"])
 
     kind = source.schema["id"].dataType.simpleString()
-    return (source.mapInArrow(score, f"id {kind}, n_words long, log_likelihood double")
+    return (classified.mapInArrow(score, f"id {kind}, n_words long, log_likelihood double")
             .withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
             .withColumnRenamed("id", id_column))
