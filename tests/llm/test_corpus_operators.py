@@ -1,5 +1,6 @@
 """Corpus operators on small made-up texts, against plain Python versions, exact round trips and held-out rows."""
 
+import base64
 import collections
 import os
 import random
@@ -93,6 +94,18 @@ def test_compression_rejects_noise_and_keeps_prose(spark):
     assert {r.doc_id: r.kept for r in compression.judge_documents(docs).collect()} == {0: True, 1: False}
 
 
+def test_compression_rejects_encoded_data(spark):
+    """The data are random bytes made up for the test."""
+    def encoded(size):
+        return base64.encodebytes(random.Random(size).randbytes(size * 3 // 4)).decode()
+
+    digits = [random.Random(size).randbytes(size // 2).hex("\n", 32) for size in (6000, 20_000)]
+    halves = [prose(size, 5000)[:size // 2] + "\n" + encoded(size // 2) for size in (10_000, 20_000, 40_000)]
+    texts = [prose(4, 500), prose(5, 4000), *map(encoded, (3000, 6000, 20_000)), *digits, *halves]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in compression.judge_documents(docs).collect() if r.kept} == {0, 1}
+
+
 def test_longest_url_rule_decides(spark):
     rules = [url_rules.Rule("allow", "com", "/"), url_rules.Rule("block", "a.com", "/en/"), url_rules.Rule("allow", "www.a.com", "/en/"), url_rules.Rule("block", "org", "/x")]
     expected = {"http://A.com/en/1?q": "a.com/en/", "http://b.a.com/en": "com/", "https://www.a.com/en/": "www.a.com/en/", "http://xa.com/en/": "com/",

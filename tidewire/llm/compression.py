@@ -4,7 +4,10 @@ Text that repeats itself compresses far better than prose, and random or encoded
 text hardly at all.  Both are visible in zstandard ratios (bytes in / bytes out)
 over the whole document and over fixed chunks of it, which also find a bad part
 of an otherwise good document.  Short texts compress less than long ones, so each
-length band has limits of its own.
+length band has limits of its own, a little outside the spread of good prose.
+
+Hex digits compress about as well as prose, but only because they are few.  So longer
+texts must also compress better than the frequencies of their bytes alone allow.
 """
 
 from __future__ import annotations
@@ -22,9 +25,11 @@ from tidewire.llm import text_arrays as T
 LEVEL = 1
 CHUNK_BYTES = 4096
 #: A document fails when more than this share of its full chunks is outside the limits.
-MAX_BAD_CHUNKS = 0.5
+MAX_BAD_CHUNKS = 0.2
 #: Bytes from which a band starts, and the lowest and highest ratio it accepts.
-BANDS = ((0, 0.6, 3.0), (512, 1.1, 3.5), (2048, 1.3, 4.5), (8192, 1.4, 6.0), (65536, 1.4, 8.0))
+BANDS = ((0, 0.6, 3.0), (256, 1.2, 3.0), (512, 1.35, 3.0), (1024, 1.5, 3.0), (2048, 1.7, 3.0), (8192, 1.8, 3.5), (65536, 1.8, 4.0))
+#: From this size on, prose repeats enough to be told from encoded data by more than its ratio.
+PATTERN_BYTES = 4096
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -54,20 +59,24 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def compression(data: np.ndarray, squeeze: zstandard.ZstdCompressor) -> tuple[float, int, int]:
-    """The whole text's ratio, its number of full chunks and how many of them are outside their band."""
+def compression(data: np.ndarray, squeeze: zstandard.ZstdCompressor) -> tuple[float, bool, int, int]:
+    """The whole text's ratio and whether it is within the limits, its number of full chunks and how many of them are not."""
     if not len(data):
-        return 0.0, 0, 0
-    whole = memoryview(np.ascontiguousarray(data))
+        return 0.0, False, 0, 0
+    whole = np.ascontiguousarray(data)
     ratio = len(whole) / len(squeeze.compress(whole))
-    chunks = [whole[k:k + CHUNK_BYTES] for k in range(0, len(whole) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not _within(CHUNK_BYTES, CHUNK_BYTES / len(squeeze.compress(chunk))) for chunk in chunks)
-    return ratio, len(chunks), bad
+    counts = [np.bincount(whole[k:k + CHUNK_BYTES], minlength=256) for k in range(0, len(whole), CHUNK_BYTES)]
+    chunks = len(whole) // CHUNK_BYTES
+    bad = sum(not _within(CHUNK_BYTES / len(squeeze.compress(whole[k * CHUNK_BYTES:(k + 1) * CHUNK_BYTES])), counts[k]) for k in range(chunks))
+    return ratio, _within(ratio, np.sum(counts, axis=0)), chunks, bad
 
 
-def _within(size: int, ratio: float) -> bool:
+def _within(ratio: float, counts: np.ndarray) -> bool:
+    """Whether a text with these counts of each byte may compress by this ratio."""
+    size, counts = int(counts.sum()), counts[counts > 0]
     _, least, most = max(band for band in BANDS if band[0] <= size)
-    return least <= ratio <= most
+    bits = np.log2(size) - (counts * np.log2(counts)).sum() / size
+    return bool(least <= ratio <= most and (size < PATTERN_BYTES or ratio * bits > 8))
 
 
 def _judge(texts: T.Texts, strings: list[str | None]) -> dict[str, np.ndarray]:
@@ -76,12 +85,11 @@ def _judge(texts: T.Texts, strings: list[str | None]) -> dict[str, np.ndarray]:
     squeeze = zstandard.ZstdCompressor(level=LEVEL)
     bounds = texts.offsets
     found = [compression(texts.data[a:b], squeeze) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    ratio, chunks, bad = (np.array(x) for x in zip(*found, strict=True))
+    ratio, fits, chunks, bad = (np.array(x) for x in zip(*found, strict=True))
     out = {"n_words": words.counts, "word_chars": T.sum_rows(words.inside & ~_CONTINUATION[texts.data], bounds),
            "n_symbols": texts.count(SYMBOLS), "n_dup_lines": np.array([repeated_lines(s or "") for s in strings]),
            "n_repeat_words": repeated_words(hashes, words)}
     failed = (out["n_words"] < MIN_WORDS) | (100 * out["n_repeat_words"] > MAX_REPEATED_PERCENT * out["n_words"])
-    fits = np.array([_within(size, r) for size, r in zip(texts.sizes, ratio, strict=True)], dtype=bool)
     return out | {"base_failed": failed, "ratio": ratio, "n_chunks": chunks, "bad_chunks": bad,
                   "kept": ~failed & fits & (bad <= MAX_BAD_CHUNKS * chunks)}
 
