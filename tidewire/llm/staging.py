@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.session import scratch_path
@@ -37,3 +37,18 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     mark = F.xxhash64(*rows.columns)
     last = rows.select(mark.alias("mark")).orderBy("mark").limit(size).agg(F.max("mark")).first()[0]
     return rows.where(mark <= F.lit(last)).limit(size)
+
+
+def numbered(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The rows, stored, with their place (from 0) in the ascending order of ``keys``, nulls first.
+
+    Rows are dealt out in ranges of the keys, so no task sees them all.  A row's place is that of
+    its range, known from the sizes of those before it, and its position there.
+    """
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(name, F.monotonically_increasing_id())
+    ordered = staged(ordered, "numbered")
+    # Such an id holds the task's number in its upper bits and the position in the 33 lower ones.
+    task, position = F.shiftright(name, 33), F.col(name).bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = ordered.groupBy(task.alias("_task")).agg(F.count("*").alias("_rows"))
+    starts = sizes.select("_task", (F.sum("_rows").over(Window.orderBy("_task")) - F.col("_rows")).alias("_start"))
+    return ordered.join(F.broadcast(starts), task == F.col("_task")).withColumn(name, F.col("_start") + position).drop("_task", "_start")
