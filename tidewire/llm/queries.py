@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewire.llm import (
     compression,
     decontamination,
+    divergence,
     language,
     near_duplicates,
     packing,
@@ -82,3 +83,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pseudo_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pseudo_likelihood.score_documents(load(spark, sf_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return divergence.source_divergence(load(spark, sf_dir, "documents"))
