@@ -1,8 +1,10 @@
 import math
+import random
 import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tidewire.operators import keyword as KW
 from tidewire.operators import retrieval as R
@@ -72,12 +74,16 @@ def test_recall_of_default_approximate_search(spark, sf001):
     assert rows and sum(r.recall for r in rows) / len(rows) >= 0.9
 
 
+def _tokens(text):
+    """Runs of letters and digits, then lower-cased one by one."""
+    return [run.lower() for run in re.findall(r"[^\W_]+", text)]
+
+
 def _bm25(docs, question, k):
-    tok = lambda s: re.findall(r"[^\W_]+", s.lower())
-    toks = {i: tok(c) for i, c in docs}
+    toks = {i: _tokens(c) for i, c in docs if c is not None}
     n, avgdl = len(toks), sum(len(t) for t in toks.values()) / len(toks)
     scores = {}
-    for t in set(tok(question)):
+    for t in sorted(set(_tokens(question))):
         n_t = sum(1 for d in toks.values() if t in d)
         if not n_t:
             continue
@@ -86,21 +92,50 @@ def _bm25(docs, question, k):
             f = Counter(d)[t]
             if f:
                 scores[i] = scores.get(i, 0) + idf * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * len(d) / avgdl))
-    return [i for i, _ in sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[:k]]
-
-
-def test_bm25_matches_brute_force(spark):
-    docs = [("d1", "Apple shares rose; apple PIE"), ("d2", "Bond yields fell"), ("d3", "apple apple apple"),
-            ("d4", "Shares of QVTX rose 5%"), ("d5", None), ("d6", "Ünïcode wörds and digits 42")]
-    questions = [(1, "apple shares"), (2, "QVTX 5"), (3, "  "), (4, "wörds 42"), (5, "nothing matches")]
-    idx = spark.createDataFrame(docs, "id string, content string")
-    qs = spark.createDataFrame(questions, "question_id bigint, question string")
-    got = {}
-    for r in KW.keyword_topk(idx, qs, 2).orderBy("question_id", "rank").collect():
-        got.setdefault(r.question_id, []).append(r.id)
-    present = [(i, c) for i, c in docs if c is not None]
-    expected = {q: _bm25(present, text, 2) for q, text in questions}
-    assert got == {q: ids for q, ids in expected.items() if ids}
+    return sorted(scores.items(), key=lambda kv: (-round(kv[1], 9), kv[0]))[:k]
+
+
+def _search(spark, path, docs, questions, k):
+    KW.write_keyword_index(spark.createDataFrame(docs, "id string, content string"), path)
+    found = {}
+    asked = spark.createDataFrame(questions, "question_id bigint, question string")
+    for r in KW.keyword_topk(KW.read_keyword_index(spark, path), asked, k).orderBy("question_id", "rank").collect():
+        found.setdefault(r.question_id, []).append((r.id, r.score))
+    return found
+
+
+def test_bm25_matches_brute_force(spark, tmp_path):
+    docs = [("d1", "Apple shares rose; apple PIE"), ("d2", "Bond yields fell"), ("d3", "apple apple apple"), ("d0", "apple apple apple"),
+            ("d4", "Shares of QVTX rose 5%"), ("d5", None), ("d6", "Ünïcode wörds and digits 42"), ("d7", "İstanbul'da"), ("d8", "i stanbul"), ("d9", "--")]
+    questions = [(1, "apple shares"), (2, "QVTX 5"), (3, "  "), (4, "wörds 42"), (5, "nothing matches"), (6, "İSTANBUL"), (7, None)]
+    expected = {q: _bm25(docs, text or "", 2) for q, text in questions}
+    found = _search(spark, str(tmp_path), docs, questions, 2)
+    assert found == {q: [(i, pytest.approx(score)) for i, score in best] for q, best in expected.items() if best}
+    assert [i for i, _ in found[6]] == ["d7"]
+
+
+def test_common_words_are_skipped_without_changing_a_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KW, "FOLDER_ROWS", 2000)
+    draw = random.Random(3)
+    words = [f"w{int(draw.paretovariate(0.7))}" for _ in range(40_000)]
+    docs = [(f"d{k:04}", " ".join(words[k * 13:k * 13 + draw.randrange(1, 30)])) for k in range(3000)]
+    questions = [(q, " ".join(draw.sample(words, 3)) + " w1 w2 w3") for q in range(40)]
+    found = _search(spark, str(tmp_path), docs, questions, 4)
+    assert found == {q: [(i, pytest.approx(score)) for i, score in _bm25(docs, text, 4)] for q, text in questions}
+
+
+def test_a_search_reads_the_folders_of_its_words(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(KW, "FOLDER_ROWS", 200)
+    path = str(tmp_path / "words")
+    entries = answers.keyword_index(spark, sf001, path)
+    stored = {(r.token, r.id): (r.n, r.n_tokens, r.n_records) for r in entries.collect()}
+    texts = {r.id: _tokens(r.content) for r in load(spark, sf001, "index_records").where("content IS NOT NULL").collect()}
+    holding = Counter(t for toks in texts.values() for t in set(toks))
+    assert stored == {(t, i): (n, len(toks), holding[t]) for i, toks in texts.items() for t, n in Counter(toks).items()}
+    monkeypatch.setattr(KW, "write_keyword_index", None)
+    asked = spark.createDataFrame([(1, "shares")], "question_id bigint, question string")
+    plan = KW.keyword_topk(answers.stored_keyword_index(spark, sf001, path), asked)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*folder#\d+ = \d+", plan)
 
 
 def test_a_stored_index_is_trained_once_and_pruned(spark, sf001, tmp_path, monkeypatch):

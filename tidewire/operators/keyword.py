@@ -1,96 +1,117 @@
-"""BM25 keyword search over indexed chunk text.
-
-Documents are tokenised on the JVM (maximal runs of Unicode letters or
-digits, lower-cased).  Collection statistics are two aggregates; document
-frequencies are computed only for the question vocabulary (a semi join with a
-size-checked broadcast), and only postings of question terms are grouped per
-document and handed to Python.  Scoring runs against a bounded block of
-questions, so no (question, document) pair is ever materialised as a row: each
-partition emits its best ``k`` per question and a ``row_number`` filter keeps
-the global best.
+"""BM25 keyword search in a stored inverted index.
+
+The index holds one row per word and text, in folders by a hash of the word, so that a
+search reads the folders of its own words only.  The number of texts, their mean length
+and each word's greatest possible share of a score are stored with it.
+
+A search never scores what cannot be among its best: a question's rarest word sets a
+score that ``k`` texts reach, and texts that hold only words which cannot reach it
+together (the common ones) are left out unless they also hold another word.  Questions
+stay in tables throughout.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tidewire.operators.index import path_exists
+from tidewire.session import reliable_checkpoint
 
 TOKEN = r"[\p{L}\p{N}]+"
 K1 = 1.2
 B = 0.75
-QUESTION_BLOCK = 4096
+#: Rows of a folder of the index, on average.
+FOLDER_ROWS = 20_000_000
+#: Sums of the same weights can differ by their order; so much is left as room in comparisons.
+ROUNDING = 1e-9
+
+
+class KeywordIndex(NamedTuple):
+    """A stored index: ``entries`` (token, id, n, n_tokens, n_records), ``words`` (token, n_records, most) and its totals."""
+
+    entries: DataFrame
+    words: DataFrame
+    texts: int
+    mean_tokens: float
+    folders: int
 
 
 def tokens(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
-
-
-def keyword_topk(index: DataFrame, questions: DataFrame, k: int = 3, block: int = QUESTION_BLOCK) -> DataFrame:
-    docs = index.where(F.col("content").isNotNull()).select("id", tokens(F.col("content")).alias("tokens"))
-    stats = docs.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("tokens")).alias("avgdl")).collect()[0]
-    n_docs, avgdl = int(stats["n"]), float(stats["avgdl"] or 0.0)
-    asked = (questions.select("question_id", F.array_distinct(tokens(F.col("question"))).alias("terms"))
-             .where(F.size("terms") > 0).orderBy("question_id"))
-    schema = T.StructType([T.StructField("question_id", T.LongType()), T.StructField("id", T.StringType()),
-                           T.StructField("score", T.DoubleType())])
-    total = asked.count()
-    parts = []
-    for start in range(0, total, block):
-        rows = asked.offset(start).limit(block).collect()
-        vocab = sorted({t for r in rows for t in r.terms})
-        vocab_df = index.sparkSession.createDataFrame([(t,) for t in vocab], "token string")
-        df_t = (docs.select(F.explode(F.array_distinct("tokens")).alias("token"))
-                .join(vocab_df, "token", "left_semi").groupBy("token").count().collect())
-        idf = {r["token"]: math.log(1 + (n_docs - r["count"] + 0.5) / (r["count"] + 0.5)) for r in df_t}
-        by_term: dict[str, list[int]] = {}
-        qids = np.array([r.question_id for r in rows], dtype=np.int64)
-        for j, r in enumerate(rows):
-            for t in r.terms:
-                if t in idf:
-                    by_term.setdefault(t, []).append(j)
-        # Only postings of question terms reach Python: documents' tokens are
-        # filtered against the vocabulary with a hash join on the JVM.
-        matched = (docs.select("id", F.size("tokens").alias("dl"), F.explode("tokens").alias("token"))
-                   .join(vocab_df, "token", "left_semi")
-                   .groupBy("id", "dl").agg(F.collect_list("token").alias("tokens")))
-        parts.append(matched.mapInPandas(_bm25_kernel(qids, by_term, idf, avgdl, k), schema))
-    if not parts:
-        return index.sparkSession.createDataFrame([], "question_id bigint, rank int, id string, score double")
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
-    order = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("id").asc())
-    ranked = hits.withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select("question_id", F.col("rank").cast("int"), "id", "score")
-
-
-def _bm25_kernel(qids, by_term, idf, avgdl, k):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            scores: dict[int, dict[str, float]] = {}
-            for doc_id, dl, toks in zip(pdf["id"], pdf["dl"], pdf["tokens"]):
-                counts = Counter(t for t in toks if t in by_term)
-                norm = K1 * (1 - B + B * dl / avgdl) if avgdl else K1
-                for t, f in counts.items():
-                    w = idf[t] * f * (K1 + 1) / (f + norm)
-                    for j in by_term[t]:
-                        per_q = scores.setdefault(j, {})
-                        per_q[doc_id] = per_q.get(doc_id, 0.0) + w
-            out_q, out_id, out_s = [], [], []
-            for j, per_q in scores.items():
-                best = sorted(per_q.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
-                for doc_id, s in best:
-                    out_q.append(int(qids[j]))
-                    out_id.append(doc_id)
-                    out_s.append(s)
-            yield pd.DataFrame({"question_id": np.array(out_q, dtype=np.int64), "id": out_id,
-                                "score": np.array(out_s, dtype=np.float64)})
-    return run
+    """Runs of letters and digits, each put into lower case by itself, so that none is split by a mark that this adds."""
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), F.lower)
+
+
+def _folder(folders: int) -> Column:
+    return F.pmod(F.xxhash64("token"), F.lit(folders)).cast("int").alias("folder")
+
+
+def _weight(mean_tokens: float) -> Column:
+    """What a word's count adds to a text's score, before the word's own weight."""
+    length = 1 - B + B * F.col("n_tokens") / F.lit(mean_tokens or 1.0)
+    return F.col("n") * (K1 + 1) / (F.col("n") + K1 * length)
+
+
+def write_keyword_index(index: DataFrame, path: str) -> None:
+    """Store the inverted index of all texts in ``content``; its totals are written last, and without them it is not complete.
+
+    Texts that are null or hold no word have no entries; the latter count as texts.
+    """
+    texts = index.where(F.col("content").isNotNull()).select("id", tokens(F.col("content")).alias("tokens"))
+    entries = reliable_checkpoint(texts.select("id", F.size("tokens").cast("long").alias("n_tokens"), F.explode("tokens").alias("token"))
+                                  .groupBy("token", "id", "n_tokens").agg(F.count("*").alias("n")))
+    n_texts, mean_tokens = texts.agg(F.count("*"), F.avg(F.size("tokens"))).first()
+    folders = entries.count() // FOLDER_ROWS + 1
+    words = reliable_checkpoint(entries.groupBy("token").agg(F.count("*").alias("n_records"), F.max(_weight(mean_tokens)).alias("most")))
+    placed = entries.join(words.drop("most"), "token").withColumn("folder", _folder(folders)).hint("rebalance", "folder")
+    placed.sortWithinPartitions("folder", "token").write.mode("overwrite").partitionBy("folder").parquet(f"{path}/entries")
+    words.withColumn("folder", _folder(folders)).hint("rebalance", "folder").write.mode("overwrite").partitionBy("folder").parquet(f"{path}/words")
+    totals = index.sparkSession.createDataFrame([(n_texts, mean_tokens, folders)], "texts long, mean_tokens double, folders int")
+    totals.write.mode("overwrite").parquet(f"{path}/totals")
+
+
+def read_keyword_index(spark: SparkSession, path: str) -> KeywordIndex | None:
+    """The index stored at ``path``, or None where there is no complete one."""
+    if not path_exists(spark, f"{path}/totals/_SUCCESS"):
+        return None
+    totals = spark.read.parquet(f"{path}/totals").first()
+    entries, words = (spark.read.schema(f"{columns}, folder int").parquet(f"{path}/{name}") for name, columns in (
+        ("entries", "token string, id string, n_tokens long, n long, n_records long"), ("words", "token string, n_records long, most double")))
+    return KeywordIndex(entries, words, totals.texts, totals.mean_tokens or 0.0, totals.folders)
+
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("question_id").orderBy(F.desc("score"), "id")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def keyword_topk(stored: KeywordIndex, questions: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` texts with the highest BM25 scores for each question, ties by id.
+
+    A question whose words occur nowhere has no rows.
+    """
+    asked = questions.select("question_id", F.explode(F.array_distinct(tokens(F.col("question")))).alias("token"))
+    asked = asked.withColumn("folder", _folder(stored.folders))
+    folders = sorted(row.folder for row in asked.select("folder").distinct().collect())
+    entries, words = (table.where(F.col("folder").isin(folders)) for table in (stored.entries, stored.words))
+    idf = F.log(1 + (stored.texts - F.col("n_records") + 0.5) / (F.col("n_records") + 0.5))
+    asked = reliable_checkpoint(asked.join(words, ["folder", "token"]).select("question_id", "folder", "token", idf.alias("idf"), (idf * F.col("most")).alias("most")))
+    weighted = lambda terms, *keys: entries.join(terms, ["folder", "token", *keys]).select(
+        "question_id", "id", "token", (F.col("idf") * _weight(stored.mean_tokens)).alias("weight"))
+
+    rarest = asked.groupBy("question_id").agg(F.max_by(F.struct("folder", "token", "idf"), F.struct("idf", "token")).alias("term")).select("question_id", "term.*")
+    reached = (_best(weighted(rarest).withColumnRenamed("weight", "score"), k).groupBy("question_id")
+               .agg(F.when(F.count("*") == k, F.min("score")).alias("reached")))
+    together = F.sum("most").over(Window.partitionBy("question_id").orderBy("most", "token"))
+    asked = reliable_checkpoint(asked.withColumn("together", together).join(reached, "question_id", "left").select(
+        "question_id", "folder", "token", "idf", F.coalesce(F.col("together") >= F.col("reached") * (1 - ROUNDING), F.lit(True)).alias("decisive")))
+
+    found = weighted(asked.where("decisive"))
+    common = found.select("question_id", "id").distinct().join(asked.where("NOT decisive"), "question_id")
+    weights = F.array_sort(F.collect_list(F.struct("token", "weight")))
+    # Added up in the order of the words, so that equal texts have equal scores.
+    score = F.aggregate(weights, F.lit(0.0), lambda total, term: total + term["weight"])
+    scored = found.union(weighted(common, "id")).groupBy("question_id", "id").agg(score.alias("score"))
+    return _best(scored, k).select("question_id", F.col("rank").cast("int"), "id", "score")

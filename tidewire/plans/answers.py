@@ -67,13 +67,29 @@ def approx_recall(spark: SparkSession, base: str, k: int = 3, path: str | None =
     return R.recall_at_k(approx_topk(spark, base, k, path=path), exact)
 
 
-def keyword_topk(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
-    return KW.keyword_topk(_index(spark, base), _questions(spark, base), k)
+def stored_keyword_index(spark: SparkSession, base: str, path: str | None = None) -> KW.KeywordIndex:
+    """The inverted word index stored at ``path``; it is written only where there is none yet."""
+    path = path or scratch_path(spark, "keyword-index")
+    stored = KW.read_keyword_index(spark, path)
+    if stored is None:
+        KW.write_keyword_index(_index(spark, base), path)
+        stored = KW.read_keyword_index(spark, path)
+    return stored
+
+
+def keyword_index(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Every word of every indexed text: how often it occurs there, how long the text is and how many texts hold the word."""
+    return stored_keyword_index(spark, base, path).entries.select("token", "id", "n", "n_tokens", "n_records")
+
+
+def keyword_topk(spark: SparkSession, base: str, k: int = 3, path: str | None = None) -> DataFrame:
+    """Keyword search in the index stored at ``path``; without a path, one is built for this search."""
+    return KW.keyword_topk(stored_keyword_index(spark, base, path), _questions(spark, base), k)
 
 
-def hybrid_topk(spark: SparkSession, base: str, k: int = 3, depth: int = 50) -> DataFrame:
+def hybrid_topk(spark: SparkSession, base: str, k: int = 3, depth: int = 50, path: str | None = None) -> DataFrame:
     """Vector and keyword search in one ranking, so that exact names and meaning both count."""
-    return R.fused_topk([cosine_topk(spark, base, depth), keyword_topk(spark, base, depth)], k)
+    return R.fused_topk([cosine_topk(spark, base, depth), keyword_topk(spark, base, depth, path)], k)
 
 
 def index_records_with_cells(spark: SparkSession, base: str, cells: int = 48) -> DataFrame:
