@@ -92,10 +92,11 @@ def test_records_without_direction_have_no_cell(spark, tmp_path):
     assert {cells[k] for k in "3456"} == {None}
 
 
-def test_unfinished_training_is_an_error(spark):
-    index = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0])], "id string, vector array<float>")
-    with pytest.raises(RuntimeError):
-        R.train_centroids(index, 2, 2, max_iter=1)
+def test_unfinished_training_is_reported(spark):
+    draw = random.Random(2)
+    index = spark.createDataFrame([(str(k), [draw.gauss(0, 1), draw.gauss(0, 1)]) for k in range(300)], "id string, vector array<float>")
+    with pytest.warns(UserWarning, match="nearer to other cells"):
+        assert not R.train_centroids(index, 5, 2, max_turns=2).converged
 
 
 def test_published_records_carry_their_symbol_as_key(spark, sf001):

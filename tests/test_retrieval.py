@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidewire.operators import keyword as KW
 from tidewire.operators import retrieval as R
@@ -55,7 +56,8 @@ def test_approx_equals_exact_when_every_cell_is_probed(spark, sf001, tmp_path):
 
 def test_centroids_are_a_fixed_point(spark, sf001):
     index = load(spark, sf001, "index_records")
-    centroids, counts = R.train_centroids(index, cells=5)
+    centroids, counts, slack = R.train_centroids(index, cells=5)
+    assert slack == 0
     vectors = R.usable_vectors(index).select("vector").collect()
     unit = np.stack([np.asarray(r.vector, dtype=np.float64) for r in vectors])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
@@ -69,6 +71,31 @@ def test_centroids_are_a_fixed_point(spark, sf001):
             assert np.allclose(mean / np.linalg.norm(mean), centroids[c], atol=1e-4)
 
 
+def test_many_questions_meet_the_index_in_blocks(spark, monkeypatch):
+    """Dealt out instead of broadcast, in small blocks and several slots, the result is the same."""
+    draw = np.random.default_rng(2)
+    rows = [(f"d{k}", draw.integers(-3, 4, DIM).astype(float).tolist()) for k in range(500)]
+    asked = [(k, draw.integers(-3, 4, DIM).astype(float).tolist()) for k in range(300)]
+    idx = spark.createDataFrame(rows, "id string, vector array<float>").repartition(7)
+    qs = spark.createDataFrame(asked, "question_id bigint, vector array<float>").repartition(3)
+    few = R.cosine_topk(idx, qs, 4, dim=DIM).collect()
+    for name, value in (("BLOCK_VECTORS", 16), ("BROADCAST_BYTES", 100), ("SLOT_RECORDS", 90)):
+        monkeypatch.setattr(R, name, value)
+    many = R.cosine_topk(idx, qs, 4, dim=DIM)
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few))
+    usable = [q for q, v in asked if any(v)]
+    assert len(few) == 4 * len(usable)
+    exact = {q: max(np.dot(v, w) / np.linalg.norm(v) / np.linalg.norm(w) for _, w in rows if any(w)) for q, v in asked if any(v)}
+    assert all(abs(r.score - exact[r.question_id]) < 1e-12 for r in few if r.rank == 1)
+
+
+def test_training_ends_on_vectors_without_clusters(spark):
+    index = spark.range(0, 50_000, numPartitions=4).select(F.col("id").cast("string").alias("id"), F.transform(
+        F.sequence(F.lit(0), F.lit(15)), lambda k: (F.xxhash64("id", k) % 1000 / 1000).cast("float")).alias("vector"))
+    trained = R.train_centroids(index, dim=16)
+    assert trained.converged and len(trained.counts) == 223 and trained.counts.sum() == 50_000 and trained.counts.min() > 0
+
+
 def test_recall_of_default_approximate_search(spark, sf001):
     rows = answers.approx_recall(spark, sf001).collect()
     assert rows and sum(r.recall for r in rows) / len(rows) >= 0.9

@@ -25,12 +25,14 @@ K1 = 1.2
 B = 0.75
 #: Rows of a folder of the index, on average.
 FOLDER_ROWS = 20_000_000
+ENTRIES = "token string, id string, n_tokens long, n long, folder int"
+WORDS = "token string, n_records long, most double, folder int"
 #: Sums of the same weights can differ by their order; so much is left as room in comparisons.
 ROUNDING = 1e-9
 
 
 class KeywordIndex(NamedTuple):
-    """A stored index: ``entries`` (token, id, n, n_tokens, n_records), ``words`` (token, n_records, most) and its totals."""
+    """A stored index: a word's count in each text, in how many texts it is and the most that its count adds to a score, and totals."""
 
     entries: DataFrame
     words: DataFrame
@@ -60,16 +62,15 @@ def write_keyword_index(index: DataFrame, path: str) -> None:
     Texts that are null or hold no word have no entries; the latter count as texts.
     """
     texts = index.where(F.col("content").isNotNull()).select("id", tokens(F.col("content")).alias("tokens"))
-    entries = reliable_checkpoint(texts.select("id", F.size("tokens").cast("long").alias("n_tokens"), F.explode("tokens").alias("token"))
-                                  .groupBy("token", "id", "n_tokens").agg(F.count("*").alias("n")))
-    n_texts, mean_tokens = texts.agg(F.count("*"), F.avg(F.size("tokens"))).first()
-    folders = entries.count() // FOLDER_ROWS + 1
-    words = reliable_checkpoint(entries.groupBy("token").agg(F.count("*").alias("n_records"), F.max(_weight(mean_tokens)).alias("most")))
-    placed = entries.join(words.drop("most"), "token").withColumn("folder", _folder(folders)).hint("rebalance", "folder")
-    placed.sortWithinPartitions("folder", "token").write.mode("overwrite").partitionBy("folder").parquet(f"{path}/entries")
-    words.withColumn("folder", _folder(folders)).hint("rebalance", "folder").write.mode("overwrite").partitionBy("folder").parquet(f"{path}/words")
-    totals = index.sparkSession.createDataFrame([(n_texts, mean_tokens, folders)], "texts long, mean_tokens double, folders int")
-    totals.write.mode("overwrite").parquet(f"{path}/totals")
+    totals = texts.agg(F.count("*").alias("texts"), F.avg(F.size("tokens")).alias("mean_tokens")).withColumn(
+        "folders", F.coalesce(F.floor(F.col("texts") * F.col("mean_tokens") / FOLDER_ROWS), F.lit(0)).cast("int") + 1).first()
+    entries = (texts.select("id", F.size("tokens").cast("long").alias("n_tokens"), F.explode("tokens").alias("token"))
+               .groupBy("token", "id", "n_tokens").agg(F.count("*").alias("n")).withColumn("folder", _folder(totals.folders)).hint("rebalance", "folder"))
+    entries.sortWithinPartitions("folder", "token").write.mode("overwrite").partitionBy("folder").parquet(f"{path}/entries")
+    stored = index.sparkSession.read.schema(ENTRIES).parquet(f"{path}/entries")
+    words = stored.groupBy("folder", "token").agg(F.count("*").alias("n_records"), F.max(_weight(totals.mean_tokens)).alias("most"))
+    words.write.mode("overwrite").partitionBy("folder").parquet(f"{path}/words")
+    index.sparkSession.createDataFrame([totals], "texts long, mean_tokens double, folders int").write.mode("overwrite").parquet(f"{path}/totals")
 
 
 def read_keyword_index(spark: SparkSession, path: str) -> KeywordIndex | None:
@@ -77,8 +78,7 @@ def read_keyword_index(spark: SparkSession, path: str) -> KeywordIndex | None:
     if not path_exists(spark, f"{path}/totals/_SUCCESS"):
         return None
     totals = spark.read.parquet(f"{path}/totals").first()
-    entries, words = (spark.read.schema(f"{columns}, folder int").parquet(f"{path}/{name}") for name, columns in (
-        ("entries", "token string, id string, n_tokens long, n long, n_records long"), ("words", "token string, n_records long, most double")))
+    entries, words = (spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in (("entries", ENTRIES), ("words", WORDS)))
     return KeywordIndex(entries, words, totals.texts, totals.mean_tokens or 0.0, totals.folders)
 
 

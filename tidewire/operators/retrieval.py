@@ -1,106 +1,98 @@
 """Nearest-neighbour retrieval over the vector index.
 
-Exact search never materialises question/record pairs: question vectors are
-shipped to every task in size-checked blocks, each index partition is scored
-with one NumPy matrix product, and only each partition's best ``k`` rows per
-question leave the task.  A ``row_number`` filter then picks the global top
-``k``; the optimizer applies it map-side before the shuffle as well.
-
-The approximate index is an inverted file: spherical k-means cells trained
-with Lloyd iterations (each iteration is one distributed pass that returns
-per-cell partial sums), records assigned to their nearest cell, and each
-question probing its nearest cells only.
+Questions and records are packed into blocks of vectors, one row each, and a block of
+questions meets a block of records by a common key.  Each such pair is one matrix product,
+of which only the best ``k`` records per question are passed on, so no pair of a question
+and a record is ever a row, and no question passes through the driver.  A few questions are
+broadcast, after a check of their size, and the index stays where it is; many are dealt out.
+
+The approximate index is an inverted file: spherical k-means cells trained with Lloyd
+iterations (each is one distributed pass that returns per-cell partial sums) from seeds
+drawn far apart, records assigned to their nearest cell, and each question meeting the
+records of its nearest cells only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+import warnings
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewire.operators.index import path_exists
 from tidewire.operators.models import EMBEDDING_DIM
+from tidewire.session import reliable_checkpoint
 
-# Questions per broadcast block: 4,096 x 1,536 doubles is 48 MiB.
-QUESTION_BLOCK = 4096
-HIT_SCHEMA = T.StructType([T.StructField("question_id", T.LongType()), T.StructField("id", T.StringType()),
-                           T.StructField("score", T.DoubleType())])
+#: Vectors in a block: 6 MiB for 1,536 numbers each.
+BLOCK_VECTORS = 1024
+#: Up to this size, all questions are sent to every executor.
+BROADCAST_BYTES = 64 << 20
+#: Records that meet one copy of all questions when there are more.
+SLOT_RECORDS = 65_536
+
+
+def _has_direction(dim: int, col: str = "vector") -> Column:
+    finite = F.forall(col, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    return F.coalesce((F.size(col) == dim) & finite & F.exists(col, lambda x: x != 0), F.lit(False))
 
 
 def usable_vectors(df: DataFrame, col: str = "vector", dim: int = EMBEDDING_DIM) -> DataFrame:
-    """Rows whose vector has the index dimension and a non-zero norm."""
-    v = F.col(col)
-    nonzero = F.exists(v, lambda x: x != 0)
-    return df.where(v.isNotNull() & (F.size(v) == dim) & nonzero)
+    """Rows whose vector has the index dimension, finite numbers and a non-zero norm."""
+    return df.where(_has_direction(dim, col))
+
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
-def _has_direction(dim: int) -> Column:
-    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    return F.coalesce((F.size("vector") == dim) & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    """The unit vectors of a column of lists of one length."""
+    return _unit(np.asarray(column.flatten()).reshape(len(column), -1))
 
-def _matrix(vectors) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=np.float64) for v in vectors]) if len(vectors) else np.zeros((0, 0))
 
+def _vector_blocks(vectors: DataFrame) -> DataFrame:
+    """Rows of ``key``, ``id`` and ``vector`` packed into blocks: a key, its ids and their vectors as one matrix."""
+    kind = vectors.schema["id"].dataType.simpleString()
 
-def _question_blocks(questions: DataFrame, block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Question ids and unit vectors, block by block (each block is bounded)."""
-    ordered = questions.select("question_id", "vector").orderBy("question_id")
-    total = ordered.count()
-    for start in range(0, total, block):
-        rows = ordered.offset(start).limit(block).collect()
-        ids = np.array([r.question_id for r in rows], dtype=np.int64)
-        mat = _matrix([r.vector for r in rows])
-        yield ids, mat / np.linalg.norm(mat, axis=1, keepdims=True)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by("key")
+            keys = np.asarray(batch.column(0))
+            edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+            for first, end in zip(edges[:-1], edges[1:], strict=True):
+                for start in range(first, end, BLOCK_VECTORS):
+                    part = batch.slice(start, min(BLOCK_VECTORS, end - start))
+                    yield pa.record_batch([pa.array(keys[start:start + 1]), pa.array([part.column(1).to_pylist()], pa.list_(part.schema.field(1).type)),
+                                           pa.array([np.asarray(part.column(2).flatten(), dtype=np.float32).tobytes()])], ["key", "ids", "matrix"])
+
+    return vectors.select(F.col("key").cast("int"), "id", F.col("vector").cast("array<float>")).mapInArrow(pack, f"key int, ids array<{kind}>, matrix binary")
 
 
 # Matrix products round differently by row, so scores this close are computed again, one by one.
 SCORE_ROUNDING = 1e-9
 
 
-def _partition_topk(ids: np.ndarray, records: np.ndarray, qids: np.ndarray, questions: np.ndarray, k: int) -> pd.DataFrame:
+def _block_topk(ids: np.ndarray, records: np.ndarray, qids: list, questions: np.ndarray, k: int) -> list[tuple]:
     """Best ``k`` records (unit rows) for each question (unit rows), ties by id.
 
     Whatever comes within rounding of the k-th score is scored again in one fixed order
     of summation, so equal vectors have equal scores and rank by id.
     """
-    found = []
-    if len(ids):
-        scores = records @ questions.T
-        for j, question in enumerate(qids):
-            least = np.partition(scores[:, j], -min(k, len(ids)))[-min(k, len(ids))]
-            near = np.flatnonzero(scores[:, j] >= least - SCORE_ROUNDING)
-            again = sorted((-float(np.sum(records[row] * questions[j])), ids[row]) for row in near)
-            found += [(question, ident, -score) for score, ident in again[:k]]
-    return pd.DataFrame(found, columns=["question_id", "id", "score"])
-
-
-def _score_kernel(qids: np.ndarray, qmat: np.ndarray, k: int, cells_by_question=None):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            mat = _matrix(pdf["vector"].tolist())
-            mat = mat / np.linalg.norm(mat, axis=1, keepdims=True)
-            ids = pdf["id"].to_numpy(dtype=object)
-            if cells_by_question is None:
-                yield _partition_topk(ids, mat, qids, qmat, k)
-                continue
-            cells = pdf["cell"].to_numpy()
-            for cell in np.unique(cells):
-                probing = cells_by_question.get(int(cell))
-                if probing is None:
-                    continue
-                rows = cells == cell
-                sub_q = np.array(probing, dtype=np.int64)
-                pos = np.searchsorted(qids, sub_q)
-                yield _partition_topk(ids[rows], mat[rows], sub_q, qmat[pos], k)
-    return run
+    found, scores = [], records @ questions.T
+    for j, question in enumerate(qids):
+        least = np.partition(scores[:, j], -min(k, len(ids)))[-min(k, len(ids))]
+        near = np.flatnonzero(scores[:, j] >= least - SCORE_ROUNDING)
+        again = sorted((-float(np.sum(records[row] * questions[j])), ids[row]) for row in near)
+        found += [(question, ident, -score) for score, ident in again[:k]]
+    return found
 
 
 def _global_topk(hits: DataFrame, k: int) -> DataFrame:
@@ -109,162 +101,194 @@ def _global_topk(hits: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("question_id", F.col("rank").cast("int"), "id", "score")
 
 
-def cosine_topk(index: DataFrame, questions: DataFrame, k: int = 3, dim: int = EMBEDDING_DIM,
-                block: int = QUESTION_BLOCK) -> DataFrame:
-    """Exact cosine top-k per question over every usable index record."""
+def _nearest(records: DataFrame, questions: DataFrame, k: int, broadcast: bool) -> DataFrame:
+    """The best ``k`` records for each question among those with a ``key`` of the question's."""
+    asked = _vector_blocks(questions).select("key", F.col("ids").alias("asked_ids"), F.col("matrix").alias("asked"))
+    met = _vector_blocks(records).join(F.broadcast(asked) if broadcast else asked, "key").select("ids", "matrix", "asked_ids", "asked")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, matrix, asked_ids, asked in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                vectors = [_unit(np.frombuffer(data, dtype=np.float32).reshape(len(of), -1)) for data, of in ((matrix, ids), (asked, asked_ids))]
+                found = _block_topk(np.array(ids, dtype=object), vectors[0], asked_ids, vectors[1], k)
+                yield pa.RecordBatch.from_pandas(pd.DataFrame(found, columns=["question_id", "id", "score"]), preserve_index=False)
+
+    kinds = {name: df.schema["id"].dataType.simpleString() for name, df in (("question_id", questions), ("id", records))}
+    return _global_topk(met.mapInArrow(score, f"question_id {kinds['question_id']}, id {kinds['id']}, score double"), k)
+
+
+def cosine_topk(index: DataFrame, questions: DataFrame, k: int = 3, dim: int = EMBEDDING_DIM) -> DataFrame:
+    """Exact cosine top-k per question over every usable index record; the index is read once."""
     records = usable_vectors(index.select("id", "vector"), dim=dim)
-    asked = usable_vectors(questions.select("question_id", "vector"), dim=dim)
-    parts = []
-    for qids, qmat in _question_blocks(asked, block):
-        parts.append(records.mapInPandas(_score_kernel(qids, qmat, k), HIT_SCHEMA))
-    if not parts:
-        return index.sparkSession.createDataFrame([], "question_id bigint, rank int, id string, score double")
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
-    return _global_topk(hits, k)
+    asked = usable_vectors(questions.select(F.col("question_id").alias("id"), "vector"), dim=dim)
+    broadcast = asked.count() * dim * 4 <= BROADCAST_BYTES
+    slots = 1 if broadcast else math.ceil(index.count() / SLOT_RECORDS)
+    # All records of a task have one slot, so that they fill their blocks; every slot has a copy of all questions.
+    records = records.withColumn("key", F.pmod(F.spark_partition_id(), F.lit(slots)))
+    return _nearest(records, asked.withColumn("key", F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))), k, broadcast)
 
 
 # ---------------------------------------------------------------- inverted file
 
-def _unit_rows(pdf: pd.DataFrame) -> np.ndarray:
-    mat = _matrix(pdf["vector"].tolist())
-    return mat / np.linalg.norm(mat, axis=1, keepdims=True)
+MIN_CELLS, MAX_CELLS = 48, 4096
+#: Passes that draw seeds, and how many each draws for every cell.
+SEED_TURNS, SEEDS_PER_CELL = 2, 2
+#: Training may end when no record is nearer to another cell's centroid than to its own by more than this.
+SLACK = 0.0005
+#: Iterations that look for a division without any slack.
+EXACT_TURNS = 50
+
+
+class CellTraining(NamedTuple):
+    """Unit centroids, their cells' sizes, and by how much a record can be nearer to another cell than to its own.
+
+    ``slack`` is 0 when every centroid is the mean of exactly the records nearest to it.
+    """
+
+    centroids: np.ndarray
+    counts: np.ndarray
+    slack: float
+
+    @property
+    def converged(self) -> bool:
+        return self.slack <= SLACK
+
 
+def cells_for(records: int) -> int:
+    """How many cells an index of so many records has: about as many as records in each."""
+    return min(max(MIN_CELLS, math.isqrt(records)), MAX_CELLS)
 
-def _initial_centroids(records: DataFrame, cells: int) -> np.ndarray:
-    """Deterministic start: the records with the smallest id hashes (distinct vectors first)."""
-    picked = (records.withColumn("_h", F.xxhash64("vector")).dropDuplicates(["_h"])
-              .orderBy(F.xxhash64("id"), "id").limit(cells).select("vector").collect())
-    mat = _matrix([r.vector for r in picked])
-    mat = mat / np.linalg.norm(mat, axis=1, keepdims=True)
-    if len(mat) < cells:
-        mat = np.vstack([mat, np.tile(mat[:1], (cells - len(mat), 1))])
-    return mat
 
+def _pass(records: DataFrame, per_batch: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    return records.mapInArrow(lambda batches: (per_batch(batch) for batch in batches if batch.num_rows), schema)
 
-def train_centroids(index: DataFrame, cells: int = 48, dim: int = EMBEDDING_DIM,
-                    max_iter: int = 100) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means by Lloyd iterations until assignments stop changing.
 
-    Each iteration scores every record against the previous and the current
-    centroids in one pass and returns only per-cell partial sums (cells x dim
-    numbers per task); the fixed point is reached when no record changes cell,
-    at which point every centroid is the unit mean of its members.  An index that
-    does not get there within ``max_iter`` iterations raises an error.
-    Returns (centroids, member counts).
+def _seeds(records: DataFrame, cells: int, total: int) -> np.ndarray:
+    """Centroids to begin with, far apart: in a few passes, records are drawn by their distance from those drawn before.
+
+    Of all that were drawn, the one farthest from the chosen ones is chosen next.
+    """
+    drawn = _matrix(pa.array([records.first().vector]))
+    far = float(total)
+    for turn in range(SEED_TURNS):
+        def draw(batch: pa.RecordBatch, drawn=drawn, far=far, turn=turn) -> pa.RecordBatch:
+            unit = _matrix(batch.column(1))
+            distance = np.maximum(1 - (unit @ drawn.T).max(axis=1), 0)
+            chance = np.asarray(batch.column(2 + turn)) % (1 << 30) / (1 << 30)
+            picked = np.flatnonzero((distance > 1e-9) & (chance < SEEDS_PER_CELL * cells * distance / max(far, 1e-300)))
+            return pa.record_batch([pa.array([float(distance.sum())]), pa.array([list(map(list, unit[picked]))], pa.list_(pa.list_(pa.float64())))], ["far", "drawn"])
+
+        marked = records.select("id", "vector", *[F.xxhash64("id", F.lit(k)).alias(f"chance{k}") for k in range(SEED_TURNS)])
+        found = _pass(marked, draw, "far double, drawn array<array<double>>").collect()
+        far = sum(row.far for row in found)
+        drawn = np.unique(np.vstack([drawn, *[row.drawn for row in found if row.drawn]]), axis=0)
+
+    chosen, distance = [0], np.full(len(drawn), np.inf)
+    while len(chosen) < min(cells, len(drawn)):
+        distance = np.minimum(distance, 1 - drawn @ drawn[chosen[-1]])
+        distance[chosen] = -1
+        chosen.append(int(np.argmax(distance)))
+    # An index with fewer different vectors leaves cells empty.
+    return drawn[chosen + chosen[:1] * (cells - len(chosen))]
+
+
+def train_centroids(index: DataFrame, cells: int | None = None, dim: int = EMBEDDING_DIM, max_turns: int = 200) -> CellTraining:
+    """Spherical k-means over all usable records, by Lloyd iterations.
+
+    Each iteration scores every record against the previous and the current centroids in one
+    pass and returns only per-cell partial sums.  It ends when no record changes cell, or after EXACT_TURNS
+    when those that do are hardly nearer to their new cell.  Training that gets to neither is returned with a warning.
     """
-    records = usable_vectors(index.select("id", "vector"), dim=dim).cache()
     spark = index.sparkSession
-    current = _initial_centroids(records, cells)
-    previous = current
+    records = usable_vectors(index.select("id", "vector"), dim=dim).cache()
+    total = records.count()
+    cells = cells or cells_for(total)
+    if not total:
+        return CellTraining(np.tile(np.eye(1, dim), (cells, 1)), np.zeros(cells, dtype=np.int64), 0.0)
+    current = previous = _seeds(records, cells, total)
     counts = np.zeros(cells, dtype=np.int64)
-    for iteration in range(max_iter):
-        cur_b = spark.sparkContext.broadcast(current)
-        prev_b = spark.sparkContext.broadcast(previous)
-
-        def partial_sums(batches, cur_b=cur_b, prev_b=prev_b):
-            cur, prev = cur_b.value, prev_b.value
-            # Per cell: members, members that changed their cell, then the sum of their vectors.
-            sums = np.zeros((len(cur), 2 + cur.shape[1]))
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                unit = _unit_rows(pdf)
-                now = np.argmax(unit @ cur.T, axis=1)
-                before = np.argmax(unit @ prev.T, axis=1)
-                np.add.at(sums, now, np.column_stack([np.ones(len(unit)), now != before, unit]))
-            yield pd.DataFrame({"cell": np.arange(len(cur), dtype=np.int32), "total": list(sums)})
-
-        # Sum the per-task partial vectors element-wise in Spark, so the driver
-        # receives cells x dims numbers however many partitions there are.
-        sums = (records.mapInPandas(partial_sums, "cell int, total array<double>")
-                .select("cell", F.posexplode("total").alias("d", "x"))
-                .groupBy("cell", "d").agg(F.sum("x").alias("x")).collect())
-        cur_b.unpersist()
-        prev_b.unpersist()
-        totals = np.zeros((cells, 2 + current.shape[1]))
-        for r in sums:
-            totals[r.cell, r.d] = r.x
-        counts, changed, totals = totals[:, 0].astype(np.int64), totals[:, 1].sum(), totals[:, 2:]
-        if changed == 0 and iteration > 0:
+    for turn in range(max_turns):
+        sent = spark.sparkContext.broadcast((current, previous))
+
+        def partial_sums(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            now, before = sent.value
+            # Per cell: members, the greatest gain of a record by moving there, then the sum of the members.
+            sums, gains = np.zeros((len(now), 1 + now.shape[1])), np.zeros(len(now))
+            for batch in batches:
+                unit = _matrix(batch.column(1))
+                scores, rows = unit @ now.T, np.arange(len(unit))
+                cell = np.argmax(scores, axis=1)
+                np.maximum.at(gains, cell, scores[rows, cell] - scores[rows, np.argmax(unit @ before.T, axis=1)])
+                order = np.argsort(cell, kind="stable")
+                at = np.flatnonzero(np.diff(cell[order], prepend=-1))
+                sums[cell[order][at]] += np.add.reduceat(np.column_stack([np.ones(len(unit)), unit])[order], at) if len(at) else 0
+            yield pa.record_batch([pa.array(np.arange(len(now), dtype=np.int32)), pa.array(gains), pa.array(list(sums))], ["cell", "gain", "total"])
+
+        # The per-task sums are added up by Spark, so the driver receives one row per cell and dimension.
+        found = records.mapInArrow(partial_sums, "cell int, gain double, total array<double>")
+        rows = (found.select("cell", "gain", F.posexplode("total").alias("d", "x")).groupBy("cell", "d")
+                .agg(F.max("gain").alias("gain"), F.sum("x").alias("x")).collect())
+        sent.unpersist()
+        totals, slack = np.zeros((cells, 1 + dim)), max(row.gain for row in rows)
+        for row in rows:
+            totals[row.cell, row.d] = row.x
+        if turn and (slack == 0 or turn >= EXACT_TURNS and slack <= SLACK):
             break
-        new = current.copy()
-        for c in range(cells):
-            norm = np.linalg.norm(totals[c])
-            if counts[c] > 0 and norm > 0:
-                new[c] = totals[c] / norm
-        previous, current = current, new
+        counts, norms = totals[:, 0].astype(np.int64), np.linalg.norm(totals[:, 1:], axis=1, keepdims=True)
+        previous, current = current, np.where(norms > 0, totals[:, 1:] / np.where(norms > 0, norms, 1), current)
     else:
-        records.unpersist()
-        raise RuntimeError(f"records still change cells after {max_iter} iterations")
+        warnings.warn(f"after {max_turns} iterations, records are still up to {slack:.2g} nearer to other cells than to their own", stacklevel=2)
     records.unpersist()
-    return current, counts
+    # The records' cells are those nearest by the previous centroids, of which the current ones are the means;
+    # without slack, they are nearest by the current ones too.
+    return CellTraining(previous if slack else current, counts, float(slack))
 
 
-def centroid_table(spark: SparkSession, centroids: np.ndarray, counts: np.ndarray) -> DataFrame:
-    rows = [(int(i), [float(x) for x in c.astype(np.float32)], int(n)) for i, (c, n) in
-            enumerate(zip(centroids, counts))]
+def centroid_table(spark: SparkSession, trained: CellTraining) -> DataFrame:
+    rows = [(k, centroid.tolist(), int(n)) for k, (centroid, n) in enumerate(zip(trained.centroids.astype(np.float32), trained.counts, strict=True))]
     return spark.createDataFrame(rows, "cell int, centroid array<float>, n_members bigint")
 
 
-def assign_cells(index: DataFrame, centroids: np.ndarray, dim: int = EMBEDDING_DIM) -> DataFrame:
-    """Each usable record with the cell whose centroid has the highest cosine (ties to the smaller cell)."""
-    spark = index.sparkSession
-    cent_b = spark.sparkContext.broadcast(centroids)
-    records = usable_vectors(index, dim=dim)
-    schema = T.StructType(records.schema.fields + [T.StructField("cell", T.IntegerType())])
+def _with_nearest(vectors: DataFrame, centroids: np.ndarray, name: str, choose: Callable[[np.ndarray], list | np.ndarray], kind: str) -> DataFrame:
+    """Rows with a ``vector`` and what ``choose`` makes of its cosines with all centroids."""
+    sent = vectors.sparkSession.sparkContext.broadcast(centroids)
+    at = vectors.columns.index("vector")
 
-    def assign(batches):
-        cent = cent_b.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            yield pdf.assign(cell=np.argmax(_unit_rows(pdf) @ cent.T, axis=1).astype(np.int32))
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.append_column(name, pa.array(choose(_matrix(batch.column(at)) @ sent.value.T)))
 
-    return records.mapInPandas(assign, schema)
+    return vectors.mapInArrow(assign, T.StructType([*vectors.schema.fields, T.StructField(name, T._parse_datatype_string(kind))]))
 
 
-def with_cells(index: DataFrame, centroids: np.ndarray, dim: int = EMBEDDING_DIM) -> DataFrame:
-    """Every record with its cell; null when its vector has no direction or another dimension."""
-    marked = index.withColumn("_usable", _has_direction(dim))
-    placed = assign_cells(marked.where("_usable").drop("_usable"), centroids, dim)
-    return placed.unionByName(marked.where("NOT _usable").drop("_usable").withColumn("cell", F.lit(None).cast("int")))
+def assign_cells(index: DataFrame, centroids: np.ndarray, dim: int = EMBEDDING_DIM) -> DataFrame:
+    """Each usable record with the cell whose centroid has the highest cosine (ties to the smaller cell)."""
+    return _with_nearest(usable_vectors(index, dim=dim), centroids, "cell", lambda scores: np.argmax(scores, axis=1).astype(np.int32), "int")
 
 
-def probe_cells(qmat: np.ndarray, centroids: np.ndarray, counts: np.ndarray, nprobe: int, k: int) -> list:
-    """Cells each question probes: its ``nprobe`` nearest, extended until ``k`` candidates exist."""
-    probes = []
-    order = np.argsort(-(qmat @ centroids.T), axis=1, kind="stable")
-    for row in order:
-        chosen, have = [], 0
-        for cell in row:
-            if len(chosen) >= nprobe and have >= k:
-                break
-            if counts[cell] == 0:
-                continue
-            chosen.append(int(cell))
-            have += int(counts[cell])
-        probes.append(chosen)
-    return probes
+def with_cells(index: DataFrame, centroids: np.ndarray, dim: int = EMBEDDING_DIM) -> DataFrame:
+    """Every record with its cell; null when its vector has no direction or another dimension."""
+    rest = index.where(~_has_direction(dim)).withColumn("cell", F.lit(None).cast("int"))
+    return assign_cells(index, centroids, dim).unionByName(rest)
 
 
 class CellIndex(NamedTuple):
-    """A stored inverted-file index: records partitioned by cell, unit centroids and the cells' sizes."""
+    """A stored inverted-file index: records partitioned by cell, and the training that they are divided by."""
 
     records: DataFrame
-    centroids: np.ndarray
-    counts: np.ndarray
+    trained: CellTraining
 
 
-def write_cell_index(index: DataFrame, path: str, cells: int = 48, dim: int = EMBEDDING_DIM) -> None:
+def write_cell_index(index: DataFrame, path: str, cells: int | None = None, dim: int = EMBEDDING_DIM) -> None:
     """Train the cells and store all records by cell, with the centroids that they belong to.
 
     The centroids are written last: an index without them is not complete.
     """
-    centroids, counts = train_centroids(index.where(_has_direction(dim)), cells, dim)
-    with_cells(index, centroids, dim).hint("rebalance", "cell").write.mode("overwrite").partitionBy("cell").parquet(f"{path}/records")
-    centroid_table(index.sparkSession, centroids, counts).write.mode("overwrite").parquet(f"{path}/centroids")
+    trained = train_centroids(index, cells, dim)
+    with_cells(index, trained.centroids, dim).hint("rebalance", "cell").write.mode("overwrite").partitionBy("cell").parquet(f"{path}/records")
+    table = centroid_table(index.sparkSession, trained).withColumn("slack", F.lit(trained.slack))
+    table.write.mode("overwrite").parquet(f"{path}/centroids")
 
 
 def read_cell_index(spark: SparkSession, path: str) -> CellIndex | None:
@@ -272,27 +296,34 @@ def read_cell_index(spark: SparkSession, path: str) -> CellIndex | None:
     if not path_exists(spark, f"{path}/centroids/_SUCCESS"):
         return None
     cells = spark.read.parquet(f"{path}/centroids").orderBy("cell").collect()
-    return CellIndex(spark.read.parquet(f"{path}/records"), _matrix([c.centroid for c in cells]), np.array([c.n_members for c in cells]))
-
-
-def approx_topk(stored: CellIndex, questions: DataFrame, k: int = 3, nprobe: int = 16, dim: int = EMBEDDING_DIM,
-                block: int = QUESTION_BLOCK) -> DataFrame:
-    """Inverted-file top-k: only the partitions of cells that a question probes are read and scored."""
-    asked = usable_vectors(questions.select("question_id", "vector"), dim=dim)
-    parts = []
-    for qids, qmat in _question_blocks(asked, block):
-        by_cell: dict[int, list[int]] = {}
-        for q, cells_q in zip(qids, probe_cells(qmat, stored.centroids, stored.counts, nprobe, k)):
-            for c in cells_q:
-                by_cell.setdefault(c, []).append(int(q))
-        probed = stored.records.where(F.col("cell").isin(sorted(by_cell))).select("id", "vector", "cell")
-        parts.append(probed.mapInPandas(_score_kernel(qids, qmat, k, by_cell), HIT_SCHEMA))
-    if not parts:
-        return questions.sparkSession.createDataFrame([], "question_id bigint, rank int, id string, score double")
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
-    return _global_topk(hits, k)
+    trained = CellTraining(np.array([c.centroid for c in cells], dtype=np.float64), np.array([c.n_members for c in cells]), cells[0].slack)
+    return CellIndex(spark.read.parquet(f"{path}/records"), trained)
+
+
+def probe_cells(scores: np.ndarray, counts: np.ndarray, nprobe: int, k: int) -> list[list[int]]:
+    """Cells that each question probes: its ``nprobe`` nearest with members, and more until ``k`` records are in them."""
+    order = np.argsort(-scores, axis=1, kind="stable")
+    probes = []
+    for row in order:
+        row = row[counts[row] > 0]
+        enough = int(np.searchsorted(np.cumsum(counts[row]), k)) + 1
+        probes.append(row[:max(nprobe, enough)].tolist())
+    return probes
+
+
+def approx_topk(stored: CellIndex, questions: DataFrame, k: int = 3, nprobe: int | None = None, dim: int = EMBEDDING_DIM) -> DataFrame:
+    """Inverted-file top-k: only the partitions of cells that a question probes are read and scored.
+
+    A question probes a third of the cells unless ``nprobe`` says otherwise.
+    """
+    trained = stored.trained
+    nprobe = nprobe or math.ceil(len(trained.counts) / 3)
+    asked = usable_vectors(questions.select(F.col("question_id").alias("id"), "vector"), dim=dim)
+    probing = _with_nearest(asked, trained.centroids, "cells", lambda scores: pa.array(probe_cells(scores, trained.counts, nprobe, k), pa.list_(pa.int32())), "array<int>")
+    probing = reliable_checkpoint(probing.select("id", "vector", F.explode("cells").alias("key")))
+    probed = {row.key: row["count"] for row in probing.groupBy("key").count().collect()}
+    records = stored.records.where(F.col("cell").isin(sorted(probed))).select(F.col("cell").alias("key"), "id", "vector")
+    return _nearest(records, probing.repartition("key"), k, sum(probed.values()) * dim * 4 <= BROADCAST_BYTES)
 
 
 def recall_at_k(approx: DataFrame, exact: DataFrame) -> DataFrame:

@@ -43,11 +43,10 @@ def cosine_topk(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
 
 
 def ivf_centroids(spark: SparkSession, base: str, cells: int = 48) -> DataFrame:
-    centroids, counts = R.train_centroids(_index(spark, base), cells)
-    return R.centroid_table(spark, centroids, counts)
+    return R.centroid_table(spark, R.train_centroids(_index(spark, base), cells))
 
 
-def cell_index(spark: SparkSession, base: str, path: str | None = None, cells: int = 48) -> R.CellIndex:
+def cell_index(spark: SparkSession, base: str, path: str | None = None, cells: int | None = None) -> R.CellIndex:
     """The inverted-file index stored at ``path``; it is trained and written only where there is none yet."""
     path = path or scratch_path(spark, "cell-index")
     stored = R.read_cell_index(spark, path)
@@ -57,7 +56,7 @@ def cell_index(spark: SparkSession, base: str, path: str | None = None, cells: i
     return stored
 
 
-def approx_topk(spark: SparkSession, base: str, k: int = 3, nprobe: int = 16, path: str | None = None) -> DataFrame:
+def approx_topk(spark: SparkSession, base: str, k: int = 3, nprobe: int | None = None, path: str | None = None) -> DataFrame:
     """Approximate search in the index stored at ``path``; without a path, one is built for this search."""
     return R.approx_topk(cell_index(spark, base, path), _questions(spark, base), k, nprobe)
 
@@ -79,7 +78,8 @@ def stored_keyword_index(spark: SparkSession, base: str, path: str | None = None
 
 def keyword_index(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Every word of every indexed text: how often it occurs there, how long the text is and how many texts hold the word."""
-    return stored_keyword_index(spark, base, path).entries.select("token", "id", "n", "n_tokens", "n_records")
+    stored = stored_keyword_index(spark, base, path)
+    return stored.entries.join(stored.words, ["folder", "token"]).select("token", "id", "n", "n_tokens", "n_records")
 
 
 def keyword_topk(spark: SparkSession, base: str, k: int = 3, path: str | None = None) -> DataFrame:
@@ -92,7 +92,7 @@ def hybrid_topk(spark: SparkSession, base: str, k: int = 3, depth: int = 50, pat
     return R.fused_topk([cosine_topk(spark, base, depth), keyword_topk(spark, base, depth, path)], k)
 
 
-def index_records_with_cells(spark: SparkSession, base: str, cells: int = 48) -> DataFrame:
+def index_records_with_cells(spark: SparkSession, base: str, cells: int | None = None) -> DataFrame:
     """The stored index: every record with its cell, by which it is partitioned."""
     return cell_index(spark, base, cells=cells).records.select("id", "cell", "content", "meta", "vector")
 
