@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def _replayed(stored, updates):
     return report
 
 
-def test_write_report_equals_a_replay_and_is_published_once(spark, tmp_path):
+def test_write_report_equals_a_replay_and_is_applied_once(spark, tmp_path):
     draw = random.Random(5)
     updates = [(batch, pos, draw.choice(["upload", "mergeOrUpload", "delete"]), draw.choice(["a", "b", "c", "d", None]), "t", "{}",
                 draw.choice([[1.0], [1.0], None])) for batch in [3, 999, 1000, 1001, 2500, 7000] for pos in range(6)]
@@ -61,12 +62,16 @@ def test_write_report_equals_a_replay_and_is_published_once(spark, tmp_path):
     assert found == _replayed(["a", "z"], updates)
 
     root = str(tmp_path / "index")
-    IX.publish_changes(index, lambda stored: index, root, 0)
-    first = IX.publish_updates(writes.where("batch_id < 1001"), root, 1, 1).collect()
-    again = IX.publish_updates(writes, root, 2, 1)
+    IX.store_changes(index, lambda stored: index, f"{root}/index")
+    # The first run is stopped when its changes were written and its report was not.
+    IX.store_updates(writes.where("batch_id < 1001"), root, 1, 1)
+    shutil.rmtree(f"{root}/reports")
+    first = IX.store_updates(writes.where("batch_id < 1001"), root, 1, 1).collect()
+    again = IX.store_updates(writes, root, 2, 1)
+    assert sorted(IX.store_updates(writes, root, 1, 1).collect()) == sorted(first)
     assert {r.batch_id for r in first} == {3, 999, 1000} and {r.batch_id for r in again.collect()} == {1001, 2500, 7000}
     assert {r[0]: list(r[1:]) for r in first + again.collect()} == found
-    assert IX.read_latest(spark, root).count() == found[7000][-1]
+    assert IX.read_stored(spark, f"{root}/index").count() == found[7000][-1]
 
 
 def test_report_ends_with_the_size_of_the_updated_index(spark, sf001):

@@ -87,25 +87,29 @@ def test_document_store_policies(spark, tmp_path):
     import pytest
     store = str(tmp_path / "store")
     docs = spark.createDataFrame([("a", "x"), ("b", "y")], "id string, content string")
-    assert IX.write_document_store(docs, store, 1) == 2
+    assert IX.write_document_store(docs, store) == 2
     with pytest.raises(IX.DuplicateDocumentError):
-        IX.write_document_store(spark.createDataFrame([("b", "z")], "id string, content string"), store, 2)
-    assert IX.write_document_store(spark.createDataFrame([("b", "z")], "id string, content string"), store, 2,
+        IX.write_document_store(spark.createDataFrame([("b", "z")], "id string, content string"), store)
+    assert IX.write_document_store(spark.createDataFrame([("b", "z")], "id string, content string"), store,
                                    overwrite=True) == 1
-    latest = {r.id: r.content for r in IX.read_latest(spark, store).collect()}
+    latest = {r.id: r.content for r in IX.read_stored(spark, store).collect()}
     assert latest == {"a": "x", "b": "z"}
-    assert IX.index_versions(spark, store) == [1, 2]
 
 
-def test_a_small_change_rewrites_its_bucket_only(spark, tmp_path):
-    root = str(tmp_path / "table")
+def test_a_small_change_rewrites_its_partition_only(spark, tmp_path):
+    path = str(tmp_path / "table")
+    files = lambda: {os.path.join(folder, name) for folder, _, names in os.walk(path) for name in names if name.startswith("part-")}
     rows = spark.range(1000).select(F.col("id").cast("string").alias("id"), F.lit("old").alias("content"))
-    IX.publish_changes(rows, lambda stored: rows, root, 0, buckets=16)
+    IX.store_changes(rows, lambda stored: rows, path, buckets=16)
+    before = files()
     one = rows.where("id = '7'").withColumn("content", F.lit("new"))
-    IX.publish_changes(one, lambda stored: stored.where("id <> '7'").unionByName(one), root, 1)
-    assert len([name for name in os.listdir(f"{root}/rows/version=1") if name.startswith("hash_bucket=")]) == 1
-    latest = IX.read_latest(spark, root)
-    assert latest.count() == 1000 and [r.id for r in latest.where("content = 'new'").collect()] == ["7"]
-    # All rows of every bucket deleted: the table is empty, not missing.
-    IX.publish_changes(rows, lambda stored: stored.limit(0), root, 2)
-    assert IX.read_latest(spark, root).count() == 0 and IX.read_latest(spark, root, before=2).count() == 1000
+    for _ in range(2):
+        IX.store_changes(one, lambda stored: stored.where("id <> '7'").unionByName(one), path, buckets=16)
+        assert len({os.path.dirname(name) for name in before - files()}) == 1
+        stored = IX.read_stored(spark, path)
+        assert stored.count() == 1000 and [r.id for r in stored.where("content = 'new'").collect()] == ["7"]
+    # All rows of every partition deleted: the table is empty, not missing.
+    IX.store_changes(rows, lambda stored: stored.limit(0), path, buckets=16)
+    assert IX.read_stored(spark, path).count() == 0 and IX.read_stored(spark, str(tmp_path / "none")) is None
+    IX.store_changes(one, lambda stored: stored.unionByName(one), path, buckets=16)
+    assert [r.id for r in IX.read_stored(spark, path).collect()] == ["7"]

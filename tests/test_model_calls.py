@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tidewire.operators.index import read_latest
+from tidewire.operators.index import read_stored
 from tidewire.operators.models import HashingEmbedder
 from tidewire.plans import answers, indexing
 from tidewire.sources.tables import load
@@ -34,8 +34,8 @@ def embedder(tmp_path):
 
 def test_document_store_embeds_each_text_once(spark, sf001, tmp_path, embedder):
     store = str(tmp_path / "store")
-    indexing.write_corpus(spark, sf001, store, 0, embedder=embedder)
-    assert embedder.texts() == read_latest(spark, store).select("content").distinct().count() > 0
+    indexing.write_corpus(spark, sf001, store, embedder=embedder)
+    assert embedder.texts() == read_stored(spark, store).select("content").distinct().count() > 0
 
 
 def test_answers_embed_each_question_once(spark, sf001, embedder):

@@ -159,7 +159,7 @@ def test_article_index_stream_keeps_latest_versions(spark, sf001, tmp_path):
         .option("recursiveFileLookup", "true").parquet(f"{staging}/news_lines")
     index_path = str(tmp_path / "index")
     S.start_index_articles(stream, index_path, str(tmp_path / "ckpt")).awaitTermination()
-    got = {(r.source_id, r.content) for r in IX.read_latest(spark, index_path).collect()}
+    got = {(r.source_id, r.content) for r in IX.read_stored(spark, index_path, "source_id").collect()}
     expected = {(r.source_id, r.content) for r in indexing.index_articles(spark, sf001).collect()}
     assert got == expected
 

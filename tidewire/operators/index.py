@@ -12,7 +12,7 @@ import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -227,128 +227,94 @@ def upload_payloads(records: DataFrame, batch_size: int = 24, transport=None) ->
     return payloads.mapInPandas(send, schema)
 
 
-# ------------------------------------------------------------------ versioned index folders
+# ------------------------------------------------------------------ stored tables
 
-def _fs(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+#: Partitions of a stored table; all its writers use one number.
+BUCKETS = 256
 
 
-def path_exists(spark, path: str) -> bool:
-    _, folder, fs = _fs(spark, path)
-    return fs.exists(folder)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
-def index_versions(spark, root: str) -> list[int]:
-    """Committed versions under ``root`` (folders ``version=<n>`` holding a success marker)."""
-    jvm, path, fs = _fs(spark, root)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _contents(spark, root: str, before: int | None = None) -> list:
-    """Which write holds each bucket of the newest version (older than ``before``); one more row holds the schema."""
-    versions = [v for v in index_versions(spark, root) if before is None or v < before]
-    return spark.read.parquet(f"{root}/version={versions[-1]}").collect() if versions else []
-
-
-def _read_buckets(spark, root: str, contents: list, wanted: set[int] | None = None) -> DataFrame | None:
-    if not contents:
+def _partitions(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows of a stored table with their ``bucket``; one in each partition has no key."""
+    if not path_exists(spark, path):
         return None
-    schema = T.StructType.fromJson(json.loads(next(c.schema for c in contents if c.bucket is None)))
-    paths = [f"{root}/rows/version={c.written}/hash_bucket={c.bucket}" for c in contents
-             if c.bucket is not None and (wanted is None or c.bucket in wanted)]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return spark.read.parquet(path) if any(entry.getPath().getName().startswith("bucket=") for entry in found) else None
 
 
-def read_latest(spark, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version (optionally older than ``before``); readers never see partial writes."""
-    return _read_buckets(spark, root, _contents(spark, root, before))
+def read_stored(spark: SparkSession, path: str, key: str = "id") -> DataFrame | None:
+    """The rows of a table that ``store_changes`` wrote, or None where there is none."""
+    stored = _partitions(spark, path)
+    return None if stored is None else stored.where(F.col(key).isNotNull()).drop("bucket")
 
 
-def publish_changes(changed: DataFrame, merge: Callable[[DataFrame | None], DataFrame], root: str, version: int,
-                    key: str = "id", buckets: int = 256) -> None:
-    """Publish a version that differs from the last one in rows with the keys of ``changed``.
+def store_changes(changed: DataFrame, merge: Callable[[DataFrame | None], DataFrame], path: str, key: str = "id", buckets: int = BUCKETS) -> None:
+    """Change a stored table in the rows with the keys of ``changed``, by Spark's overwriting of single partitions.
 
-    Rows lie in hash buckets of ``key``.  ``merge`` gets the stored rows of the buckets that the keys
-    fall in (None in a new table) and returns what these buckets hold from now on; the others are not
-    read or rewritten.  The first version sets the number of buckets: let one be what a small change
-    may rewrite.  A version is published by its list of buckets, which is written last, and a replay
-    writes the same version again.
+    The table is partitioned by a hash of ``key``.  ``merge`` gets the stored rows of the partitions that the keys fall
+    in (None in a new table) and returns what these hold from now on; the others are neither read nor written.
+    With a ``merge`` that changes nothing the second time, a write that was stopped can be run again.
     """
     spark = changed.sparkSession
-    contents = _contents(spark, root, before=version)
-    buckets = contents[0].buckets if contents else buckets
-    touched = {r.bucket for r in changed.select(_bucket(key, buckets).alias("bucket")).distinct().collect()}
-    merged = merge(_read_buckets(spark, root, contents, touched))
-    rows = f"{root}/rows/version={version}"
-    (merged.withColumn("hash_bucket", _bucket(key, buckets)).hint("rebalance", "hash_bucket")
-     .write.mode("overwrite").partitionBy("hash_bucket").parquet(rows))
-    _, folder, fs = _fs(spark, rows)
-    names = [status.getPath().getName() for status in fs.listStatus(folder)]
-    written = [int(name.split("=")[1]) for name in names if name.startswith("hash_bucket=")]
-    listed = [(c.bucket, c.written, buckets, None) for c in contents if c.bucket is not None and c.bucket not in touched]
-    listed += [(bucket, version, buckets, None) for bucket in written] + [(None, version, buckets, merged.schema.json())]
-    (spark.createDataFrame(listed, "bucket int, written bigint, buckets int, schema string").coalesce(1)
-     .write.mode("overwrite").parquet(f"{root}/version={version}"))
-
-
-def publish_updates(updates: DataFrame, root: str, version: int, dim: int = EMBEDDING_DIM) -> DataFrame:
-    """Apply batches of writes to the newest version under ``root``, publish the result and return its report.
-
-    Refused rows land in ``quarantine`` and the report in ``reports``, both before the version
-    is published.  Batches that a published version has applied are left out, so a job that was
-    stopped can be given all batches again.
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+    touched = sorted(row.bucket for row in changed.where(F.col(key).isNotNull()).select(bucket).distinct().collect()) or [0]
+    stored = _partitions(spark, path)
+    merged = merge(None if stored is None else stored.where(F.col("bucket").isin(touched) & F.col(key).isNotNull()).drop("bucket"))
+    # A partition without rows would not be overwritten, so each has a row without a key.
+    marks = spark.createDataFrame([(b,) for b in touched], "bucket int")
+    rows = merged.where(F.col(key).isNotNull()).select("*", bucket).unionByName(marks, allowMissingColumns=True)
+    # Kept first, as the partitions that are read are overwritten.
+    (reliable_checkpoint(rows).hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+
+
+def store_updates(updates: DataFrame, root: str, run: int, dim: int = EMBEDDING_DIM) -> DataFrame:
+    """Apply batches of writes to the index stored under ``root`` and return the report on what they did.
+
+    Refused rows land in ``quarantine``.  The report is drawn up before the index changes and lands in ``reports``
+    afterwards.  Batches that are reported there are left out, so a job can be given all batches again, and a run
+    that was stopped is repeated under its number.
     """
     spark = updates.sparkSession
-    report_path = f"{root}/reports/version={version}"
-    published = index_versions(spark, root)
-    if version not in published:
-        reports = [f"{root}/reports/version={earlier}" for earlier in published if earlier < version]
-        reports = [path for path in reports if path_exists(spark, path)]
-        if reports:
-            updates = updates.join(spark.read.parquet(*reports).select("batch_id"), "batch_id", "left_anti")
-        current = read_latest(spark, root, before=version)
-        current = updates.select("id", *FIELDS).limit(0) if current is None else current
-        refused = validate_index_updates(updates, dim)
-        refused.write.mode("overwrite").parquet(f"{root}/quarantine/version={version}")
-        report_index_updates(current, updates, dim).write.mode("overwrite").parquet(report_path)
-        publish_changes(valid_updates(updates, dim), lambda stored: upsert_index(current if stored is None else stored, updates, dim),
-                        root, version)
-    return spark.read.parquet(report_path)
+    reports, planned, index = f"{root}/reports", f"{root}/planned/run={run}", f"{root}/index"
+    if not path_exists(spark, f"{reports}/run={run}/_SUCCESS"):
+        if path_exists(spark, reports):
+            updates = updates.join(spark.read.parquet(reports).select("batch_id"), "batch_id", "left_anti")
+        nothing = updates.select("id", *FIELDS).limit(0)
+        if not path_exists(spark, f"{planned}/_SUCCESS"):
+            current = read_stored(spark, index)
+            validate_index_updates(updates, dim).write.mode("overwrite").parquet(f"{root}/quarantine/run={run}")
+            report_index_updates(nothing if current is None else current, updates, dim).write.mode("overwrite").parquet(planned)
+        store_changes(valid_updates(updates, dim), lambda stored: upsert_index(nothing if stored is None else stored, updates, dim), index)
+        spark.read.parquet(planned).write.mode("overwrite").parquet(f"{reports}/run={run}")
+    return spark.read.parquet(f"{reports}/run={run}")
 
 
 class DuplicateDocumentError(ValueError):
     """Raised when the fail-on-duplicate policy meets an id that is already written."""
 
 
-def write_document_store(docs: DataFrame, root: str, version: int, overwrite: bool = False) -> int:
-    """Add documents (with an ``id`` column) to the store as a new version.
+def write_document_store(docs: DataFrame, path: str, overwrite: bool = False) -> int:
+    """Add documents (with an ``id`` column) to the store and return their number.
 
     With the default policy an id already stored, or repeated among the new
     documents, fails the write; with ``overwrite`` the new document replaces
-    the stored one.  Returns the number of documents written.
+    the stored one.
     """
     spark = docs.sparkSession
     # Checked, written and counted below: kept, so that no text is embedded again.
     docs = reliable_checkpoint(docs)
-    current = read_latest(spark, root, before=version)
+    current = read_stored(spark, path)
     if not overwrite:
         repeated = docs.groupBy("id").count().where(F.col("count") > 1).limit(1).count()
         clash = 0 if current is None else current.select("id").join(docs.select("id"), "id", "left_semi").limit(1).count()
         if repeated or clash:
             raise DuplicateDocumentError("documents with ids already in the store")
-    publish_changes(docs, lambda stored: docs if stored is None else
-                    stored.join(docs.select("id"), "id", "left_anti").unionByName(docs), root, version)
+    store_changes(docs, lambda stored: docs if stored is None else
+                  stored.join(docs.select("id"), "id", "left_anti").unionByName(docs), path)
     return docs.count()

@@ -160,12 +160,12 @@ def index_corpus(spark: SparkSession, base: str, embedder=None, passages: int =
         "url", "split_id", "content", "form_type", "headline", "vector")
 
 
-def write_corpus(spark: SparkSession, base: str, store: str, version: int, overwrite: bool = False,
+def write_corpus(spark: SparkSession, base: str, store: str, overwrite: bool = False,
                  embedder=None) -> int:
     """Run the corpus job and add its documents to the store; returns the number written."""
     docs = index_corpus(spark, base, embedder)
     docs = docs.withColumn("id", document_id(F.col("url"), F.col("split_id"), F.col("content")))
-    return IX.write_document_store(docs, store, version, overwrite)
+    return IX.write_document_store(docs, store, overwrite)
 
 
 # ------------------------------------------------------------------ index maintenance
@@ -187,7 +187,7 @@ def upsert_index(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_index_updates(spark: SparkSession, base: str) -> DataFrame:
-    """What each batch of writes does to the index; ``operators.index.publish_updates`` also publishes the result."""
+    """What each batch of writes does to the index; ``operators.index.store_updates`` also applies them."""
     return IX.report_index_updates(_index(spark, base), _updates(spark, base))
 
 

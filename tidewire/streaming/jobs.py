@@ -4,8 +4,8 @@ Each ``start_*`` function starts a query with its own checkpoint folder and
 returns the ``StreamingQuery``; state (seen filing ids, open windows) lives in
 the checkpoint, so a stopped query resumes without repeating or losing output.
 Sinks are idempotent: file sinks commit by batch, and ``foreachBatch`` writers
-overwrite the folder of their own batch id, so a replayed batch rewrites the
-same rows.
+overwrite the folder of their own batch id or merge their rows into a stored table,
+where a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -149,10 +149,10 @@ def write_dead_letters(batch: DataFrame, source: str, path: str | None, batch_id
 
 def start_index_articles(lines: DataFrame, index_path: str, checkpoint: str, embedder=None,
                          trigger: dict | None = None, dead_letter_path: str | None = None) -> StreamingQuery:
-    """Upsert each batch's latest article chunks into a versioned index folder.
+    """Upsert each batch's latest article chunks into a stored index.
 
-    Batch ``n`` publishes version ``n``: an article's chunks are replaced when the batch
-    holds a later arrival of it.  Only the hash buckets of the batch's articles are rewritten.
+    An article's chunks are replaced when the batch holds a later arrival of it.  Only the
+    partitions of the batch's articles are rewritten.
     """
     from tidewire.operators.models import embed_distinct
     from tidewire.plans.indexing import article_chunks
@@ -168,7 +168,7 @@ def start_index_articles(lines: DataFrame, index_path: str, checkpoint: str, emb
             newest = chunks.groupBy("source_id").agg(F.max("arrival").alias("arrival"))
             return chunks.join(newest, ["source_id", "arrival"], "left_semi").select(fresh.columns)
 
-        IX.publish_changes(fresh, latest, index_path, batch_id, "source_id")
+        IX.store_changes(fresh, latest, index_path, "source_id")
         write_dead_letters(batch, "news_lines", dead_letter_path, batch_id)
 
     return (lines.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -317,16 +317,16 @@ def start_index_windowed(lines: DataFrame, index_path: str, checkpoint: str, tri
             first = F.min_by(F.struct(*rest), F.struct("updated_at", "file_name", "line_no")).alias("first")
             return rows.groupBy(*key).agg(first).select(*key, "first.*")
 
-        IX.publish_changes(found, earliest, index_path, batch_id)
+        IX.store_changes(found, earliest, index_path)
 
     return (lines.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_windowed_index(spark: SparkSession, index_path: str) -> DataFrame:
-    """Passages of the first versions in the newest version of a windowed index."""
+    """Passages of the first versions in a windowed index."""
     from tidewire.plans.indexing import windowed_chunks
-    return windowed_chunks(IX.read_latest(spark, index_path))
+    return windowed_chunks(IX.read_stored(spark, index_path))
 
 
 def start_index_filings(lines: DataFrame, fetched_pages: DataFrame, out_path: str, checkpoint: str,
