@@ -80,7 +80,37 @@ def test_upload_batches_cover_every_record_in_id_order(spark, sf001):
     ids = [d["id"] for r in rows for d in json.loads(r.payload)["value"]]
     assert ids == sorted(r.id for r in records.collect())
     assert all(r.n <= 5 for r in rows) and [r.batch for r in rows] == list(range(len(rows)))
-    assert all(r.status in (200, 400) for r in rows)
+
+
+def test_requests_are_sent_once_and_failed_ones_again(spark, tmp_path):
+    class Service:
+        """A made-up service that logs every request, refuses one at first and never answers another."""
+
+        def __init__(self, folder):
+            self.folder = str(folder)
+
+        def send(self, payload):
+            first = json.loads(payload)["value"][0]["id"]
+            with open(os.path.join(self.folder, first), "a") as log:
+                log.write("x")
+            if first == "r06":
+                raise OSError("no answer")
+            return 503 if first == "r03" and os.path.getsize(os.path.join(self.folder, first)) == 1 else 200
+
+        def requests(self):
+            return {name: os.path.getsize(os.path.join(self.folder, name)) for name in os.listdir(self.folder)}
+
+    (tmp_path / "service").mkdir()
+    service, log = Service(tmp_path / "service"), str(tmp_path / "log")
+    records = spark.createDataFrame([(f"r{k:02}", "text", "{}", [1.0]) for k in range(10)], "id string, content string, meta string, vector array<float>")
+    payloads = IX.upload_payloads(records, 3)
+    statuses = lambda sent: [r.status for r in sent.orderBy("batch").collect()]
+    assert statuses(IX.send_payloads(payloads, log)) == [None] * 4 and service.requests() == {}
+    sent = IX.send_payloads(payloads, log, service)
+    assert statuses(sent) == statuses(sent) == [200, 503, None, 200]
+    assert service.requests() == {"r00": 1, "r03": 1, "r06": 1, "r09": 1}
+    assert statuses(IX.send_payloads(payloads, log, service)) == [200, 200, None, 200]
+    assert service.requests() == {"r00": 1, "r03": 2, "r06": 2, "r09": 1}
 
 
 def test_document_store_policies(spark, tmp_path):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tidewire.operators import filings as FL
 from tidewire.plans import answers, filings, news
 from tidewire.sources.tables import load
+from tidewire.streaming import clock
 from tidewire.streaming import jobs as S
 
 
@@ -187,7 +188,7 @@ def test_filing_index_stream_uploads_every_record(spark, sf001, tmp_path):
     assert {(r.line, r.page_number) for r in records.collect()} == expected
     uploads = spark.read.parquet(f"{out}/uploads").collect()
     assert sum(r.n for r in uploads) == records.count()
-    assert all(r.status == 200 for r in uploads)
+    assert all(r.status is None for r in uploads)
 
 
 def test_news_ingest_stream_lands_every_article(spark, sf001, tmp_path):
@@ -201,6 +202,20 @@ def test_news_ingest_stream_lands_every_article(spark, sf001, tmp_path):
     assert got == expected
 
 
+def test_each_article_has_a_clock_of_its_own(spark, sf001, tmp_path):
+    """Cut into any batches, the stream lists the late versions of the batch audit; lines landed twice are told apart."""
+    expected = {tuple(r) for r in news.late_events(spark, sf001).collect()}
+    copies = load(spark, sf001, "news_lines").count() - load(spark, sf001, "news_lines").dropDuplicates(["file_name", "line_no"]).count()
+    for parts in (1, 5):
+        run = tmp_path / str(parts)
+        lines = _stage_in_arrival_order(spark, sf001, str(run / "landing"), "news_lines", parts)
+        clock.start_event_clock(lines, str(run / "out"), str(run / "ckpt")).awaitTermination()
+        late = clock.late_versions(spark, str(run / "out"))
+        assert {tuple(r) for r in late.select("file_name", "line_no", "id", "updated_at", "max_seen", "lateness_s").collect()} == expected
+        repeated = spark.read.parquet(str(run / "out")).where(F.col("verdict") == clock.REPEATED).count()
+        assert 0 <= repeated <= copies and len(expected) > 0
+
+
 def test_late_rows_are_dropped_and_counted(spark, tmp_path):
     landing = str(tmp_path / "landing")
     schema = "file_name string, line_no bigint, line string"

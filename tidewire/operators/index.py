@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewire.functions.udf import vectorized
 from tidewire.operators.models import EMBEDDING_DIM
@@ -188,43 +187,46 @@ def with_global_order(df: DataFrame, key: str, partitions: int | None = None) ->
         "row_idx", F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset")
 
 
-class AcceptingTransport:
-    """Offline search-service stand-in: accepts a batch when every document is well formed."""
-
-    def __init__(self, dim: int = EMBEDDING_DIM):
-        self.dim = dim
-
-    def send(self, payload: str) -> int:
-        docs = json.loads(payload)["value"]
-        ok = all(d.get("id") and isinstance(d.get("vector"), list) and len(d["vector"]) == self.dim for d in docs)
-        return 200 if ok else 400
-
-
-def upload_payloads(records: DataFrame, batch_size: int = 24, transport=None) -> DataFrame:
-    """Index records grouped by id into upload requests; each batch is sent once and its status kept."""
+def upload_payloads(records: DataFrame, batch_size: int = 24) -> DataFrame:
+    """Index records grouped by id into upload requests."""
     ordered = with_global_order(records.select("id", "content", "meta", "vector"), "id")
     doc = F.struct(F.lit("upload").alias("@search.action"), "id", "content", "meta", "vector")
     batched = ordered.withColumn("batch", F.floor(F.col("row_idx") / batch_size).cast("bigint"))
     grouped = batched.groupBy("batch").agg(
         F.array_sort(F.collect_list(F.struct("row_idx", doc.alias("d")))).alias("docs"))
-    payloads = grouped.select(
+    return grouped.select(
         "batch", F.size("docs").cast("int").alias("n"),
         F.to_json(F.struct(F.transform("docs", lambda x: x["d"]).alias("value")),
                   {"ignoreNullFields": "false"}).alias("payload"))
-    sender = transport or AcceptingTransport()
-    schema = T.StructType(payloads.schema.fields + [T.StructField("status", T.IntegerType())])
+
+
+def send_payloads(payloads: DataFrame, log_path: str, transport=None) -> DataFrame:
+    """Post each request through ``transport.send(payload) -> status`` and add the service's ``status``.
+
+    The statuses are a stored table: a task's are committed with the task, and reading the result sends nothing.
+    Called again with one log, only requests without a success (2xx) there are sent.  The status is null when
+    the service did not answer, and without a transport, when nothing is sent.
+    """
+    if transport is None:
+        return payloads.withColumn("status", F.lit(None).cast("int"))
+    spark, schema = payloads.sparkSession, "batch long, status int, sent_at timestamp"
+    waiting = payloads
+    if path_exists(spark, log_path):
+        waiting = payloads.join(spark.read.schema(schema).parquet(log_path).where("status BETWEEN 200 AND 299"), "batch", "left_anti")
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for requests in batches:
             statuses = []
-            for payload in pdf["payload"]:
+            for payload in requests["payload"]:
                 try:
-                    statuses.append(int(sender.send(payload)))
+                    statuses.append(int(transport.send(payload)))
                 except Exception:
                     statuses.append(None)
-            yield pdf.assign(status=pd.array(statuses, dtype="Int32"))
+            yield pd.DataFrame({"batch": requests["batch"], "status": pd.array(statuses, dtype="Int32"), "sent_at": pd.Timestamp.now("UTC")})
 
-    return payloads.mapInPandas(send, schema)
+    waiting.select("batch", "payload").mapInPandas(send, schema).write.mode("append").parquet(log_path)
+    answers = spark.read.schema(schema).parquet(log_path).groupBy("batch").agg(F.max_by(F.struct("status"), "sent_at").alias("last"))
+    return payloads.join(answers, "batch", "left").select("batch", "n", "payload", "last.status")
 
 
 # ------------------------------------------------------------------ stored tables

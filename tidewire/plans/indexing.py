@@ -18,6 +18,7 @@ from tidewire.operators.filings import filing_text_url
 from tidewire.operators.models import embed_distinct
 from tidewire.plans.news import article_documents_from, decoded_news, latest_articles, stripped_fields, with_stripped_strings
 from tidewire.sources import fetch as FE
+from tidewire.session import scratch_path
 from tidewire.sources.tables import load
 
 
@@ -147,9 +148,10 @@ def corpus_documents(spark: SparkSession, base: str) -> DataFrame:
                                                 F.struct("source", "file_name", "line_no")).alias("m"))
     fetched = FE.fetch_for(load(spark, base, "fetched_pages"), per_url)
     ok = fetched.where((F.col("status") == 200) & F.col("body").isNotNull())
-    text = F.when(F.col("content_type") == "text/html", page_text(decode_utf8(F.col("body")))).otherwise(
-        decode_utf8(F.col("body")))
-    docs = ok.select("url", clean_document(text, "page_noise").alias("text")).join(per_url, "url")
+    # The HTML parser runs on every row that reaches it, whatever a condition around it says.
+    is_html, body = F.coalesce(F.col("content_type") == "text/html", F.lit(False)), decode_utf8(F.col("body"))
+    texts = ok.where(is_html).select("url", page_text(body).alias("text")).unionByName(ok.where(~is_html).select("url", body.alias("text")))
+    docs = texts.select("url", clean_document(F.col("text"), "page_noise").alias("text")).join(per_url, "url")
     return docs.select("url", "text", "m.form_type", "m.headline")
 
 
@@ -214,8 +216,9 @@ def flatten_metadata(spark: SparkSession, base: str) -> DataFrame:
     return IX.flatten_metadata(_index(spark, base))
 
 
-def upload_payloads(spark: SparkSession, base: str, batch_size: int = 24, transport=None) -> DataFrame:
-    return IX.upload_payloads(_index(spark, base), batch_size, transport)
+def upload_payloads(spark: SparkSession, base: str, batch_size: int = 24, transport=None, log_path: str | None = None) -> DataFrame:
+    """Upload requests for the index and the service's answers; without a ``transport`` nothing is sent and the statuses are null."""
+    return IX.send_payloads(IX.upload_payloads(_index(spark, base), batch_size), log_path or scratch_path(spark, "uploads"), transport)
 
 
 # Reference SQL (DuckDB dialect over the landed tables, registered as views by name)

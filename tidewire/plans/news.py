@@ -65,7 +65,10 @@ def document_metadata(spark: SparkSession, base: str,
 
 
 def merge_sources(spark: SparkSession, base: str) -> DataFrame:
-    """News (envelope decoding) and filings (batch decoding) as one record stream, tagged by kind."""
+    """News (envelope decoding) and filings (batch decoding) as one record stream, tagged by kind.
+
+    An envelope's key is null unless it is a text.
+    """
     news = decoded_news(spark, base).select(
         F.lit("news").alias("kind"), "file_name", "line_no",
         J.text_value(F.col("rec")["id"]).alias("record_id"), "url", "envelope_key")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewire.session import scratch_path
 from tidewire.sources.tables import load
+from tidewire.streaming import clock
 from tidewire.streaming import jobs as S
 from tidewire.streaming.sources import table_stream
 
@@ -18,6 +19,13 @@ def detect_revisions_watermarked(spark: SparkSession, base: str, wait_s: float =
     return S.read_revisions(spark, f"{run}/windows")
 
 
+def late_events_stream(spark: SparkSession, base: str, wait_s: float = 1.0) -> DataFrame:
+    """The article versions that arrive too late, as a stream that keeps a clock for each article."""
+    run = scratch_path(spark, "late-events-stream")
+    clock.start_event_clock(table_stream(spark, base, "news_lines"), f"{run}/versions", f"{run}/checkpoint", wait_s).awaitTermination()
+    return clock.late_versions(spark, f"{run}/versions")
+
+
 def answer_questions_stream(spark: SparkSession, base: str, embedder=None, generator=None) -> DataFrame:
     """Questions read as a stream and answered once each; the committed answers."""
     run = scratch_path(spark, "answer-questions-stream")

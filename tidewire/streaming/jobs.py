@@ -348,8 +348,8 @@ def start_index_filings(lines: DataFrame, fetched_pages: DataFrame, out_path: st
                                 "line", "page_number", "content", "meta", "vector")
         records.write.mode("overwrite").parquet(f"{out_path}/records/batch={batch_id}")
         stored = batch.sparkSession.read.parquet(f"{out_path}/records/batch={batch_id}")
-        IX.upload_payloads(stored, batch_size, transport).select("batch", "n", "status") \
-            .write.mode("overwrite").parquet(f"{out_path}/uploads/batch={batch_id}")
+        sent = IX.send_payloads(IX.upload_payloads(stored, batch_size), f"{out_path}/requests/batch={batch_id}", transport)
+        sent.select("batch", "n", "status").write.mode("overwrite").parquet(f"{out_path}/uploads/batch={batch_id}")
         write_dead_letters(batch, "filing_lines", dead_letter_path, batch_id)
 
     return (lines.writeStream.foreachBatch(index).option("checkpointLocation", checkpoint)
