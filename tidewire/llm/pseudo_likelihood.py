@@ -9,7 +9,7 @@ words has more classes.  The network predicts a word's class, first the group of
 the class within it, and the counts say how likely the word is within its class.  Every partition
 trains the same initial network on all its text; the mean of their weights is the model.
 
-To meet their counts, texts are cut into blocks: only a block's distinct words are joined.
+To meet their counts, texts are cut into blocks, one row each: only a block's distinct words are joined.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +29,13 @@ from tidewire.llm.staging import staged
 
 HIDDEN = 24
 OFFSETS = (-2, -1, 1, 2)
-BATCH_WORDS, RATE = 4096, 0.1
+#: Words of a step are at least so many, and a block is learned in so many steps or fewer.
+BATCH_WORDS, BLOCK_STEPS, RATE = 4096, 64, 0.1
+SCORED_WORDS = 1 << 16
 #: Text whose distinct words are looked up together.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 23
+#: Weights that are added up as one row, and groups of partitions that are added up first.
+SLICE, SALTS = 4096, 64
 
 
 class WordClasses(NamedTuple):
@@ -143,33 +148,39 @@ class WindowNetwork:
             self._step(0, (offset, around[order[starts]]), np.add.reduceat(inner[order], starts, axis=0))
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers of four bytes, compressed with all first bytes together, then all second ones and so on."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T))
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
+def _row(**columns: object) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([value]) if not isinstance(value, pa.Array) else value for value in columns.values()], list(columns))
+
+
+def _whole(values: pa.Array | np.ndarray) -> pa.Array:
+    """All values as the one list of one row."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values if isinstance(values, pa.Array) else pa.array(values))
+
+
 def _blocks(source: DataFrame) -> DataFrame:
-    """Documents as places in their block's distinct words, which stand with the block's first document."""
+    """One row per block: its documents, where each one's words start, the words as places in its distinct words, and these with their counts."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for part, texts in T.row_blocks(batches, "text", BLOCK_BYTES):
             words = T.find_words(texts)
             hashes, places, counts = np.unique(T.hash_words(texts, words), return_inverse=True, return_counts=True)
-            ends = pa.array(np.minimum(np.arange(part.num_rows + 1), 1) * len(hashes), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(part.num_rows, block)), part.column(0), _binary(places.astype(np.uint32), words.first),
-                 pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64))), pa.ListArray.from_arrays(ends, pa.array(counts))],
-                ["block", "id", "words", "hashes", "counts"])
+            yield _row(block=block, ids=_whole(part.column(0)), first=_whole(words.first), words=_packed(places),
+                       hashes=_whole(hashes.view(np.int64)), counts=_whole(counts))
             block += 1
 
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(encode, f"block long, id {kind}, words binary, hashes array<long>, counts array<long>")
-
-
-def _binary(values: np.ndarray, first: np.ndarray) -> pa.Array:
-    """Each row's numbers, of four bytes each, as one value."""
-    return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer((first * 4).astype(np.int32)), pa.py_buffer(values)])
-
-
-def _numbers(rows: T.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all rows, and each row's first."""
-    return np.ascontiguousarray(rows.data).view(np.uint32), rows.offsets // 4
+    return source.mapInArrow(encode, f"block long, ids array<{kind}>, first array<long>, words binary, hashes array<long>, counts array<long>")
 
 
 def count_words(blocks: DataFrame) -> WordClasses:
@@ -201,13 +212,24 @@ def _classified(blocks: DataFrame, vocabulary: WordClasses) -> DataFrame:
         own = np.searchsorted(spans, found["span"].to_numpy())
         classes, within = np.zeros(len(at), dtype=np.uint32), np.zeros(len(at))
         classes[at], within[at] = own, np.log(found["n"].to_numpy() / totals[own])
-        words, first = _numbers(T.flat_texts(docs["words"].combine_chunks()))
-        return pa.table({"id": docs["id"], "classes": _binary(classes[words], first), "within": T.sum_rows(within[words], first)})
+        words = _unpacked(docs["words"][0].as_py())
+        sums = T.sum_rows(within[words], docs["first"].combine_chunks().flatten().to_numpy())
+        return pa.table({"ids": docs["ids"], "first": docs["first"], "classes": [_packed(classes[words])], "within": _whole(sums)})
 
     entries = blocks.select("block", F.posexplode("hashes").alias("place", "hash")).join(vocabulary.words, "hash").select("block", "place", "span", "n")
-    kind = blocks.schema["id"].dataType.simpleString()
-    return (blocks.select(F.col("block").alias("of"), "id", "words").groupBy("of").cogroup(entries.groupBy("block"))
-            .applyInArrow(look_up, f"id {kind}, classes binary, within double"))
+    kind = blocks.schema["ids"].dataType.simpleString()
+    return (blocks.select(F.col("block").alias("of"), "ids", "first", "words").groupBy("of").cogroup(entries.groupBy("block"))
+            .applyInArrow(look_up, f"ids {kind}, first array<long>, classes binary, within array<double>"))
+
+
+def _added(parts: DataFrame, *keys: str) -> DataFrame:
+    """Slices of weights, and how many words they stand for, added up for each key."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        weights = np.sum([np.asarray(values.values) for values in rows["weights"]], axis=0)
+        return pa.table({"slice": rows["slice"][:1], "salt": rows["salt"][:1], "weights": _whole(weights), "n": [sum(rows["n"].to_pylist())]})
+
+    return parts.groupBy(*keys).applyInArrow(add, parts.schema)
 
 
 def train_network(source: DataFrame, totals: np.ndarray, side: int) -> WindowNetwork:
@@ -215,19 +237,31 @@ def train_network(source: DataFrame, totals: np.ndarray, side: int) -> WindowNet
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = WindowNetwork(totals, side), 0
-        for _, rows in T.row_blocks(batches, "classes"):
-            classes, first = _numbers(rows)
-            contexts, order = _contexts(classes, first, network.outside), np.random.default_rng(len(classes)).permutation(len(classes))
-            for low in range(0, len(order), BATCH_WORDS):
-                batch = order[low:low + BATCH_WORDS]
+        for first, packed in _rows(batches, "first", "classes"):
+            classes = _unpacked(packed)
+            contexts, order = _contexts(classes, np.array(first), network.outside), np.random.default_rng(len(classes)).permutation(len(classes))
+            size = max(BATCH_WORDS, len(order) // BLOCK_STEPS)
+            for low in range(0, len(order), size):
+                batch = order[low:low + size]
                 network.learn(contexts[:, batch], classes[batch])
             seen += len(classes)
         if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([network.weights]), pa.array([seen], pa.int64())], ["weights", "n"])
+            salt = TaskContext.get().partitionId() % SALTS
+            for k, low in enumerate(range(0, len(network.weights), SLICE)):
+                yield _row(slice=pa.array([k], pa.int32()), salt=pa.array([salt], pa.int32()), n=seen,
+                           weights=_whole(network.weights[low:low + SLICE].astype(np.float64) * seen))
+
+    # Added up in two steps, so that no task gets a slice from every partition.
+    trained = source.select("first", "classes").mapInArrow(train, "slice int, salt int, n long, weights array<double>").select("slice", "salt", "weights", "n")
+    mean = _added(_added(trained, "slice", "salt"), "slice").toPandas().sort_values("slice")
+    return WindowNetwork(totals, side, np.concatenate(list(mean["weights"] / mean["n"])) if len(mean) else None)
+
 
-    trained = source.select("classes").mapInArrow(train, "weights array<float>, n long").select("n", F.posexplode("weights").alias("at", "weight"))
-    mean = trained.groupBy("at").agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).cast("float").alias("weight")).toPandas()
-    return WindowNetwork(totals, side, mean.sort_values("at")["weight"].to_numpy() if len(mean) else None)
+def _rows(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+    """The values of some columns, row by row."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield tuple(batch.column(name)[k].as_py() for name in columns)
 
 
 def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -243,14 +277,15 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     network = train_network(classified, vocabulary.totals, vocabulary.side)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, rows in T.row_blocks(batches, "classes"):
-            classes, first = _numbers(rows)
-            contexts, found = _contexts(classes, first, network.outside), np.zeros(len(classes))
-            for low in range(0, len(classes), BATCH_WORDS):
-                batch = slice(low, low + BATCH_WORDS)
-                found[batch] = network.log_probabilities(contexts[:, batch], classes[batch])
-            sums = T.sum_rows(found, first) + part.column(2).to_numpy()
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(first)), pa.array(sums)], ["id", "n_words", "log_likelihood"])
+        for batch in batches:
+            for k, (first, packed, within) in enumerate(_rows([batch], "first", "classes", "within")):
+                classes, first = _unpacked(packed), np.array(first)
+                contexts, found = _contexts(classes, first, network.outside), np.zeros(len(classes))
+                for low in range(0, len(classes), SCORED_WORDS):
+                    at = slice(low, low + SCORED_WORDS)
+                    found[at] = network.log_probabilities(contexts[:, at], classes[at])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[k].values, pa.array(np.diff(first)), pa.array(T.sum_rows(found, first) + within)],
+                                                 ["id", "n_words", "log_likelihood"])
 
     kind = source.schema["id"].dataType.simpleString()
     return (classified.mapInArrow(score, f"id {kind}, n_words long, log_likelihood double")
