@@ -30,7 +30,7 @@ from tidewire.llm.staging import staged
 HIDDEN = 24
 OFFSETS = (-2, -1, 1, 2)
 #: Words of a step are at least so many, and a block is learned in so many steps or fewer.
-BATCH_WORDS, BLOCK_STEPS, RATE = 4096, 64, 0.1
+BATCH_WORDS, BLOCK_STEPS, RATE = 4096, 64, 0.2
 SCORED_WORDS = 1 << 16
 #: Text whose distinct words are looked up together.
 BLOCK_BYTES = 1 << 23
