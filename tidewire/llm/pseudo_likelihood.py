@@ -253,8 +253,8 @@ def train_network(source: DataFrame, totals: np.ndarray, side: int) -> WindowNet
 
     # Added up in two steps, so that no task gets a slice from every partition.
     trained = source.select("first", "classes").mapInArrow(train, "slice int, salt int, n long, weights array<double>").select("slice", "salt", "weights", "n")
-    mean = _added(_added(trained, "slice", "salt"), "slice").toPandas().sort_values("slice")
-    return WindowNetwork(totals, side, np.concatenate(list(mean["weights"] / mean["n"])) if len(mean) else None)
+    mean = _added(_added(trained, "slice", "salt"), "slice").orderBy("slice").collect()
+    return WindowNetwork(totals, side, np.concatenate([np.array(row.weights) / row.n for row in mean]) if mean else None)
 
 
 def _rows(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
