@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewire.operators import judging as JU
 from tidewire.operators import keyword as KW
 from tidewire.operators import prompts as PR
 from tidewire.operators import retrieval as R
@@ -92,6 +93,19 @@ def hybrid_topk(spark: SparkSession, base: str, k: int = 3, depth: int = 50, pat
     return R.fused_topk([cosine_topk(spark, base, depth), keyword_topk(spark, base, depth, path)], k)
 
 
+def retrieval_quality(spark: SparkSession, base: str, k: int = 3, path: str | None = None) -> DataFrame:
+    """How well vector, keyword and hybrid search find what people judged to answer each question."""
+    path = path or scratch_path(spark, "keyword-index")
+    rankings = {"vector": cosine_topk(spark, base, k), "keyword": keyword_topk(spark, base, k, path), "hybrid": hybrid_topk(spark, base, k, path=path)}
+    grades = reliable_checkpoint(JU.latest_grades(load(spark, base, "judgments"), _questions(spark, base), _index(spark, base)))
+    return JU.score_rankings(grades, rankings, k)
+
+
+def retrieval_quality_means(spark: SparkSession, base: str, k: int = 3, path: str | None = None) -> DataFrame:
+    """Which search serves the questions best: each method's mean scores."""
+    return JU.mean_scores(retrieval_quality(spark, base, k, path))
+
+
 def index_records_with_cells(spark: SparkSession, base: str, cells: int | None = None) -> DataFrame:
     """The stored index: every record with its cell, by which it is partitioned."""
     return cell_index(spark, base, cells=cells).records.select("id", "cell", "content", "meta", "vector")
