@@ -1,5 +1,8 @@
+import random
+
 import numpy as np
 
+from tidewire.functions.udf import apply_in_order
 from tidewire.operators.models import ExtractiveGenerator, HashingEmbedder, embed_column, generate_column
 
 
@@ -44,3 +47,25 @@ def test_generation_records_failures(spark):
     bad = generate_column(spark.createDataFrame([(1, msgs[0])], schema), "messages", Broken()).first()
     assert ok.answer and ok.error is None
     assert bad.answer is None and "no reply" in bad.error
+
+
+def test_a_step_sees_the_rows_of_each_key_in_order(spark):
+    """A made-up step that gives one row for each pause between readings, and none for the first."""
+    draw = random.Random(6)
+    rows = [(draw.choice(["a", "b", "hot", "hot", None]), at) for at in draw.sample(range(100_000), 2000)]
+
+    def start():
+        seen = []
+
+        def pauses(row):
+            for before in seen[-2:]:
+                yield row["key"], row["at"], row["at"] - before
+            seen.append(row["at"])
+        return pauses
+
+    found = apply_in_order(spark.createDataFrame(rows, "key string, at long").repartition(5), start, "key string, at long, pause long", ["key"], ["at"])
+    expected = []
+    for key in {key for key, _ in rows}:
+        times = sorted(at for k, at in rows if k == key)
+        expected += [(key, at, at - before) for k, at in enumerate(times) for before in times[max(k - 2, 0):k]]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
