@@ -153,7 +153,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``; sequences are gapless from 0."""
     pieces = staged(pieces, "pieces")
     blocks = max(1, round(pieces.count() / BLOCK_PIECES))
-    shuffled = pieces.withColumn("block", F.pmod(F.xxhash64(*pieces.columns), F.lit(blocks)))
+    # Dealt by their places in the stored table, so that equal rows are spread like others.
+    shuffled = pieces.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)))
 
     def packed(rows: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = pack_lengths(rows["length"].to_numpy(), capacity)
