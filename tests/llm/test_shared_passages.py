@@ -1,0 +1,18 @@
+"""Near duplicates among texts that a common passage makes look alike."""
+
+from tests.llm.test_corpus_operators import jaccard, prose, shingle_bag
+
+from tidewire.llm import near_duplicates
+
+
+def test_pairs_within_a_crowd_are_all_found(spark):
+    """300 pairs of similarity just over 0.8; all texts share 85 % of their words, which alone makes 0.73."""
+    passage, texts = prose(1, 340), []
+    for k in range(300):
+        own = prose(1000 + k, 60).split()
+        texts.append(" ".join([passage, *own]))
+        texts.append(" ".join([passage, *own[:34], prose(5000 + k, 26)]))
+    bags = [shingle_bag(t) for t in texts[:40]]
+    assert {(i, j) for i in range(40) for j in range(i) if jaccard(bags[i], bags[j]) >= 0.8} == {(k + 1, k) for k in range(0, 40, 2)}
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {k: k - k % 2 for k in range(600)}

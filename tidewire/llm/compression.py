@@ -6,6 +6,9 @@ over the whole document and over fixed chunks of it, which also find a bad part
 of an otherwise good document.  Short texts compress less than long ones, so each
 length band has limits of its own, a little outside the spread of good prose.
 
+Letters of two or three bytes repeat their first ones, which says nothing about the text.  So the
+highest ratio is one of characters, not bytes, to compressed bytes, which is alike in all alphabets.
+
 Hex digits compress about as well as prose, but only because they are few.  So longer
 texts must also compress better than the frequencies of their bytes alone allow.
 """
@@ -26,7 +29,7 @@ LEVEL = 1
 CHUNK_BYTES = 4096
 #: A document fails when more than this share of its full chunks is outside the limits.
 MAX_BAD_CHUNKS = 0.2
-#: Bytes from which a band starts, and the lowest and highest ratio it accepts.
+#: Bytes from which a band starts, the lowest ratio it accepts, and the highest one of characters.
 BANDS = ((0, 0.6, 3.0), (256, 1.2, 3.0), (512, 1.35, 3.0), (1024, 1.5, 3.0), (2048, 1.7, 3.0), (8192, 1.8, 3.5), (65536, 1.8, 4.0))
 #: From this size on, prose repeats enough to be told from encoded data by more than its ratio.
 PATTERN_BYTES = 4096
@@ -73,10 +76,10 @@ def compression(data: np.ndarray, squeeze: zstandard.ZstdCompressor) -> tuple[fl
 
 def _within(ratio: float, counts: np.ndarray) -> bool:
     """Whether a text with these counts of each byte may compress by this ratio."""
-    size, counts = int(counts.sum()), counts[counts > 0]
+    size, characters, counts = int(counts.sum()), int(counts[~_CONTINUATION].sum()), counts[counts > 0]
     _, least, most = max(band for band in BANDS if band[0] <= size)
     bits = np.log2(size) - (counts * np.log2(counts)).sum() / size
-    return bool(least <= ratio <= most and (size < PATTERN_BYTES or ratio * bits > 8))
+    return bool(least <= ratio and ratio * characters / size <= most and (size < PATTERN_BYTES or ratio * bits > 8))
 
 
 def _judge(texts: T.Texts, strings: list[str | None]) -> dict[str, np.ndarray]:

@@ -105,19 +105,24 @@ def _indexes(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator
         yield ItemIndex(ids, shingles)
 
 
+def _found(texts: T.Texts, index: ItemIndex) -> list[tuple]:
+    """Row, item, similarity and first word of every copy of an item in the texts."""
+    words = T.find_words(texts)
+    at, shingles = T.windows(T.hash_words(texts, words), words, SHINGLE_WORDS)
+    hits, places = index.known.find(shingles)
+    bounds = np.searchsorted(at, words.first)
+    rows = np.searchsorted(bounds, hits, "right") - 1
+    found = []
+    for row in np.unique(rows).tolist():
+        low, high, here = bounds[row], bounds[row + 1], rows == row
+        found += [(row, index.ids[i], s, start) for i, s, start in index.search(shingles[low:high], hits[here] - low, places[here])]
+    return found
+
+
 def _search_all(source: DataFrame, index: ItemIndex, schema: str) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in T.row_blocks(batches, "text"):
-            words = T.find_words(texts)
-            at, shingles = T.windows(T.hash_words(texts, words), words, SHINGLE_WORDS)
-            hits, places = index.known.find(shingles)
-            bounds = np.searchsorted(at, words.first)
-            rows = np.searchsorted(bounds, hits, "right") - 1
-            found = []
-            for row in np.unique(rows).tolist():
-                low, high, here = bounds[row], bounds[row + 1], rows == row
-                found += [(row, index.ids[i], s, start) for i, s, start in index.search(shingles[low:high], hits[here] - low, places[here])]
-            if found:
+            if found := _found(texts, index):
                 row, *columns = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)), *(pa.array(c) for c in columns)],
                                                  ["id", "item", "similarity", "first_word"])
@@ -125,6 +130,20 @@ def _search_all(source: DataFrame, index: ItemIndex, schema: str) -> DataFrame:
     return source.mapInArrow(search, schema)
 
 
+def documents_without_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                            item_id_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
+    """The ids of the documents in which ``benchmark_passages`` finds nothing, null and repeated ones included."""
+    left = docs.select(F.col(id_column).alias("id"), F.lower(F.col(text_column).cast("string")).alias("text"))
+    for index in _indexes(benchmark, item_id_column, item_text_column):
+
+        def clean(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
+            for part, texts in T.row_blocks(batches, "text"):
+                yield part.filter(pa.array(~np.isin(np.arange(part.num_rows), [row for row, *_ in _found(texts, index)])))
+
+        left = left.mapInArrow(clean, left.schema)
+    return left.select(F.col("id").alias(id_column))
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        item_id_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """One row for each document and benchmark item that it holds a copy of.
@@ -132,7 +151,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     ``similarity`` is that of the best window, which begins at word ``first_word``.  Words
     are runs of letters and digits in lower case.  Null texts hold nothing, items of fewer
     than five words are not looked for, and a document shorter than an item is one window.
-    Repeated documents have repeated rows; repeated items count once.
+    Repeated documents have repeated rows; repeated items count once.  Other columns are ignored.
     """
     source = docs.select(F.col(id_column).alias("id"), F.lower(F.col(text_column).cast("string")).alias("text"))
     kinds = source.schema["id"].dataType.simpleString(), benchmark.schema[item_id_column].dataType.simpleString()

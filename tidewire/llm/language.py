@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.llm import text_arrays as T
-from tidewire.llm.staging import bounded_sample
+from tidewire.llm.staging import bounded_sample, excerpt
 
-#: Words are learned from at most this many documents of at most so many characters each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 3000, 20_000
+#: Words are learned from at most this many documents of each language, and from so many characters all over each.
+SAMPLE_DOCUMENTS, SAMPLE_CHARS = 750, 20_000
 HIDDEN = 16
 TRAINING_WORDS, BATCH_WORDS, RATE = 60_000, 512, 0.01
 #: A longer run of letters is read in pieces.
@@ -171,13 +171,13 @@ def fit_languages(texts: pa.Array, languages: np.ndarray) -> ByteLabeller | None
 def identify_languages(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``lang_pred`` and that language's ``score`` (0 to 1).
 
-    ``labelled`` has the id, ``text`` and ``lang`` of documents to learn from; rows with a null are left out and a
-    bounded sample is used.  A text that is null or has no letters is ``und`` with score 0, and
-    so are all texts if there is nothing to learn from.  Repeated rows are labelled alike.
+    ``labelled`` has the ``text`` and ``lang`` of documents to learn from; rows with a null are left out and a
+    bounded sample of each language is used.  A text that is null or has no letters is ``und`` with score 0, and
+    so are all texts if there is nothing to learn from.  Repeated rows are labelled alike; other columns are ignored.
     """
-    usable = labelled.select(id_column, F.lower(F.col("text").cast("string")).alias("text"), F.col("lang").cast("string").alias("lang"))
-    usable = usable.where("text IS NOT NULL AND lang IS NOT NULL").where(F.length("text") <= SAMPLE_CHARS)
-    sample = bounded_sample(usable, SAMPLE_DOCUMENTS).toArrow().combine_chunks()
+    usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").withColumn("lang", F.col("lang").cast("string"))
+    sample = bounded_sample(usable, SAMPLE_DOCUMENTS, "lang").select("lang", F.lower(excerpt(F.col("text").cast("string"), SAMPLE_CHARS)).alias("text"))
+    sample = sample.orderBy("lang", "text").toArrow().combine_chunks()
     model = fit_languages(sample["text"].combine_chunks(), np.array(sample["lang"].to_pylist())) if sample.num_rows else None
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.session import scratch_path
 
-#: So many ids fit into every executor's memory; their rows are then found without moving the texts.
-BROADCAST_IDS = 1_000_000
+#: A sentence without an end is drawn in pieces of so many characters.
+PIECE_CHARS = 2000
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
@@ -23,20 +25,38 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_ids(rows: DataFrame, ids: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
-    """Rows whose ``column`` is among the ids, or with ``left_anti`` the others.
+def with_ids(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is among the ids, which may be as many as the rows: both sides are sorted and merged at any size."""
+    return rows.join(ids.select(column).distinct().hint("merge"), column, "left_semi").select(rows.columns)
+
+
+def keep_rows(rows: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str = "true") -> DataFrame:
+    """Rows whose verdict meets the condition.
+
+    ``judge`` gets the columns ``row`` and ``text`` and returns ``row`` with its verdict.  A whole row
+    is its own id, so nothing is joined, and null and repeated ids do not matter.
+    """
+    fields = [F.col(f"`{name}`").alias(f"c{k}") for k, name in enumerate(rows.columns)]
+    judged = judge(rows.select(F.struct(*fields).alias("row"), "text")).where(condition)
+    return judged.select(*(F.col(f"row.c{k}").alias(name) for k, name in enumerate(rows.columns)))
+
+
+def bounded_sample(rows: DataFrame, size: int, group: str) -> DataFrame:
+    """At most ``size`` different rows of each of the few groups, those with the smallest hashes.
 
-    Up to BROADCAST_IDS distinct ids are broadcast, by their actual number; more are joined by a shuffle.
+    The hashes are compared first, without the rows.
     """
-    ids = staged(ids.select(column).distinct(), "ids")
-    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, column, how).select(rows.columns)
+    rows = rows.withColumn("_mark", F.xxhash64(*rows.columns))
+    place = F.dense_rank().over(Window.partitionBy(group).orderBy("_mark"))
+    last = rows.select(group, "_mark").withColumn("_place", place).where(F.col("_place") <= size).groupBy(group).agg(F.max("_mark").alias("_last"))
+    return rows.join(F.broadcast(last), group).where("_mark <= _last").dropDuplicates(["_mark"]).select(*(c for c in rows.columns if c != "_mark"))
 
 
-def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows, those with the smallest hashes; the hashes are compared first, without the rows."""
-    mark = F.xxhash64(*rows.columns)
-    last = rows.select(mark.alias("mark")).orderBy("mark").limit(size).agg(F.max("mark")).first()[0]
-    return rows.where(mark <= F.lit(last)).limit(size)
+def excerpt(text: Column, size: int) -> Column:
+    """The text, or if it is longer than ``size`` characters, about so many in sentences from all over it."""
+    pieces = F.regexp_extract_all(text, F.lit(rf"[^.!?\n]{{1,{PIECE_CHARS}}}[.!?\n]*"), F.lit(0))
+    step = F.ceil(F.length(text) / size).cast("int")
+    return F.when(F.length(text) <= size, text).otherwise(F.left(F.array_join(F.filter(pieces, lambda _, k: k % step == 0), " "), F.lit(size)))
 
 
 def numbered(rows: DataFrame, keys: list[str], name: str) -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.llm import text_arrays as T
-from tidewire.llm.staging import bounded_sample
+from tidewire.llm.staging import bounded_sample, excerpt
 
-#: The model is fitted to at most this many documents of either label, of at most so many characters each.
+#: The model is fitted to at most this many documents of either label, and to so many characters all over each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1500, 20_000
 VOCABULARY = 500
 MIN_DOCUMENTS = 5
@@ -120,13 +120,12 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_i
 
     ``labelled`` has the id and ``toxic`` (0 or 1) of documents to learn from; rows with a null are
     left out, and a bounded sample of either label is used.  Without both labels all scores are 0.5.
-    A null or empty text scores like a harmless sentence.  Other columns are ignored.
+    A null or empty text scores like a harmless sentence.  Repeated rows score alike; other columns are ignored.
     """
     source = docs.select(F.col(id_column).alias("id"), F.lower(F.col(text_column).cast("string")).alias("text"))
-    labels = labelled.select(F.col(id_column).alias("id"), F.col("toxic").cast("int").alias("toxic")).where("id IS NOT NULL")
-    chosen = [bounded_sample(labels.where(F.col("toxic") == k), SAMPLE_DOCUMENTS) for k in (0, 1)]
-    sample = (source.where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(chosen[0].union(chosen[1])), "id")
-              .dropDuplicates(["id"]).orderBy("id").toArrow().combine_chunks())
+    labels = labelled.select(F.col(id_column).alias("id"), F.col("toxic").cast("int").alias("toxic")).where("id IS NOT NULL AND toxic IN (0, 1)")
+    sample = (source.join(F.broadcast(bounded_sample(labels, SAMPLE_DOCUMENTS, "toxic")), "id").where("text IS NOT NULL")
+              .select("id", "toxic", excerpt(F.col("text"), SAMPLE_CHARS).alias("text")).dropDuplicates(["id"]).orderBy("id").toArrow().combine_chunks())
     model = fit_toxic_words(sample["text"].combine_chunks(), sample["toxic"].to_numpy()) if sample.num_rows else None
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
