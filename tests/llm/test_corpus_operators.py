@@ -74,6 +74,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == dict(enumerate(parent))
 
 
+def test_texts_unlike_their_leader_are_compared_with_each_other(spark):
+    base = prose(50, 150).split()
+    texts = [(1, " ".join(base)), (2, " ".join(["changed", *base[1:]])), (3, prose(51, 150)), (4, prose(52, 150))]
+    source = spark.createDataFrame(texts, "id long, text string")
+    in_one_bucket = near_duplicates._fingerprints(source).withColumnRenamed("id", "node").withColumn("bands", F.array(F.lit(7).cast("long")))
+    assert [tuple(link) for link in near_duplicates._links(source, in_one_bucket).collect()] == [(1, 2)]
+
+
 def test_quality_counts_equal_plain_python(spark):
     texts = [prose(5), "a b c a b c d\n\na b c\n \na b c", "w " * 60, "# $x <b>\x0bé|", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

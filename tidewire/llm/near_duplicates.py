@@ -4,14 +4,17 @@ Two texts are linked when their multisets of five-word shingles (letters and dig
 lower case) have a weighted Jaccard similarity of at least 0.8; linked texts form a class.
 
 Texts with equal shingles are one text from the first shuffle on.  Signatures are cut into
-bands; texts that agree in a band share a bucket.  A bucket is never expanded into pairs:
-all its texts are compared with one leader, the text whose buckets are the fullest, which
-is typically what the others were copied from.  Texts in other classes than their leader
-are compared with a next leader, for as long as that finds links.
+bands; texts that agree in a band share a bucket.  All texts of a bucket are first compared
+with one leader, the text whose buckets are the fullest, which is typically what the others
+were copied from.  Texts in other classes than their leader are compared with a next leader,
+for as long as that finds links.  That joins most copies without a pair for each two of them.
+Then every two texts that share a bucket and are still in different classes are compared,
+unless their signatures differ too much for similar texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +30,13 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Texts at the similarity limit share a bucket with a probability of 1 - (1 - 0.8 ** 6) ** 32 = 0.9999.
 BANDS, BAND_SIZE = 32, 6
+#: Two bits of each component are kept as marks.  Of the 192 marks, texts at the similarity limit differ in 29 on average,
+#: and in more than this with a probability of 1 in 5,000,000.
+MOST_DIFFERENT = 56
+#: Texts of a bucket that one task compares with the others.
+PART_TEXTS = 2000
+#: Pairs that one task compares.
+TASK_PAIRS = 20_000
 _ROW_BITS = np.uint64(20)
 
 
@@ -41,7 +51,7 @@ def shingle_counts(texts: T.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _fingerprints(source: DataFrame) -> DataFrame:
-    """Per document a 128-bit key of its shingle multiset and the hashes of its signature's bands.
+    """Per document a 128-bit key of its shingle multiset, the hashes of its signature's bands and its marks.
 
     A text without words is keyed by its own hash and has no bands: it equals only itself.
     """
@@ -55,6 +65,7 @@ def _fingerprints(source: DataFrame) -> DataFrame:
             bands = np.zeros((part.num_rows, BANDS), dtype=np.uint64) + salts
             for k in range(BAND_SIZE):
                 bands = T.mix(bands ^ components[:, k::BAND_SIZE])
+            marks = np.hstack([np.packbits((T.mix(components) >> np.uint64(bit) & np.uint64(1)).astype(bool), axis=1).view(np.int64) for bit in range(2)])
             total = np.bincount(rows, counts, part.num_rows)
             content = [np.zeros(part.num_rows, dtype=np.uint64) for _ in range(2)]
             for k, sums in enumerate(content):
@@ -62,27 +73,49 @@ def _fingerprints(source: DataFrame) -> DataFrame:
                 sums[total == 0] = np.asarray(part.column(2)).astype(np.uint64)[total == 0]
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.where(total > 0, BANDS, 0))]), pa.int32()),
                                              pa.array(bands[total > 0].ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c.view(np.int64)) for c in content), lists], ["id", "key", "key2", "bands"])
+            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c.view(np.int64)) for c in content), lists, pa.array(list(marks))],
+                                                   ["id", "key", "key2", "bands", "marks"])
 
     kind = source.schema["id"].dataType.simpleString()
     return (source.where("id IS NOT NULL AND text IS NOT NULL").select("id", "text", F.xxhash64("text").alias("own"))
-            .mapInArrow(scan, f"id {kind}, key long, key2 long, bands array<long>"))
+            .mapInArrow(scan, f"id {kind}, key long, key2 long, bands array<long>, marks array<long>"))
+
+
+def _bodies(source: DataFrame) -> DataFrame:
+    """``id`` and ``shingles``, the text's shingles as sorted 64-bit numbers; one that occurs repeatedly has a number for each time."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in T.row_blocks(batches, "text"):
+            rows, keys, counts = shingle_counts(texts)
+            time = np.arange(counts.sum(), dtype=np.uint64) - np.repeat(np.cumsum(counts) - counts, counts).astype(np.uint64)
+            rows = np.repeat(rows, counts)
+            numbers = rows.astype(np.uint64) << (np.uint64(64) - _ROW_BITS) | T.mix(np.repeat(keys << _ROW_BITS, counts) + time) >> _ROW_BITS
+            numbers.sort()
+            numbers &= (np.uint64(1) << (np.uint64(64) - _ROW_BITS)) - np.uint64(1)
+            ends = np.cumsum(np.bincount(rows, minlength=part.num_rows)) * numbers.itemsize
+            offsets = np.concatenate([[0], ends]).astype(np.int64)
+            shingles = pa.Array.from_buffers(pa.large_binary(), part.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
+            yield pa.RecordBatch.from_arrays([part.column(0), shingles.cast(pa.binary())], ["id", "shingles"])
+
+    return source.where("text IS NOT NULL").select("id", "text").mapInArrow(number, f"id {source.schema['id'].dataType.simpleString()}, shingles binary")
 
 
 def _overlaps(pairs: DataFrame) -> DataFrame:
-    """Exact weighted Jaccard similarity of ``text_a`` and ``text_b``."""
+    """Exact weighted Jaccard similarity of ``shingles_a`` and ``shingles_b``."""
+
+    def numbers(shingles: T.Texts) -> tuple[np.ndarray, np.ndarray]:
+        sizes = shingles.sizes // 8
+        return np.repeat(np.arange(len(sizes), dtype=np.uint64) << (np.uint64(64) - _ROW_BITS), sizes) | shingles.data.view(np.uint64), sizes
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, left in T.row_blocks(batches, "text_a"):
-            rows, keys, counts = shingle_counts(left)
-            other_rows, other_keys, other_counts = shingle_counts(T.flat_texts(part.column(3)))
-            _, at, other_at = np.intersect1d(keys, other_keys, assume_unique=True, return_indices=True)
-            shared = np.bincount(rows[at], np.minimum(counts[at], other_counts[other_at]), part.num_rows)
-            either = np.bincount(rows, counts, part.num_rows) + np.bincount(other_rows, other_counts, part.num_rows) - shared
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(shared / np.maximum(either, 1))], ["a", "b", "similarity"])
+        for part, left in T.row_blocks(batches, "shingles_a"):
+            (keys, sizes), (other_keys, other_sizes) = numbers(left), numbers(T.flat_texts(part.column(3)))
+            both = np.intersect1d(keys, other_keys, assume_unique=True)
+            shared = np.bincount((both >> (np.uint64(64) - _ROW_BITS)).astype(np.int64), minlength=part.num_rows)
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(shared / np.maximum(sizes + other_sizes - shared, 1))], ["a", "b", "similarity"])
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
+    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
@@ -111,27 +144,50 @@ def _crowded(texts: DataFrame) -> DataFrame:
     return staged(entries.join(entries.groupBy("node").agg(F.sum("texts").alias("weight")), "node").select("bucket", "node", "weight"), "buckets")
 
 
+def _similar(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Those pairs ``a``, ``b`` whose texts are similar enough, stored."""
+    pairs = staged(pairs.distinct(), "pairs")
+    body = lambda name: bodies.select(F.col("id").alias(name), F.col("shingles").alias(f"shingles_{name}"))
+    # Pairs are few bytes and much work, so they are dealt out by their number.
+    met = pairs.repartition(math.ceil(pairs.count() / TASK_PAIRS) or 1).join(body("a"), "a").join(body("b"), "b")
+    return staged(_overlaps(met).where(F.col("similarity") >= SIMILARITY).select("a", "b").distinct(), "links")
+
+
+def _unlike_pairs(crowded: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of texts that share a bucket, are in different classes and can be similar by their marks."""
+    mixed = crowded.groupBy("bucket").agg(F.ceil(F.count("*") / PART_TEXTS).cast("int").alias("parts"), F.min("class").alias("low"), F.max("class").alias("high"))
+    entries = staged(crowded.join(mixed.where("low <> high"), "bucket").join(texts.select("node", "marks"), "node")
+                     .select("bucket", "node", "class", "marks", "parts"), "buckets")
+    side = lambda name, part: entries.select("bucket", part.alias("part"), *(F.col(c).alias(f"{c}_{name}") for c in ("node", "class", "marks")))
+    # A text of one part of the bucket meets all texts of the bucket, so that a crowded bucket is dealt to many tasks.
+    met = side("a", F.pmod(F.xxhash64("node"), "parts").cast("int")).join(side("b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), ["bucket", "part"])
+    words = BANDS * BAND_SIZE // 64
+    differ = [F.bit_count(F.expr(f"marks_a[{k}] ^ marks_b[{k}] | marks_a[{k + words}] ^ marks_b[{k + words}]")) for k in range(words)]
+    return met.where("node_a < node_b AND class_a <> class_b").where(sum(differ[1:], differ[0]) <= MOST_DIFFERENT).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
 def _links(source: DataFrame, texts: DataFrame) -> DataFrame | None:
     """Verified links ``a``, ``b`` that connect all classes, or None."""
-    rest = _crowded(texts)
-    bodies = staged(with_ids(source, rest.select(F.col("node").alias("id")), "id").dropDuplicates(["id"]), "texts")
-    rest, links = rest.withColumn("class", F.col("node")), None
+    crowded = _crowded(texts)
+    bodies = staged(_bodies(with_ids(source, crowded.select(F.col("node").alias("id")), "id")).distinct(), "texts")
+    rest, links, classes = crowded.withColumn("class", F.col("node")), None, None
     while True:
         leaders = rest.groupBy("bucket").agg(F.max(F.struct("weight", "node", "class")).alias("top"))
         leaders = leaders.select("bucket", F.col("top.node").alias("leader"), F.col("top.class").alias("leader_class"))
         led = staged(rest.join(leaders, "bucket").where("class <> leader_class"), "buckets")
-        pairs = (led.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-                 .join(bodies.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                 .join(bodies.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-        found = staged(_overlaps(pairs).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "links")
+        found = _similar(led.select(F.col("leader").alias("a"), F.col("node").alias("b")), bodies)
         if found.isEmpty():
-            return links
+            break
         links = found if links is None else links.union(found)
         classes = connected_classes(links)
         now = lambda column: classes.select(F.col("node").alias(column), F.col("class").alias(f"{column}_now"))
         rest = (led.join(now("node"), "node", "left").join(now("leader"), "leader", "left")
                 .select("bucket", "node", "weight", F.coalesce("node_now", "node").alias("class"), F.coalesce("leader_now", "leader").alias("led_by"))
                 .where("class <> led_by").drop("led_by"))
+    crowded = crowded.withColumn("class", F.col("node")) if classes is None else (
+        crowded.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node")))
+    found = _similar(_unlike_pairs(crowded, texts), bodies)
+    return links if found.isEmpty() else found if links is None else links.union(found)
 
 
 def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -143,7 +199,7 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     source = docs.select(F.col(id_column).alias("id"), F.lower(F.col(text_column).cast("string")).alias("text"))
     prints = staged(_fingerprints(source), "signatures")
-    texts = staged(prints.groupBy("key", "key2").agg(F.min("id").alias("node"), F.first("bands").alias("bands")), "signatures")
+    texts = staged(prints.groupBy("key", "key2").agg(F.min("id").alias("node"), F.first("bands").alias("bands"), F.first("marks").alias("marks")), "signatures")
     members = prints.join(texts.select("key", "key2", "node"), ["key", "key2"]).select("id", "node")
     links = _links(source, texts)
     if links is not None:
