@@ -1,6 +1,8 @@
 import random
+import weakref
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidewire.functions.udf import apply_in_order
 from tidewire.operators.models import ExtractiveGenerator, HashingEmbedder, embed_column, generate_column
@@ -37,6 +39,25 @@ def test_failed_requests_give_null_vectors_and_errors(spark):
     assert all(got[k].error is None and len(got[k].vector) == 1536 for k in set(got) - failed)
 
 
+def test_vectors_are_passed_on_before_the_next_requests(spark):
+    class Counting:
+        """Made-up model for the test: fails once more vectors than two requests' are still held."""
+
+        def __init__(self):
+            self.given = []
+
+        def embed(self, texts):
+            held = sum(vector() is not None for vector in self.given)
+            if held > 20:
+                raise RuntimeError(f"{held} vectors held")
+            vectors = [np.ones(3, dtype=np.float32) for _ in texts]
+            self.given += map(weakref.ref, vectors)
+            return vectors
+
+    df = spark.range(0, 200, 1, 1).select(F.col("id").cast("string").alias("t"))
+    assert {(r.error, *(r.vector or [])) for r in embed_column(df, "t", Counting(), batch_size=10).collect()} == {(None, 1.0, 1.0, 1.0)}
+
+
 def test_generation_records_failures(spark):
     class Broken:
         def generate(self, messages, **options):
