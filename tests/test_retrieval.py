@@ -31,6 +31,18 @@ def _brute_force(index_rows, question_rows, k):
     return out
 
 
+def test_a_task_passes_on_its_best_records_of_all_blocks_only():
+    vectors = np.random.default_rng(3).normal(size=(70, DIM))
+    vectors[60:] = vectors[:10]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids, best = [f"r{n:02}" for n in range(60)], R._BestRecords(3)
+    for start in range(0, 60, 7):
+        best.meet(ids[start:start + 7], unit[start:min(start + 7, 60)], list(range(10)), unit[60:])
+    rows = [row for batch in best.rows() for row in batch.to_pylist()]
+    found = {question: [row["id"] for row in rows if row["question_id"] == question] for question in range(10)}
+    assert found == _brute_force(list(zip(ids, vectors[:60])), list(enumerate(vectors[60:])), 3)
+
+
 def test_exact_topk_ties_zero_vectors_and_small_corpus(spark):
     index_rows = [("b", [1.0, 0.0, 0.0, 0.0]), ("a", [1.0, 0.0, 0.0, 0.0]), ("z", [0.0, 0.0, 0.0, 0.0]), ("c", [0.6, 0.8, 0.0, 0.0]),
                   ("d", [0.0, 1.0, 0.0, 0.0]), ("e", [1.0, 2.0]), ("f", [-1.0, 0.0, 0.0, 0.0])]

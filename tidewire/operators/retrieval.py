@@ -58,6 +58,13 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return _unit(np.asarray(column.flatten()).reshape(len(column), -1))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """At most BLOCK_VECTORS rows at a time, so that the matrices made of them stay small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BLOCK_VECTORS):
+            yield batch.slice(start, BLOCK_VECTORS)
+
+
 def _vector_blocks(vectors: DataFrame) -> DataFrame:
     """Rows of ``key``, ``id`` and ``vector`` packed into blocks: a key, its ids and their vectors as one matrix."""
     kind = vectors.schema["id"].dataType.simpleString()
@@ -78,21 +85,37 @@ def _vector_blocks(vectors: DataFrame) -> DataFrame:
 
 # Matrix products round differently by row, so scores this close are computed again, one by one.
 SCORE_ROUNDING = 1e-9
+#: Hits that a task holds before it passes them on, and how many it passes on at once.
+HELD_HITS, HIT_ROWS = 2_000_000, 50_000
 
 
-def _block_topk(ids: np.ndarray, records: np.ndarray, qids: list, questions: np.ndarray, k: int) -> list[tuple]:
-    """Best ``k`` records (unit rows) for each question (unit rows), ties by id.
+class _BestRecords:
+    """The best ``k`` records (ties by id, null first) that a task has met for each question.
 
     Whatever comes within rounding of the k-th score is scored again in one fixed order
     of summation, so equal vectors have equal scores and rank by id.
     """
-    found, scores = [], records @ questions.T
-    for j, question in enumerate(qids):
-        least = np.partition(scores[:, j], -min(k, len(ids)))[-min(k, len(ids))]
-        near = np.flatnonzero(scores[:, j] >= least - SCORE_ROUNDING)
-        again = sorted((-float(np.sum(records[row] * questions[j])), ids[row]) for row in near)
-        found += [(question, ident, -score) for score, ident in again[:k]]
-    return found
+
+    def __init__(self, k: int):
+        self.k, self.best = k, {}
+
+    def meet(self, ids: list, records: np.ndarray, qids: list, questions: np.ndarray) -> None:
+        """Score a block of records for a block of questions, both with unit rows."""
+        scores = questions @ records.T
+        k = min(self.k, len(ids))
+        reached = np.array([-hits[-1][0] if len(hits := self.best.get(q, ())) == self.k else -np.inf for q in qids])
+        for j in np.flatnonzero(scores.max(axis=1) >= reached - SCORE_ROUNDING):
+            least = max(np.partition(scores[j], -k)[-k], reached[j])
+            near = np.flatnonzero(scores[j] >= least - SCORE_ROUNDING)
+            again = [(-float(np.sum(records[row] * questions[j])), ids[row] is not None, ids[row]) for row in near]
+            self.best[qids[j]] = sorted([*self.best.get(qids[j], ()), *again])[:self.k]
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        """All hits, after which none are held."""
+        hits = [(question, ident, -score) for question, found in self.best.items() for score, _, ident in found]
+        self.best = {}
+        for start in range(0, len(hits), HIT_ROWS):
+            yield pa.RecordBatch.from_pandas(pd.DataFrame(hits[start:start + HIT_ROWS], columns=["question_id", "id", "score"]), preserve_index=False)
 
 
 def _global_topk(hits: DataFrame, k: int) -> DataFrame:
@@ -107,11 +130,15 @@ def _nearest(records: DataFrame, questions: DataFrame, k: int, broadcast: bool)
     met = _vector_blocks(records).join(F.broadcast(asked) if broadcast else asked, "key").select("ids", "matrix", "asked_ids", "asked")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = _BestRecords(k)
         for batch in batches:
-            for ids, matrix, asked_ids, asked in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                vectors = [_unit(np.frombuffer(data, dtype=np.float32).reshape(len(of), -1)) for data, of in ((matrix, ids), (asked, asked_ids))]
-                found = _block_topk(np.array(ids, dtype=object), vectors[0], asked_ids, vectors[1], k)
-                yield pa.RecordBatch.from_pandas(pd.DataFrame(found, columns=["question_id", "id", "score"]), preserve_index=False)
+            for row in range(batch.num_rows):
+                ids, asked_ids = (batch.column(at)[row].as_py() for at in (0, 2))
+                records, asked = (_unit(np.frombuffer(batch.column(at)[row].as_buffer(), dtype=np.float32).reshape(len(of), -1)) for at, of in ((1, ids), (3, asked_ids)))
+                best.meet(ids, records, asked_ids, asked)
+                if len(best.best) * k > HELD_HITS:
+                    yield from best.rows()
+        yield from best.rows()
 
     kinds = {name: df.schema["id"].dataType.simpleString() for name, df in (("question_id", questions), ("id", records))}
     return _global_topk(met.mapInArrow(score, f"question_id {kinds['question_id']}, id {kinds['id']}, score double"), k)
@@ -160,7 +187,7 @@ def cells_for(records: int) -> int:
 
 
 def _pass(records: DataFrame, per_batch: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    return records.mapInArrow(lambda batches: (per_batch(batch) for batch in batches if batch.num_rows), schema)
+    return records.mapInArrow(lambda batches: map(per_batch, _slices(batches)), schema)
 
 
 def _seeds(records: DataFrame, cells: int, total: int) -> np.ndarray:
@@ -214,7 +241,7 @@ def train_centroids(index: DataFrame, cells: int | None = None, dim: int = EMBED
             now, before = sent.value
             # Per cell: members, the greatest gain of a record by moving there, then the sum of the members.
             sums, gains = np.zeros((len(now), 1 + now.shape[1])), np.zeros(len(now))
-            for batch in batches:
+            for batch in _slices(batches):
                 unit = _matrix(batch.column(1))
                 scores, rows = unit @ now.T, np.arange(len(unit))
                 cell = np.argmax(scores, axis=1)
@@ -255,9 +282,8 @@ def _with_nearest(vectors: DataFrame, centroids: np.ndarray, name: str, choose:
     at = vectors.columns.index("vector")
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield batch.append_column(name, pa.array(choose(_matrix(batch.column(at)) @ sent.value.T)))
+        for batch in _slices(batches):
+            yield batch.append_column(name, pa.array(choose(_matrix(batch.column(at)) @ sent.value.T)))
 
     return vectors.mapInArrow(assign, T.StructType([*vectors.schema.fields, T.StructField(name, T._parse_datatype_string(kind))]))
 
