@@ -185,3 +185,16 @@ def test_a_stored_index_is_trained_once_and_pruned(spark, sf001, tmp_path, monke
     assert {tuple(r) for r in again.collect()} == {tuple(r) for r in first.collect()}
     assert "PartitionFilters: [cell" in again._jdf.queryExecution().executedPlan().toString()
     assert R.read_cell_index(spark, path).records.count() == load(spark, sf001, "index_records").count()
+
+
+def test_keyword_search_passes_on_the_best_texts_of_each_task_only(spark, tmp_path):
+    """Every question shares a word with every text, and no rows for such pairs are dealt out."""
+    docs = spark.range(0, 3000, 1, 2).select(F.col("id").cast("string").alias("id"), F.concat(F.lit("common w"), F.col("id") % 700).alias("content"))
+    KW.write_keyword_index(docs, str(tmp_path))
+    questions = spark.range(0, 1500, 1, 2).select(F.col("id").alias("question_id"), F.concat(F.lit("common w"), F.col("id") % 700).alias("question"))
+    best = KW.keyword_topk(KW.read_keyword_index(spark, str(tmp_path)), questions, 2)
+    found = {}
+    for row in best.orderBy("question_id", "rank").collect():
+        found.setdefault(row.question_id, []).append(row.id)
+    assert found == {q: sorted(str(n) for n in range(q % 700, 3000, 700))[:2] for q in range(1500)}
+    assert not re.search(r"hashpartitioning\(question_id#\d+L?, id#", best._jdf.queryExecution().executedPlan().toString())

@@ -4,20 +4,25 @@ The index holds one row per word and text, in folders by a hash of the word, so
 search reads the folders of its own words only.  The number of texts, their mean length
 and each word's greatest possible share of a score are stored with it.
 
-A search never scores what cannot be among its best: a question's rarest word sets a
-score that ``k`` texts reach, and texts that hold only words which cannot reach it
-together (the common ones) are left out unless they also hold another word.  Questions
-stay in tables throughout.
+A search reads the entries of all asked words once and gathers them by text.  Blocks of
+texts then meet blocks of questions, and only the best ``k`` texts that a task has found
+for each question are passed on, so no pair of a question and a text is ever a row.
+Questions stay in tables throughout.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.operators.index import path_exists
+from tidewire.operators.retrieval import BROADCAST_BYTES, SLOT_RECORDS, BestHits, global_topk
 from tidewire.session import reliable_checkpoint
 
 TOKEN = r"[\p{L}\p{N}]+"
@@ -26,13 +31,15 @@ B = 0.75
 #: Rows of a folder of the index, on average.
 FOLDER_ROWS = 20_000_000
 ENTRIES = "token string, id string, n_tokens long, n long, folder int"
-WORDS = "token string, n_records long, most double, folder int"
-#: Sums of the same weights can differ by their order; so much is left as room in comparisons.
-ROUNDING = 1e-9
+WORDS = "token string, n_records long, folder int"
+#: Texts or questions in a block.
+BLOCK_TEXTS = 1024
+#: Words of questions found in texts that are added up at once.
+MATCHES = 1_000_000
 
 
 class KeywordIndex(NamedTuple):
-    """A stored index: a word's count in each text, in how many texts it is and the most that its count adds to a score, and totals."""
+    """A stored index: a word's count in each text, in how many texts it is, and totals."""
 
     entries: DataFrame
     words: DataFrame
@@ -68,7 +75,7 @@ def write_keyword_index(index: DataFrame, path: str) -> None:
                .groupBy("token", "id", "n_tokens").agg(F.count("*").alias("n")).withColumn("folder", _folder(totals.folders)).hint("rebalance", "folder"))
     entries.sortWithinPartitions("folder", "token").write.mode("overwrite").partitionBy("folder").parquet(f"{path}/entries")
     stored = index.sparkSession.read.schema(ENTRIES).parquet(f"{path}/entries")
-    words = stored.groupBy("folder", "token").agg(F.count("*").alias("n_records"), F.max(_weight(totals.mean_tokens)).alias("most"))
+    words = stored.groupBy("folder", "token").agg(F.count("*").alias("n_records"))
     words.write.mode("overwrite").partitionBy("folder").parquet(f"{path}/words")
     index.sparkSession.createDataFrame([totals], "texts long, mean_tokens double, folders int").write.mode("overwrite").parquet(f"{path}/totals")
 
@@ -82,9 +89,58 @@ def read_keyword_index(spark: SparkSession, path: str) -> KeywordIndex | None:
     return KeywordIndex(entries, words, totals.texts, totals.mean_tokens or 0.0, totals.folders)
 
 
-def _best(scored: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("question_id").orderBy(F.desc("score"), "id")
-    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+def _text_blocks(texts: DataFrame) -> DataFrame:
+    """Texts with their ``terms`` packed into blocks: their ids, and all terms in ascending order with their texts' places and weights."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK_TEXTS):
+                part = batch.slice(start, BLOCK_TEXTS)
+                found = part.column(1).flatten()
+                terms, weights = (np.asarray(column) for column in found.flatten())
+                places = np.repeat(np.arange(part.num_rows), np.asarray(part.column(1).value_lengths()))
+                order = np.argsort(terms, kind="stable")
+                yield pa.record_batch([pa.array([part.column(0).to_pylist()], pa.list_(part.schema.field(0).type)),
+                                       *(pa.array([column[order].tobytes()]) for column in (terms, places, weights))], ["ids", "terms", "places", "weights"])
+
+    return texts.select("id", "terms").mapInArrow(pack, f"ids array<{texts.schema['id'].dataType.simpleString()}>, terms binary, places binary, weights binary")
+
+
+def _question_blocks(questions: DataFrame) -> DataFrame:
+    """Questions with their ``terms`` packed into blocks: their ids, how many terms each has, and all terms."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK_TEXTS):
+                part = batch.slice(start, BLOCK_TEXTS)
+                sizes = np.asarray(part.column(1).value_lengths()).astype(np.int64)
+                yield pa.record_batch([pa.array([part.column(0).to_pylist()], pa.list_(part.schema.field(0).type)), pa.array([sizes.tobytes()]),
+                                       pa.array([np.asarray(part.column(1).flatten()).tobytes()])], ["asked_ids", "sizes", "asked"])
+
+    return questions.select("question_id", "terms").mapInArrow(
+        pack, f"asked_ids array<{questions.schema['question_id'].dataType.simpleString()}>, sizes binary, asked binary")
+
+
+def block_scores(texts: int, terms: np.ndarray, places: np.ndarray, weights: np.ndarray, sizes: np.ndarray, asked: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Scores of a block of texts for some questions at a time, with the first one's place; minus infinity where no word is shared.
+
+    Weights are added up in the order of a question's terms, so that equal texts have equal scores.
+    """
+    first = np.searchsorted(terms, asked, "left")
+    matches = np.searchsorted(terms, asked, "right") - first
+    ends = np.cumsum(sizes)
+    total = np.concatenate([[0], np.cumsum(matches)])[ends]
+    start = 0
+    while start < len(sizes):
+        done = total[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(total, done + MATCHES, "right")))
+        part = slice(ends[start - 1] if start else 0, ends[end - 1])
+        n = matches[part]
+        at = np.arange(n.sum()) + np.repeat(first[part] - np.cumsum(n) + n, n)
+        cells = np.repeat(np.repeat(np.arange(end - start), sizes[start:end]), n) * texts + places[at]
+        scores = np.bincount(cells, weights[at], (end - start) * texts)
+        yield start, np.where(scores > 0, scores, -np.inf).reshape(end - start, texts)
+        start = end
 
 
 def keyword_topk(stored: KeywordIndex, questions: DataFrame, k: int = 3) -> DataFrame:
@@ -97,21 +153,31 @@ def keyword_topk(stored: KeywordIndex, questions: DataFrame, k: int = 3) -> Data
     folders = sorted(row.folder for row in asked.select("folder").distinct().collect())
     entries, words = (table.where(F.col("folder").isin(folders)) for table in (stored.entries, stored.words))
     idf = F.log(1 + (stored.texts - F.col("n_records") + 0.5) / (F.col("n_records") + 0.5))
-    asked = reliable_checkpoint(asked.join(words, ["folder", "token"]).select("question_id", "folder", "token", idf.alias("idf"), (idf * F.col("most")).alias("most")))
-    weighted = lambda terms, *keys: entries.join(terms, ["folder", "token", *keys]).select(
-        "question_id", "id", "token", (F.col("idf") * _weight(stored.mean_tokens)).alias("weight"))
-
-    rarest = asked.groupBy("question_id").agg(F.max_by(F.struct("folder", "token", "idf"), F.struct("idf", "token")).alias("term")).select("question_id", "term.*")
-    reached = (_best(weighted(rarest).withColumnRenamed("weight", "score"), k).groupBy("question_id")
-               .agg(F.when(F.count("*") == k, F.min("score")).alias("reached")))
-    together = F.sum("most").over(Window.partitionBy("question_id").orderBy("most", "token"))
-    asked = reliable_checkpoint(asked.withColumn("together", together).join(reached, "question_id", "left").select(
-        "question_id", "folder", "token", "idf", F.coalesce(F.col("together") >= F.col("reached") * (1 - ROUNDING), F.lit(True)).alias("decisive")))
-
-    found = weighted(asked.where("decisive"))
-    common = found.select("question_id", "id").distinct().join(asked.where("NOT decisive"), "question_id")
-    weights = F.array_sort(F.collect_list(F.struct("token", "weight")))
-    # Added up in the order of the words, so that equal texts have equal scores.
-    score = F.aggregate(weights, F.lit(0.0), lambda total, term: total + term["weight"])
-    scored = found.union(weighted(common, "id")).groupBy("question_id", "id").agg(score.alias("score"))
-    return _best(scored, k).select("question_id", F.col("rank").cast("int"), "id", "score")
+    known = words.join(asked.select("folder", "token").distinct(), ["folder", "token"])
+    known = reliable_checkpoint(known.select("folder", "token", idf.alias("idf"), F.monotonically_increasing_id().alias("term")))
+    in_order = F.array_sort(F.collect_list(F.struct("token", "term")))
+    asked = reliable_checkpoint(_question_blocks(asked.join(known, ["folder", "token"]).groupBy("question_id").agg(F.transform(in_order, lambda x: x["term"]).alias("terms"))))
+
+    size = lambda table, *columns: table.agg(F.coalesce(F.sum(sum(map(F.octet_length, columns), F.lit(0))), F.lit(0))).first()[0]
+    broadcast = size(asked, "sizes", "asked") <= BROADCAST_BYTES
+    slots = 1 if broadcast else math.ceil(stored.texts / SLOT_RECORDS)
+    asked = asked.withColumn("key", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+    found = entries.join(F.broadcast(known) if size(known, "token") <= BROADCAST_BYTES else known, ["folder", "token"])
+    texts = found.groupBy("id").agg(F.collect_list(F.struct("term", (F.col("idf") * _weight(stored.mean_tokens)).alias("weight"))).alias("terms"))
+    blocks = _text_blocks(texts).withColumn("key", F.pmod(F.spark_partition_id(), F.lit(slots)))
+    met = blocks.join(F.broadcast(asked) if broadcast else asked, "key").select("ids", "terms", "places", "weights", "asked_ids", "sizes", "asked")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = BestHits(k)
+        for batch in batches:
+            for row in range(batch.num_rows):
+                ids, asked_ids = (batch.column(at)[row].as_py() for at in (0, 4))
+                numbers = (np.frombuffer(batch.column(at)[row].as_buffer(), dtype=kind) for at, kind in ((1, "i8"), (2, "i8"), (3, "f8"), (5, "i8"), (6, "i8")))
+                for start, scores in block_scores(len(ids), *numbers):
+                    best.offer(ids, asked_ids[start:start + len(scores)], scores)
+                if best.full():
+                    yield from best.rows()
+        yield from best.rows()
+
+    kinds = {name: table.schema[name].dataType.simpleString() for name, table in (("question_id", questions), ("id", entries))}
+    return global_topk(met.mapInArrow(score, f"question_id {kinds['question_id']}, id {kinds['id']}, score double"), k)

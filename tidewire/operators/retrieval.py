@@ -89,26 +89,28 @@ SCORE_ROUNDING = 1e-9
 HELD_HITS, HIT_ROWS = 2_000_000, 50_000
 
 
-class _BestRecords:
-    """The best ``k`` records (ties by id, null first) that a task has met for each question.
-
-    Whatever comes within rounding of the k-th score is scored again in one fixed order
-    of summation, so equal vectors have equal scores and rank by id.
-    """
+class BestHits:
+    """The best ``k`` records (ties by id, null first) that a task has met for each question."""
 
     def __init__(self, k: int):
         self.k, self.best = k, {}
 
-    def meet(self, ids: list, records: np.ndarray, qids: list, questions: np.ndarray) -> None:
-        """Score a block of records for a block of questions, both with unit rows."""
-        scores = questions @ records.T
-        k = min(self.k, len(ids))
+    def offer(self, ids: list, qids: list, scores: np.ndarray, exact: Callable[[int, int], float] | None = None) -> None:
+        """Take in the scores of a block of records, one row for each question; those of minus infinity are no hits.
+
+        With ``exact``, scores are rounded, and that of a question's and a record's row counts for all that come close.
+        """
+        k, room = min(self.k, len(ids)), SCORE_ROUNDING if exact else 0.0
         reached = np.array([-hits[-1][0] if len(hits := self.best.get(q, ())) == self.k else -np.inf for q in qids])
-        for j in np.flatnonzero(scores.max(axis=1) >= reached - SCORE_ROUNDING):
+        most = scores.max(axis=1)
+        for j in np.flatnonzero((most >= reached - room) & (most > -np.inf)):
             least = max(np.partition(scores[j], -k)[-k], reached[j])
-            near = np.flatnonzero(scores[j] >= least - SCORE_ROUNDING)
-            again = [(-float(np.sum(records[row] * questions[j])), ids[row] is not None, ids[row]) for row in near]
-            self.best[qids[j]] = sorted([*self.best.get(qids[j], ()), *again])[:self.k]
+            near = np.flatnonzero((scores[j] >= least - room) & (scores[j] > -np.inf))
+            found = [(-(exact(j, row) if exact else float(scores[j, row])), ids[row] is not None, ids[row]) for row in near]
+            self.best[qids[j]] = sorted([*self.best.get(qids[j], ()), *found])[:self.k]
+
+    def full(self) -> bool:
+        return len(self.best) * self.k > HELD_HITS
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         """All hits, after which none are held."""
@@ -118,7 +120,19 @@ class _BestRecords:
             yield pa.RecordBatch.from_pandas(pd.DataFrame(hits[start:start + HIT_ROWS], columns=["question_id", "id", "score"]), preserve_index=False)
 
 
-def _global_topk(hits: DataFrame, k: int) -> DataFrame:
+class _BestRecords(BestHits):
+    """The best records by cosine.
+
+    Whatever comes within rounding of the k-th score is scored again in one fixed order
+    of summation, so equal vectors have equal scores and rank by id.
+    """
+
+    def meet(self, ids: list, records: np.ndarray, qids: list, questions: np.ndarray) -> None:
+        """Score a block of records for a block of questions, both with unit rows."""
+        self.offer(ids, qids, questions @ records.T, lambda j, row: float(np.sum(records[row] * questions[j])))
+
+
+def global_topk(hits: DataFrame, k: int) -> DataFrame:
     rank = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("id").asc())
     ranked = hits.withColumn("rank", F.row_number().over(rank))
     return ranked.where(F.col("rank") <= k).select("question_id", F.col("rank").cast("int"), "id", "score")
@@ -136,12 +150,12 @@ def _nearest(records: DataFrame, questions: DataFrame, k: int, broadcast: bool)
                 ids, asked_ids = (batch.column(at)[row].as_py() for at in (0, 2))
                 records, asked = (_unit(np.frombuffer(batch.column(at)[row].as_buffer(), dtype=np.float32).reshape(len(of), -1)) for at, of in ((1, ids), (3, asked_ids)))
                 best.meet(ids, records, asked_ids, asked)
-                if len(best.best) * k > HELD_HITS:
+                if best.full():
                     yield from best.rows()
         yield from best.rows()
 
     kinds = {name: df.schema["id"].dataType.simpleString() for name, df in (("question_id", questions), ("id", records))}
-    return _global_topk(met.mapInArrow(score, f"question_id {kinds['question_id']}, id {kinds['id']}, score double"), k)
+    return global_topk(met.mapInArrow(score, f"question_id {kinds['question_id']}, id {kinds['id']}, score double"), k)
 
 
 def cosine_topk(index: DataFrame, questions: DataFrame, k: int = 3, dim: int = EMBEDDING_DIM) -> DataFrame:
@@ -368,4 +382,4 @@ def fused_topk(rankings: list[DataFrame], k: int = 3, constant: int = 60) -> Dat
     for ranking in rankings:
         part = ranking.select("question_id", "id", (1 / (constant + F.col("rank"))).alias("score"))
         hits = part if hits is None else hits.unionByName(part)
-    return _global_topk(hits.groupBy("question_id", "id").agg(F.sum("score").alias("score")), k)
+    return global_topk(hits.groupBy("question_id", "id").agg(F.sum("score").alias("score")), k)
