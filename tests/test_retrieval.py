@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -198,3 +199,17 @@ def test_keyword_search_passes_on_the_best_texts_of_each_task_only(spark, tmp_pa
         found.setdefault(row.question_id, []).append(row.id)
     assert found == {q: sorted(str(n) for n in range(q % 700, 3000, 700))[:2] for q in range(1500)}
     assert not re.search(r"hashpartitioning\(question_id#\d+L?, id#", best._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_batch_is_let_go_before_the_next_one_is_read():
+    last = []
+
+    def batches():
+        for _ in range(3):
+            assert not last or last.pop()() is None
+            batch = np.ones(10)
+            last.append(weakref.ref(batch))
+            yield batch
+            del batch
+
+    assert list(R._one_by_one(batches(), lambda batch: iter([batch.sum()]))) == [10, 10, 10]

@@ -65,22 +65,29 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, BLOCK_VECTORS)
 
 
+def _one_by_one(batches: Iterator[pa.RecordBatch], step: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """What ``step`` makes of each batch, which is let go before the next one is read."""
+    for batch in batches:
+        yield from step(batch)
+        del batch
+
+
 def _vector_blocks(vectors: DataFrame) -> DataFrame:
     """Rows of ``key``, ``id`` and ``vector`` packed into blocks: a key, its ids and their vectors as one matrix."""
     kind = vectors.schema["id"].dataType.simpleString()
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.sort_by("key")
-            keys = np.asarray(batch.column(0))
-            edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-            for first, end in zip(edges[:-1], edges[1:], strict=True):
-                for start in range(first, end, BLOCK_VECTORS):
-                    part = batch.slice(start, min(BLOCK_VECTORS, end - start))
-                    yield pa.record_batch([pa.array(keys[start:start + 1]), pa.array([part.column(1).to_pylist()], pa.list_(part.schema.field(1).type)),
-                                           pa.array([np.asarray(part.column(2).flatten(), dtype=np.float32).tobytes()])], ["key", "ids", "matrix"])
+    def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        keys = np.asarray(batch.column(0))
+        # Only the rows of one block are copied at a time, not the whole batch in another order.
+        order = np.argsort(keys, kind="stable")
+        edges = [0, *(np.flatnonzero(np.diff(keys[order])) + 1).tolist(), len(keys)]
+        for first, end in zip(edges[:-1], edges[1:], strict=True):
+            for start in range(first, end, BLOCK_VECTORS):
+                part = batch.take(pa.array(order[start:min(start + BLOCK_VECTORS, end)]))
+                yield pa.record_batch([part.column(0)[:1], pa.array([part.column(1).to_pylist()], pa.list_(part.schema.field(1).type)),
+                                       pa.array([np.asarray(part.column(2).flatten(), dtype=np.float32).tobytes()])], ["key", "ids", "matrix"])
 
-    return vectors.select(F.col("key").cast("int"), "id", F.col("vector").cast("array<float>")).mapInArrow(pack, f"key int, ids array<{kind}>, matrix binary")
+    return vectors.select(F.col("key").cast("int"), "id", F.col("vector").cast("array<float>")).mapInArrow(lambda batches: _one_by_one(batches, blocks), f"key int, ids array<{kind}>, matrix binary")
 
 
 # Matrix products round differently by row, so scores this close are computed again, one by one.
@@ -145,13 +152,16 @@ def _nearest(records: DataFrame, questions: DataFrame, k: int, broadcast: bool)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = _BestRecords(k)
-        for batch in batches:
+
+        def meet(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             for row in range(batch.num_rows):
                 ids, asked_ids = (batch.column(at)[row].as_py() for at in (0, 2))
                 records, asked = (_unit(np.frombuffer(batch.column(at)[row].as_buffer(), dtype=np.float32).reshape(len(of), -1)) for at, of in ((1, ids), (3, asked_ids)))
                 best.meet(ids, records, asked_ids, asked)
                 if best.full():
                     yield from best.rows()
+
+        yield from _one_by_one(batches, meet)
         yield from best.rows()
 
     kinds = {name: df.schema["id"].dataType.simpleString() for name, df in (("question_id", questions), ("id", records))}
