@@ -82,6 +82,22 @@ def test_texts_unlike_their_leader_are_compared_with_each_other(spark):
     assert [tuple(link) for link in near_duplicates._links(source, in_one_bucket).collect()] == [(1, 2)]
 
 
+def test_texts_of_one_bucket_meet_in_blocks(spark, monkeypatch):
+    """Forty made-up versions of a text, too different for a link, and a copy of each: a text is one row, however many it is compared with."""
+    base, texts = prose(60, 150).split(), []
+    for k in range(40):
+        version = [f"edit{k}" if place % 30 == k % 30 else word for place, word in enumerate(base)]
+        texts += [" ".join(version), " ".join([*version[:-1], "end"])]
+    source = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    prints = near_duplicates._fingerprints(source).withColumnRenamed("id", "node").withColumn("bands", F.array(F.lit(7).cast("long"))).cache()
+    crowded = near_duplicates._crowded(prints).withColumn("class", F.col("node"))
+    assert near_duplicates._meetings(crowded, prints).count() == len(texts)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
+    assert near_duplicates._meetings(crowded, prints).select("p", "q").distinct().count() > 10
+    found = near_duplicates._links_between_classes(crowded, prints, near_duplicates._bodies(source))
+    assert sorted(map(tuple, found.collect())) == [(k, k + 1) for k in range(0, len(texts), 2)]
+
+
 def test_quality_counts_equal_plain_python(spark):
     texts = [prose(5), "a b c a b c d\n\na b c\n \na b c", "w " * 60, "# $x <b>\x0bé|", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -9,7 +9,9 @@ with one leader, the text whose buckets are the fullest, which is typically what
 were copied from.  Texts in other classes than their leader are compared with a next leader,
 for as long as that finds links.  That joins most copies without a pair for each two of them.
 Then every two texts that share a bucket and are still in different classes are compared,
-unless their signatures differ too much for similar texts.
+unless their signatures differ too much for similar texts.  For this, texts are put into blocks,
+with likely copies of one text together, and a task compares a block with another one or itself,
+so no pair is ever a row, and a text is moved once for every block that holds texts like it.
 """
 
 from __future__ import annotations
@@ -33,10 +35,12 @@ BANDS, BAND_SIZE = 32, 6
 #: Two bits of each component are kept as marks.  Of the 192 marks, texts at the similarity limit differ in 29 on average,
 #: and in more than this with a probability of 1 in 5,000,000.
 MOST_DIFFERENT = 56
-#: Texts of a bucket that one task compares with the others.
-PART_TEXTS = 2000
-#: Pairs that one task compares.
+#: Pairs with a leader that one task compares.
 TASK_PAIRS = 20_000
+#: Shingles in a block of texts, and for how many a short text counts, so that a block has at most 2,000 texts.
+BLOCK_SHINGLES, LEAST_SHINGLES = 200_000, 100
+#: Texts that one task compares with the others of their blocks, and how many of a block at once.
+TASK_TEXTS, SLICE_TEXTS = 4000, 128
 _ROW_BITS = np.uint64(20)
 
 
@@ -51,7 +55,7 @@ def shingle_counts(texts: T.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _fingerprints(source: DataFrame) -> DataFrame:
-    """Per document a 128-bit key of its shingle multiset, the hashes of its signature's bands and its marks.
+    """Per document a 128-bit key of its shingle multiset, the hashes of its signature's bands, its marks and its number of shingles.
 
     A text without words is keyed by its own hash and has no bands: it equals only itself.
     """
@@ -73,12 +77,12 @@ def _fingerprints(source: DataFrame) -> DataFrame:
                 sums[total == 0] = np.asarray(part.column(2)).astype(np.uint64)[total == 0]
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.where(total > 0, BANDS, 0))]), pa.int32()),
                                              pa.array(bands[total > 0].ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c.view(np.int64)) for c in content), lists, pa.array(list(marks))],
-                                                   ["id", "key", "key2", "bands", "marks"])
+            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c.view(np.int64)) for c in content), lists, pa.array(list(marks)), pa.array(total.astype(np.int64))],
+                                                   ["id", "key", "key2", "bands", "marks", "size"])
 
     kind = source.schema["id"].dataType.simpleString()
     return (source.where("id IS NOT NULL AND text IS NOT NULL").select("id", "text", F.xxhash64("text").alias("own"))
-            .mapInArrow(scan, f"id {kind}, key long, key2 long, bands array<long>, marks array<long>"))
+            .mapInArrow(scan, f"id {kind}, key long, key2 long, bands array<long>, marks array<long>, size long"))
 
 
 def _bodies(source: DataFrame) -> DataFrame:
@@ -153,17 +157,114 @@ def _similar(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
     return staged(_overlaps(met).where(F.col("similarity") >= SIMILARITY).select("a", "b").distinct(), "links")
 
 
-def _unlike_pairs(crowded: DataFrame, texts: DataFrame) -> DataFrame:
-    """All pairs ``a``, ``b`` of texts that share a bucket, are in different classes and can be similar by their marks."""
-    mixed = crowded.groupBy("bucket").agg(F.ceil(F.count("*") / PART_TEXTS).cast("int").alias("parts"), F.min("class").alias("low"), F.max("class").alias("high"))
-    entries = staged(crowded.join(mixed.where("low <> high"), "bucket").join(texts.select("node", "marks"), "node")
-                     .select("bucket", "node", "class", "marks", "parts"), "buckets")
-    side = lambda name, part: entries.select("bucket", part.alias("part"), *(F.col(c).alias(f"{c}_{name}") for c in ("node", "class", "marks")))
-    # A text of one part of the bucket meets all texts of the bucket, so that a crowded bucket is dealt to many tasks.
-    met = side("a", F.pmod(F.xxhash64("node"), "parts").cast("int")).join(side("b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), ["bucket", "part"])
-    words = BANDS * BAND_SIZE // 64
-    differ = [F.bit_count(F.expr(f"marks_a[{k}] ^ marks_b[{k}] | marks_a[{k + words}] ^ marks_b[{k + words}]")) for k in range(words)]
-    return met.where("node_a < node_b AND class_a <> class_b").where(sum(differ[1:], differ[0]) <= MOST_DIFFERENT).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+def _meetings(crowded: DataFrame, texts: DataFrame) -> DataFrame:
+    """Texts that share a bucket with a text of another class, once for each two blocks ``p`` and ``q`` in which they do.
+
+    A text's home is the text with the fullest buckets among those it shares a bucket with: copies of one text
+    mostly have one home.  Texts with the same home are in one block, or in several if they are too many for it.
+    """
+    mixed = crowded.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("home"), F.min("class").alias("low"), F.max("class").alias("high"))
+    entries = staged(crowded.join(mixed.where("low <> high"), "bucket").select("bucket", "node", "class", "home"), "buckets")
+    homes = entries.groupBy("node").agg(F.max("home").alias("home"), F.first(F.xxhash64("class")).alias("class")).join(texts.select("node", "marks", "size"), "node")
+    homes = staged(homes.withColumn("home", F.xxhash64("home.node")), "homes")
+    blocks = F.ceil(F.sum(F.greatest("size", F.lit(LEAST_SHINGLES))) / BLOCK_SHINGLES)
+    parts, shared = homes.groupBy("home").agg(blocks.alias("parts")), homes.agg(blocks).first()[0] or 1
+    block = F.when(F.col("parts") > 1, F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))).otherwise(F.pmod("home", F.lit(shared)))
+    placed = staged(homes.join(parts, "home").select("node", "class", "marks", "size", block.alias("block")), "homes")
+    entries = entries.select("bucket", "node").join(placed.select("node", "block").distinct(), "node")
+    others = entries.groupBy("bucket").agg(F.collect_set("block").alias("others"))
+    met = entries.join(others, "bucket").select("node", "block", F.explode("others").alias("other"))
+    met = met.select("node", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q")).distinct()
+    return met.join(placed, "node").select("p", "q", "node", "class", "marks", "size", (F.col("block") == F.col("p")).alias("in_p"), (F.col("block") == F.col("q")).alias("in_q"))
+
+
+def _by_blocks(met: DataFrame, columns: list[str]) -> DataFrame:
+    """One row for each two blocks that meet, with the list of their ``texts``."""
+    met = staged(met, "meetings")
+    # Texts are few bytes and much work, so they are dealt out by their number.
+    dealt = met.repartition(math.ceil(met.count() / TASK_TEXTS) or 1, "p", "q")
+    return dealt.groupBy("p", "q").agg(F.collect_list(F.struct(*columns)).alias("texts"))
+
+
+def _alike(classes: np.ndarray, marks: np.ndarray, sizes: np.ndarray, in_p: np.ndarray, in_q: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of texts of one block and of the other that are in different classes and can be similar by their marks and sizes."""
+    left, right = np.flatnonzero(in_p), np.flatnonzero(in_q)
+    words = marks.shape[1] // 2
+    for start in range(0, len(left), SLICE_TEXTS):
+        some = left[start:start + SLICE_TEXTS]
+        near = classes[some][:, None] != classes[right]
+        near &= np.minimum(sizes[some][:, None], sizes[right]) >= SIMILARITY * np.maximum(sizes[some][:, None], sizes[right])
+        differ = np.zeros(near.shape, dtype=np.uint8)
+        for k in range(words):
+            differ += np.bitwise_count(marks[some, k][:, None] ^ marks[right, k] | marks[some, k + words][:, None] ^ marks[right, k + words])
+        at, other = np.nonzero(near & (differ <= MOST_DIFFERENT))
+        # Within one block, each two texts are found twice.
+        once = (some[at] < right[other]) | ~in_p[right[other]]
+        yield some[at][once], right[other][once]
+
+
+def _columns(texts: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The columns ``node``, ``class``, ``marks``, ``in_p`` and ``in_q`` that begin a list of texts."""
+    node, classes, marks, in_p, in_q = texts.flatten()[:5]
+    return node, np.asarray(classes), np.asarray(marks.flatten()).view(np.uint64).reshape(len(marks), -1), *(np.asarray(c.cast(pa.int8())).astype(bool) for c in (in_p, in_q))
+
+
+def _joining_links(classes: np.ndarray, shingles: T.Texts, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[int, int]]:
+    """Those pairs that are similar enough, without those whose classes are joined by the others."""
+    classes, first, sizes = classes.copy(), shingles.offsets[:-1] // 8, shingles.sizes // 8
+    known, numbers = np.unique(shingles.data.view(np.uint64), return_inverse=True)
+    held = np.zeros(len(known), dtype=bool)
+    for left, right in pairs:
+        edges = np.flatnonzero(np.diff(left, prepend=-1, append=-1)) if len(left) else []
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            text, others = left[start], right[start:end]
+            others = others[classes[others] != classes[text]]
+            if not len(others):
+                continue
+            own = numbers[first[text]:first[text] + sizes[text]]
+            held[own] = True
+            ends = np.cumsum(sizes[others])
+            at = np.arange(ends[-1]) + np.repeat(first[others] - ends + sizes[others], sizes[others])
+            shared = np.add.reduceat(held[numbers[at]], ends - sizes[others], dtype=np.int64)
+            held[own] = False
+            for other in others[shared / (sizes[text] + sizes[others] - shared) >= SIMILARITY]:
+                if classes[other] != classes[text]:
+                    classes[classes == classes[other]] = classes[text]
+                    yield text, other
+
+
+def _links_between_classes(crowded: DataFrame, texts: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join all classes with similar texts that share a bucket, stored."""
+    kind = texts.schema["node"].dataType.simpleString()
+    columns = ["node", "class", "marks", "in_p", "in_q"]
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = batch.column(2).slice(row, 1).flatten()
+                _, classes, marks, in_p, in_q = _columns(found)
+                alike = np.zeros(len(found), dtype=bool)
+                for left, right in _alike(classes, marks, np.asarray(found.flatten()[5]), in_p, in_q):
+                    alike[left] = alike[right] = True
+                at = np.flatnonzero(alike)
+                if len(at):
+                    keys = [batch.column(k).take(pa.array(np.full(len(at), row))) for k in range(2)]
+                    yield pa.RecordBatch.from_arrays([*keys, *found.take(pa.array(at)).flatten()[:5]], ["p", "q", *columns])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = batch.column(2).slice(row, 1).flatten()
+                node, classes, marks, in_p, in_q = _columns(found)
+                shingles = T.flat_texts(found.flatten()[5])
+                links = [*_joining_links(classes, shingles, _alike(classes, marks, shingles.sizes // 8, in_p, in_q))]
+                if links:
+                    yield pa.RecordBatch.from_arrays([node.take(pa.array(side)) for side in zip(*links, strict=True)], ["a", "b"])
+
+    alike = _by_blocks(_meetings(crowded, texts), [*columns, "size"]).mapInArrow(sift, f"p long, q long, node {kind}, class long, marks array<long>, in_p boolean, in_q boolean")
+    met = alike.join(bodies.withColumnRenamed("id", "node"), "node")
+    found = _by_blocks(met, [*columns, "shingles"]).mapInArrow(link, f"a {kind}, b {kind}")
+    return staged(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
 
 
 def _links(source: DataFrame, texts: DataFrame) -> DataFrame | None:
@@ -186,7 +287,7 @@ def _links(source: DataFrame, texts: DataFrame) -> DataFrame | None:
                 .where("class <> led_by").drop("led_by"))
     crowded = crowded.withColumn("class", F.col("node")) if classes is None else (
         crowded.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node")))
-    found = _similar(_unlike_pairs(crowded, texts), bodies)
+    found = _links_between_classes(crowded, texts, bodies)
     return links if found.isEmpty() else found if links is None else links.union(found)
 
 
@@ -199,7 +300,7 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     source = docs.select(F.col(id_column).alias("id"), F.lower(F.col(text_column).cast("string")).alias("text"))
     prints = staged(_fingerprints(source), "signatures")
-    texts = staged(prints.groupBy("key", "key2").agg(F.min("id").alias("node"), F.first("bands").alias("bands"), F.first("marks").alias("marks")), "signatures")
+    texts = staged(prints.groupBy("key", "key2").agg(F.min("id").alias("node"), F.first("bands").alias("bands"), F.first("marks").alias("marks"), F.first("size").alias("size")), "signatures")
     members = prints.join(texts.select("key", "key2", "node"), ["key", "key2"]).select("id", "node")
     links = _links(source, texts)
     if links is not None:
