@@ -44,6 +44,20 @@ def test_a_task_passes_on_its_best_records_of_all_blocks_only():
     assert found == _brute_force(list(zip(ids, vectors[:60])), list(enumerate(vectors[60:])), 3)
 
 
+@pytest.mark.parametrize("limit", [R.BROADCAST_BYTES, 100])
+def test_approximate_search_sends_a_question_once_however_many_cells_it_probes(spark, tmp_path, monkeypatch, limit):
+    vectors = np.random.default_rng(5).normal(size=(230, DIM)).tolist()
+    index = spark.createDataFrame([(f"r{n:03}", vector) for n, vector in enumerate(vectors[:200])], "id string, vector array<float>")
+    questions = spark.createDataFrame(list(enumerate(vectors[200:])), "question_id bigint, vector array<float>")
+    R.write_cell_index(index, str(tmp_path), 8, dim=DIM)
+    sent, pack = [], R._vector_blocks
+    monkeypatch.setattr(R, "_vector_blocks", lambda rows: sent.append(rows.count()) or pack(rows))
+    monkeypatch.setattr(R, "BROADCAST_BYTES", limit)
+    found = R.approx_topk(R.read_cell_index(spark, str(tmp_path)), questions, 5, nprobe=8, dim=DIM)
+    assert sorted(sent) == [30, 200]
+    assert sorted(found.collect()) == sorted(R.cosine_topk(index, questions, 5, dim=DIM).collect())
+
+
 def test_exact_topk_ties_zero_vectors_and_small_corpus(spark):
     index_rows = [("b", [1.0, 0.0, 0.0, 0.0]), ("a", [1.0, 0.0, 0.0, 0.0]), ("z", [0.0, 0.0, 0.0, 0.0]), ("c", [0.6, 0.8, 0.0, 0.0]),
                   ("d", [0.0, 1.0, 0.0, 0.0]), ("e", [1.0, 2.0]), ("f", [-1.0, 0.0, 0.0, 0.0])]

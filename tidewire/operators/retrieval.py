@@ -73,7 +73,7 @@ def _one_by_one(batches: Iterator[pa.RecordBatch], step: Callable[[pa.RecordBatc
 
 
 def _vector_blocks(vectors: DataFrame) -> DataFrame:
-    """Rows of ``key``, ``id`` and ``vector`` packed into blocks: a key, its ids and their vectors as one matrix."""
+    """Rows of ``key``, ``id``, ``vector`` and ``cells`` packed into blocks: a key, its ids, their vectors as one matrix and the cells of each."""
     kind = vectors.schema["id"].dataType.simpleString()
 
     def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -85,9 +85,23 @@ def _vector_blocks(vectors: DataFrame) -> DataFrame:
             for start in range(first, end, BLOCK_VECTORS):
                 part = batch.take(pa.array(order[start:min(start + BLOCK_VECTORS, end)]))
                 yield pa.record_batch([part.column(0)[:1], pa.array([part.column(1).to_pylist()], pa.list_(part.schema.field(1).type)),
-                                       pa.array([np.asarray(part.column(2).flatten(), dtype=np.float32).tobytes()])], ["key", "ids", "matrix"])
+                                       pa.array([np.asarray(part.column(2).flatten(), dtype=np.float32).tobytes()]),
+                                       pa.ListArray.from_arrays([0, part.num_rows], part.column(3))], ["key", "ids", "matrix", "cells"])
 
-    return vectors.select(F.col("key").cast("int"), "id", F.col("vector").cast("array<float>")).mapInArrow(lambda batches: _one_by_one(batches, blocks), f"key int, ids array<{kind}>, matrix binary")
+    return vectors.select(F.col("key").cast("int"), "id", F.col("vector").cast("array<float>"), F.col("cells").cast("array<int>")).mapInArrow(
+        lambda batches: _one_by_one(batches, blocks), f"key int, ids array<{kind}>, matrix binary, cells array<array<int>>")
+
+
+def _sharing_cells(records: pa.Array, questions: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each cell that both have, the places of its records and of its questions."""
+    (cells, rows), (asked, askers) = ((np.asarray(of.flatten()), np.repeat(np.arange(len(of)), np.asarray(of.value_lengths()))) for of in (records, questions))
+    for cell in np.intersect1d(cells, asked):
+        yield rows[cells == cell], askers[asked == cell]
+
+
+def _rows(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The rows at some places in ascending order; all of them are not copied."""
+    return matrix if len(places) == len(matrix) else matrix[places]
 
 
 # Matrix products round differently by row, so scores this close are computed again, one by one.
@@ -145,19 +159,29 @@ def global_topk(hits: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("question_id", F.col("rank").cast("int"), "id", "score")
 
 
-def _nearest(records: DataFrame, questions: DataFrame, k: int, broadcast: bool) -> DataFrame:
-    """The best ``k`` records for each question among those with a ``key`` of the question's."""
-    asked = _vector_blocks(questions).select("key", F.col("ids").alias("asked_ids"), F.col("matrix").alias("asked"))
-    met = _vector_blocks(records).join(F.broadcast(asked) if broadcast else asked, "key").select("ids", "matrix", "asked_ids", "asked")
+def _nearest(records: DataFrame, questions: DataFrame, k: int, dim: int, total: Callable[[], int]) -> DataFrame:
+    """The best ``k`` records for each question among those in one of its ``cells``; ``total`` counts the records if need be.
+
+    However many cells a question has, its vector is sent once to all records, or once to every SLOT_RECORDS of them.
+    """
+    broadcast = questions.count() * dim * 4 <= BROADCAST_BYTES
+    slots = 1 if broadcast else math.ceil(total() / SLOT_RECORDS)
+    # All records of a task have one slot, so that they fill their blocks; every slot has a copy of all questions.
+    records = records.withColumn("key", F.pmod(F.spark_partition_id(), F.lit(slots)))
+    questions = questions.withColumn("key", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+    asked = _vector_blocks(questions).select("key", F.col("ids").alias("asked_ids"), F.col("matrix").alias("asked"), F.col("cells").alias("asked_cells"))
+    # Spark takes blocks for small rows and would broadcast too many of them by itself.
+    met = _vector_blocks(records).join(F.broadcast(asked) if broadcast else asked.hint("merge"), "key").select("ids", "matrix", "cells", "asked_ids", "asked", "asked_cells")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = _BestRecords(k)
 
         def meet(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             for row in range(batch.num_rows):
-                ids, asked_ids = (batch.column(at)[row].as_py() for at in (0, 2))
-                records, asked = (_unit(np.frombuffer(batch.column(at)[row].as_buffer(), dtype=np.float32).reshape(len(of), -1)) for at, of in ((1, ids), (3, asked_ids)))
-                best.meet(ids, records, asked_ids, asked)
+                ids, asked_ids = (batch.column(at)[row].as_py() for at in (0, 3))
+                records, asked = (_unit(np.frombuffer(batch.column(at)[row].as_buffer(), dtype=np.float32).reshape(len(of), -1)) for at, of in ((1, ids), (4, asked_ids)))
+                for found, askers in _sharing_cells(batch.column(2)[row].values, batch.column(5)[row].values):
+                    best.meet([ids[i] for i in found], _rows(records, found), [asked_ids[i] for i in askers], _rows(asked, askers))
                 if best.full():
                     yield from best.rows()
 
@@ -172,11 +196,8 @@ def cosine_topk(index: DataFrame, questions: DataFrame, k: int = 3, dim: int = E
     """Exact cosine top-k per question over every usable index record; the index is read once."""
     records = usable_vectors(index.select("id", "vector"), dim=dim)
     asked = usable_vectors(questions.select(F.col("question_id").alias("id"), "vector"), dim=dim)
-    broadcast = asked.count() * dim * 4 <= BROADCAST_BYTES
-    slots = 1 if broadcast else math.ceil(index.count() / SLOT_RECORDS)
-    # All records of a task have one slot, so that they fill their blocks; every slot has a copy of all questions.
-    records = records.withColumn("key", F.pmod(F.spark_partition_id(), F.lit(slots)))
-    return _nearest(records, asked.withColumn("key", F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))), k, broadcast)
+    everywhere = F.array(F.lit(0))
+    return _nearest(records.withColumn("cells", everywhere), asked.withColumn("cells", everywhere), k, dim, index.count)
 
 
 # ---------------------------------------------------------------- inverted file
@@ -370,10 +391,10 @@ def approx_topk(stored: CellIndex, questions: DataFrame, k: int = 3, nprobe: int
     nprobe = nprobe or math.ceil(len(trained.counts) / 3)
     asked = usable_vectors(questions.select(F.col("question_id").alias("id"), "vector"), dim=dim)
     probing = _with_nearest(asked, trained.centroids, "cells", lambda scores: pa.array(probe_cells(scores, trained.counts, nprobe, k), pa.list_(pa.int32())), "array<int>")
-    probing = reliable_checkpoint(probing.select("id", "vector", F.explode("cells").alias("key")))
-    probed = {row.key: row["count"] for row in probing.groupBy("key").count().collect()}
-    records = stored.records.where(F.col("cell").isin(sorted(probed))).select(F.col("cell").alias("key"), "id", "vector")
-    return _nearest(records, probing.repartition("key"), k, sum(probed.values()) * dim * 4 <= BROADCAST_BYTES)
+    probing = reliable_checkpoint(probing.select("id", "vector", "cells"))
+    probed = sorted(row.cell for row in probing.select(F.explode("cells").alias("cell")).distinct().collect())
+    records = stored.records.where(F.col("cell").isin(probed)).select("id", "vector", F.array("cell").alias("cells"))
+    return _nearest(records, probing, k, dim, lambda: int(trained.counts.sum()))
 
 
 def recall_at_k(approx: DataFrame, exact: DataFrame) -> DataFrame:
